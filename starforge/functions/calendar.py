@@ -10,18 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-SAS_EPOCH = F.expr("DATE'1960-01-01'")
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as TIMESTAMP_NTZ."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def sas_epoch() -> Column:
+    """Day zero of SAS dates, 1960-01-01."""
+    return F.expr("DATE'1960-01-01'")
 
 
 def from_epoch_millis(c: Column) -> Column:
     """Epoch milliseconds to a UTC TIMESTAMP_NTZ, keeping the milliseconds."""
-    return F.timestamp_add("MILLISECOND", c, EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", c, epoch_ntz())
 
 
 def from_epoch_whole_seconds(c: Column) -> Column:
     """Epoch milliseconds to a UTC TIMESTAMP_NTZ of whole seconds (floor of ts / 1000)."""
-    return F.timestamp_add("SECOND", F.floor(c / 1000), EPOCH_NTZ)
+    return F.timestamp_add("SECOND", F.floor(c / 1000), epoch_ntz())
 
 
 def hour_of(c: Column) -> Column:
@@ -55,7 +63,7 @@ def from_sas_date(c: Column) -> Column:
     NULL and NaN give NULL (``floor(NaN)`` would otherwise be 0).
     """
     days = F.floor(F.when(~F.isnan(c), c)).try_cast("int")
-    return F.date_add(SAS_EPOCH, days)
+    return F.date_add(sas_epoch(), days)
 
 
 def month_index(year: Column, month: Column) -> Column:

@@ -12,13 +12,14 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from starforge.functions.cleaning import is_blank
+from starforge.specs import schema
 
 log = logging.getLogger(__name__)
 
-CHECK_SCHEMA = StructType.fromDDL(
+CHECK_SCHEMA = schema(
     "table_name STRING, check_name STRING, column_name STRING, observed BIGINT, passed BOOLEAN"
 )
 

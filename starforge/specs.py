@@ -7,17 +7,55 @@ silently shifting values.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "STRING": StringType(),
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "DOUBLE": DoubleType(),
+    "DATE": DateType(),
+    "TIMESTAMP_NTZ": TimestampNTZType(),
+    "BOOLEAN": BooleanType(),
+}
+
+
+def _type(name: str) -> DataType:
+    m = re.fullmatch(r"DECIMAL\((\d+),(\d+)\)", name)
+    return DecimalType(int(m.group(1)), int(m.group(2))) if m else _TYPES[name]
+
+
+def schema(columns: str) -> StructType:
+    """A flat, all-nullable schema from ``"name TYPE, name TYPE, ..."``."""
+    fields = []
+    for item in re.split(r",\s*(?![^()]*\))", columns.strip()):
+        name, typ = item.split()
+        fields.append(StructField(name, _type(typ), True))
+    return StructType(fields)
 
 # Raw song catalogue records (one JSON object per line, usually one per file).
-SONG_DATA = StructType.fromDDL(
+SONG_DATA = schema(
     "num_songs BIGINT, artist_id STRING, artist_latitude DOUBLE, artist_longitude DOUBLE, "
     "artist_location STRING, artist_name STRING, song_id STRING, title STRING, duration DOUBLE, "
     "year BIGINT, file_path STRING, line_no BIGINT"
 )
 
 # Raw listening-app events (JSON lines, many per hourly file).
-LOG_EVENTS = StructType.fromDDL(
+LOG_EVENTS = schema(
     "artist STRING, auth STRING, firstName STRING, gender STRING, itemInSession BIGINT, "
     "lastName STRING, length DOUBLE, level STRING, location STRING, method STRING, page STRING, "
     "registration DOUBLE, sessionId BIGINT, song STRING, status BIGINT, ts BIGINT, "
@@ -25,7 +63,7 @@ LOG_EVENTS = StructType.fromDDL(
 )
 
 # Raw arrival records (monthly record files; numbers arrive as doubles).
-ARRIVALS = StructType.fromDDL(
+ARRIVALS = schema(
     "cicid DOUBLE, i94yr DOUBLE, i94mon DOUBLE, i94cit DOUBLE, i94res DOUBLE, i94port STRING, "
     "arrdate DOUBLE, i94mode DOUBLE, i94addr STRING, depdate DOUBLE, i94bir DOUBLE, "
     "i94visa DOUBLE, count DOUBLE, dtadfile STRING, visapost STRING, occup STRING, "
@@ -35,13 +73,13 @@ ARRIVALS = StructType.fromDDL(
 )
 
 # Raw monthly city temperatures (every field text).
-TEMPERATURES = StructType.fromDDL(
+TEMPERATURES = schema(
     "dt STRING, average_temperature STRING, average_temperature_uncertainty STRING, "
     "city STRING, country STRING, latitude STRING, longitude STRING"
 )
 
 # Raw city demographics by race and survey year (every field text).
-DEMOGRAPHICS = StructType.fromDDL(
+DEMOGRAPHICS = schema(
     "city STRING, state STRING, median_age STRING, male_population STRING, "
     "female_population STRING, total_population STRING, number_of_veterans STRING, "
     "foreign_born STRING, average_household_size STRING, state_code STRING, race STRING, "
@@ -49,7 +87,7 @@ DEMOGRAPHICS = StructType.fromDDL(
 )
 
 # The code-list description file, one row per line.
-LABEL_LINES = StructType.fromDDL("file_name STRING, line_no BIGINT, line STRING")
+LABEL_LINES = schema("file_name STRING, line_no BIGINT, line STRING")
 
 RAW_TABLES = {
     "song_data": SONG_DATA,
@@ -61,38 +99,38 @@ RAW_TABLES = {
 }
 
 # Keyed music star (the row-at-a-time profile and the lake).
-SONGPLAYS = StructType.fromDDL(
+SONGPLAYS = schema(
     "songplay_id BIGINT, start_time TIMESTAMP_NTZ, user_id INT, level STRING, song_id STRING, "
     "artist_id STRING, session_id INT, location STRING, user_agent STRING"
 )
-USERS = StructType.fromDDL(
+USERS = schema(
     "user_id INT, first_name STRING, last_name STRING, gender STRING, level STRING"
 )
-SONGS = StructType.fromDDL(
+SONGS = schema(
     "song_id STRING, title STRING, artist_id STRING, year INT, duration DOUBLE"
 )
-ARTISTS = StructType.fromDDL(
+ARTISTS = schema(
     "artist_id STRING, name STRING, location STRING, latitude DOUBLE, longitude DOUBLE"
 )
-TIME = StructType.fromDDL(
+TIME = schema(
     "start_time TIMESTAMP_NTZ, hour INT, day INT, week INT, month INT, year INT, weekday STRING"
 )
 
 # Staging tables of the bulk-staged profile.
-STAGING_EVENTS = StructType.fromDDL(
+STAGING_EVENTS = schema(
     "artist STRING, auth STRING, firstName STRING, gender STRING, itemInSession INT, "
     "lastName STRING, length DECIMAL(18,0), level STRING, location STRING, method STRING, "
     "page STRING, registration STRING, sessionId INT, song STRING, status INT, "
     "ts TIMESTAMP_NTZ, userAgent STRING, userId INT"
 )
-STAGING_SONGS = StructType.fromDDL(
+STAGING_SONGS = schema(
     "num_songs INT, artist_id STRING, artist_latitude DECIMAL(18,0), "
     "artist_longitude DECIMAL(18,0), artist_location STRING, artist_name STRING, "
     "song_id STRING, title STRING, duration DECIMAL(18,0), year INT"
 )
 
 # Arrivals lake.
-F_IMMI = StructType.fromDDL(
+F_IMMI = schema(
     "case_id BIGINT, cic_id BIGINT, year INT, month INT, city_code STRING, state_code STRING, "
     "arrival_date DATE, departure_date DATE, mode INT, visa_type_code INT"
 )
