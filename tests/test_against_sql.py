@@ -13,12 +13,20 @@ from tests.queries import resolve
 # checked elsewhere against the same SQL.
 STREAMING = {"load_music_incremental", "upsert_users_incremental", "load_arrivals_incremental"}
 
+# Serial ids follow an order whose exact ties may be numbered either way: the
+# rows are compared without the id, and the id against the visible order columns.
+TIE_ORDERED = {
+    "songplays_keyed": ("songplay_id", ["start_time", "session_id"]),
+    "songplays_wide": ("songplay_id", ["start_time", "session_id"]),
+}
+
 CASES = sorted(n for n in oracle_queries(include_open=True) if n not in STREAMING)
 
 
-@pytest.fixture(scope="module")
-def root():
-    return os.path.join(data_dir(), "sf0.01")
+# sf0.01: the regular tables; odd: a small copy with NULLs, repeated rows and repeated keys.
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request):
+    return os.path.join(data_dir(), request.param)
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +34,10 @@ def con(root):
     return duckdb_for(root)
 
 
+def pick(rows, idx):
+    return [tuple(r[i] for i in idx) for r in rows]
+
+
 @pytest.mark.parametrize("name", CASES)
 def test_query_matches_sql(spark, root, con, name):
     df = resolve(name)(spark, root)
@@ -35,5 +47,13 @@ def test_query_matches_sql(spark, root, con, name):
     sql = oracle_queries(include_open=True)[name]
     want = con.execute(sql).fetchall()
     assert list(df.columns) == [d[0] for d in con.execute(sql).description], "column names differ"
+    if name in TIE_ORDERED:
+        key, order = TIE_ORDERED[name]
+        cols = list(df.columns)
+        rest = [i for i, c in enumerate(cols) if c != key]
+        keyed = [cols.index(c) for c in [key, *order]]
+        assert not diff(pick(got, rest), pick(want, rest)), diff(pick(got, rest), pick(want, rest))
+        assert not diff(pick(got, keyed), pick(want, keyed)), diff(pick(got, keyed), pick(want, keyed))
+        return
     problem = diff(got, want)
     assert not problem, problem
