@@ -40,7 +40,7 @@ def stage_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ","
     if skip <= 1:
         return spark.read.schema(schema).option("header", skip == 1).option("sep", sep).csv(path)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    text = spark.read.option("wholetext", "true").text(path)
+    text = spark.read.text(path, wholetext=True)
     lines = text.select(F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line"))
     kept = lines.where((F.col("pos") >= skip) & (F.length("line") > 0))
     return kept.select(F.from_csv("line", ddl, {"sep": sep}).alias("r")).select("r.*")
