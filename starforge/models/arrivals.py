@@ -23,7 +23,7 @@ from starforge.functions.cleaning import (
     text_to_int,
 )
 from starforge.functions.keys import unique_key
-from starforge.operators.joins import broadcast_bounded, decode
+from starforge.operators.joins import broadcast_bounded, decode, fits_broadcast
 from starforge.sources import code_lists as cl
 
 # Raw columns that identify one arrival record in the fact.
@@ -151,6 +151,8 @@ def decode_arrivals(raw: DataFrame, lists: DataFrame) -> DataFrame:
     catch-all label.
     """
     spark = raw.sparkSession
+    # One size check for all lists; every per-list lookup below is a subset of it.
+    bounded = fits_broadcast(lists)
     countries = cl.country_codes(lists)
     df = raw.select(
         double_to_long(F.col("cicid")).alias("cic_id"),
@@ -161,12 +163,14 @@ def decode_arrivals(raw: DataFrame, lists: DataFrame) -> DataFrame:
         double_to_int(F.col("i94mode")).alias("__mode"),
         double_to_int(F.col("i94visa")).alias("__visa"),
     )
-    df = decode(df, F.col("port_code"), cl.port_codes(lists), "port_label")
-    df = decode(df, F.col("state_code"), cl.state_codes(lists), "state_label", fallback_code=CATCH_ALL_STATE)
-    df = decode(df, F.col("__cit"), countries, "citizen_country")
-    df = decode(df, F.col("__res"), countries, "residence_country")
-    df = decode(df, F.col("__mode"), cl.mode_codes(lists), "mode")
-    df = decode(df, F.col("__visa"), cl.visa_codes(spark), "visa_category")
+    df = decode(df, F.col("port_code"), cl.port_codes(lists), "port_label", size_checked=bounded)
+    df = decode(
+        df, F.col("state_code"), cl.state_codes(lists), "state_label", fallback_code=CATCH_ALL_STATE, size_checked=bounded
+    )
+    df = decode(df, F.col("__cit"), countries, "citizen_country", size_checked=bounded)
+    df = decode(df, F.col("__res"), countries, "residence_country", size_checked=bounded)
+    df = decode(df, F.col("__mode"), cl.mode_codes(lists), "mode", size_checked=bounded)
+    df = decode(df, F.col("__visa"), cl.visa_codes(spark), "visa_category", size_checked=True)
     return df.select(
         "cic_id", "port_code", "port_label", "state_code", "state_label",
         "citizen_country", "residence_country", "mode", "visa_category",

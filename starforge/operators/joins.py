@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_CODES = 1_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_CODES) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_CODES) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 
     Above the bound the plain DataFrame is returned and Spark plans a shuffle
     join (or AQE converts it at run time from measured sizes).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def decode(
@@ -25,17 +29,19 @@ def decode(
     codes: DataFrame,
     out: str,
     fallback_code: str | None = None,
+    size_checked: bool = False,
 ) -> DataFrame:
     """Add label column ``out`` for ``value`` from a two-column (code, label) table.
 
     Matching is exact.  With ``fallback_code``, a non-NULL value that is not
     listed takes the label of that code (the catch-all entry of a list).
+    ``size_checked`` says the caller already bounded ``codes`` (for example by
+    checking a table it was filtered from), so no extra counting job runs.
     """
     code_col, label_col = codes.columns[:2]
     tag = f"__sf_{out}"
-    lookup = broadcast_bounded(
-        codes.select(F.col(code_col).alias(f"{tag}_code"), F.col(label_col).alias(f"{tag}_label"))
-    )
+    pairs = codes.select(F.col(code_col).alias(f"{tag}_code"), F.col(label_col).alias(f"{tag}_label"))
+    lookup = F.broadcast(pairs) if size_checked else broadcast_bounded(pairs)
     joined = df.join(lookup, value == F.col(f"{tag}_code"), "left").drop(f"{tag}_code")
     if fallback_code is None:
         return joined.withColumnRenamed(f"{tag}_label", out)
