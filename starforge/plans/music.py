@@ -422,3 +422,34 @@ def song_match_rate(spark: SparkSession, root: str) -> DataFrame:
         "rule", "plays", "matched",
         F.when(F.col("plays") > 0, F.col("matched") / F.col("plays")).cast("double").alias("rate"),
     )
+
+
+def top_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k most played artists (plays matched under the keyed rule) with distinct listeners.
+
+    Ties go to the lower artist id.  Counting happens per artist id with
+    map-side partial aggregation; only the k winners meet the artist names.
+    """
+    s = _songs(spark, root)
+    songs, artists = M.songs_keyed(s), M.artists_keyed(s)
+    counts = (
+        M.songplay_rows(_log(spark, root), songs, artists)
+        .where(F.col("artist_id").isNotNull())
+        .groupBy("artist_id")
+        .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"))
+    )
+    order = [F.desc("plays"), F.asc("artist_id")]
+    top = counts.orderBy(*order).limit(k)
+    named = top.join(artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id", "left")
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return named.select(rank.alias("rank"), "artist_id", "artist_name", "plays", "listeners")
+
+
+def daily_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: plays, distinct listeners and plays by paid subscribers."""
+    p = _play_times(spark, root)
+    return p.groupBy(F.to_date("start_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct("user_id").alias("listeners"),
+        F.count_if(F.col("level") == "paid").alias("paid_plays"),
+    )
