@@ -193,3 +193,25 @@ def missing_values(df: DataFrame, table: str) -> DataFrame:
         for f in df.schema.fields
     ]
     return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def null_checks(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """One ``not_null`` check per named column, all in one pass."""
+    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    return _explode_checks(
+        agg, [_check_row(table, "not_null", c, F.col(c), F.col(c) == 0) for c in columns]
+    )
+
+
+def schema_checks(df: DataFrame, table: str, spec) -> DataFrame:
+    """Compare a table's columns with its declared spec: one ``schema`` row per spec column.
+
+    ``observed`` is 0 when the column exists with the declared type, 1 when
+    its type differs and 2 when it is missing.  Needs no data scan.
+    """
+    have = {f.name: f.dataType for f in df.schema.fields}
+    rows = []
+    for f in spec.fields:
+        code = 0 if have.get(f.name) == f.dataType else (2 if f.name not in have else 1)
+        rows.append((table, "schema", f.name, code, code == 0))
+    return df.sparkSession.createDataFrame(rows, CHECK_SCHEMA)

@@ -103,3 +103,19 @@ def mode_codes(lists: DataFrame) -> DataFrame:
 def visa_codes(spark: SparkSession) -> DataFrame:
     """``(code INT, visa_category)``: the three visa categories."""
     return spark.createDataFrame(VISA_CATEGORIES, "code int, visa_category string")
+
+
+def split_pair(c):
+    """Split one ``code = 'label'`` text at the first ``=`` outside quotes.
+
+    Returns a struct of ``code`` (blanks, tabs and quotes removed) and
+    ``label`` (outer quotes and surrounding blanks removed, doubled quotes
+    made single).
+    """
+    pair = r"^\s*('(?:[^']|'')*+'|[^\s=']++)\s*=\s*'((?:[^']|'')*+)'"
+    return F.struct(
+        F.regexp_replace(F.regexp_extract(c, pair, 1), r"[\s']", "").alias("code"),
+        F.regexp_replace(F.replace(F.regexp_extract(c, pair, 2), F.lit("''"), F.lit("'")), r"^[ \t]+|[ \t]+$", "").alias(
+            "label"
+        ),
+    )

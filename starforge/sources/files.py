@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def scan_json_tree(spark: SparkSession, root: str, schema: StructType, with_file: bool = True) -> DataFrame:
@@ -87,3 +87,64 @@ def ingest_manifest(df: DataFrame, dataset: str) -> DataFrame:
         .join(counts.withColumn("file_path", norm), "file_path", "left")
         .select(F.lit(dataset).alias("dataset"), "file_path", F.coalesce("count", F.lit(0)).alias("records"))
     )
+
+
+CORRUPT = "_corrupt_record"
+
+
+def _with_malformed(rows_rejects, malformed):
+    rows, rejects = rows_rejects
+    bad = malformed.withColumn("bad_columns", F.lit(CORRUPT))
+    return rows, rejects.unionByName(bad, allowMissingColumns=True)
+
+
+def stage_json_auto(spark: SparkSession, path: str, spec: StructType, width: int | None = 256):
+    """Bulk-load JSON lines whose keys match the column names: ``(rows, rejects)``.
+
+    Every field is first read as text under its exact (case-sensitive) name,
+    so a quoted ``"7"`` and a bare ``7`` both survive, then conformed to
+    ``spec``.  A line that is not valid JSON is a reject with ``bad_columns``
+    set to ``_corrupt_record`` (the line is kept in that column).
+    """
+    from starforge.operators.conform import conform
+
+    text_schema = StructType([StructField(f.name, StringType()) for f in spec.fields] + [StructField(CORRUPT, StringType())])
+    raw = (
+        spark.read.schema(text_schema)
+        .option("recursiveFileLookup", "true")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .json(path)
+    )
+    good = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    return _with_malformed(conform(good, spec, width=width), raw.where(F.col(CORRUPT).isNotNull()))
+
+
+def stage_json_paths(spark: SparkSession, path: str, json_paths: list[str], spec: StructType, width: int | None = 256):
+    """Bulk-load JSON lines where the i-th JSONPath fills the i-th column: ``(rows, rejects)``.
+
+    Lines are read as text and each path is evaluated in the JVM with
+    ``get_json_object``; a missing path gives NULL, and a line that is not
+    valid JSON is a reject (``_corrupt_record``).
+    """
+    from starforge.operators.conform import conform
+
+    if len(json_paths) != len(spec.fields):
+        raise ValueError(f"{len(json_paths)} JSON paths for {len(spec.fields)} columns")
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    valid = F.get_json_object("value", "$").isNotNull()
+    raw = lines.where(valid).select(
+        *[F.get_json_object("value", p).alias(f.name) for p, f in zip(json_paths, spec.fields)]
+    )
+    malformed = lines.where(~valid).select(F.col("value").alias(CORRUPT))
+    return _with_malformed(conform(raw, spec, width=width), malformed)
+
+
+def read_tables(spark: SparkSession, root: str, names: list[str], schemas: dict | None = None) -> dict:
+    """Open each named table folder under ``root`` (Parquet), with its declared schema when given."""
+    out = {}
+    for name in names:
+        reader = spark.read
+        if schemas and name in schemas:
+            reader = reader.schema(schemas[name])
+        out[name] = reader.parquet(f"{root.rstrip('/')}/{name}")
+    return out
