@@ -14,14 +14,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder for checkpoints and intermediate tables.
 
-    The folder comes from ``spark.checkpoint.dir``.  Only when the session has
-    none (a local run or a test) a fresh local folder is created and registered,
-    so that ``DataFrame.checkpoint()`` works as well.
+    The folder comes from ``spark.checkpoint.dir``.  Only a local-mode session
+    without it (a laptop run or a test) gets a fresh local folder; on a cluster
+    a machine-local folder would not be shared, so the setting is required.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="starforge-")
         spark.conf.set(CHECKPOINT_CONF, path)
     if spark.sparkContext.getCheckpointDir() is None:

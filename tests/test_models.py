@@ -13,10 +13,12 @@ from starforge.specs import ARRIVALS, LOG_EVENTS, SONG_DATA
 
 
 def song(song_id, title, artist_id, artist, duration, path="f1", line=1, year=2000):
+    # A made-up song record.
     return (1, artist_id, None, None, "", artist, song_id, title, duration, year, path, line)
 
 
 def play(song_title, artist, length, ts=1_541_000_000_000, user="7", session=1, item=0, level="free", path="p1"):
+    # A made-up listening event.
     return (artist, "Logged In", "A", "F", item, "B", length, level, "X", "PUT", "NextSong",
             None, session, song_title, 200, ts, "agent", user, path)
 
@@ -93,6 +95,7 @@ def test_user_level_history_matches_brute_force(spark, tmp_dir):
 
 
 def arrival(cicid, port, yr=2016.0, cit=100.0):
+    # A made-up arrival record.
     values = {f.name: None for f in ARRIVALS.fields}
     values.update(cicid=cicid, i94yr=yr, i94mon=4.0, i94port=port, i94cit=cit, arrdate=20545.0, source_file="s1")
     return tuple(values[f.name] for f in ARRIVALS.fields)
