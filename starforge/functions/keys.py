@@ -50,15 +50,15 @@ def sequence_key(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(local_id, F.monotonically_increasing_id())
+        .withColumn(part_col, F.shiftright(F.col(local_id), _PARTITION_BITS))
         .checkpoint(eager=True)
     )
-    counts = numbered.groupBy(F.shiftright(F.col(local_id), _PARTITION_BITS).alias(part_col)).count()
+    counts = numbered.groupBy(part_col).count()
     offsets = counts.select(
         part_col,
         (F.sum("count").over(Window.orderBy(part_col)) - F.col("count")).alias("__sf_offset"),
     )
-    with_part = numbered.withColumn(part_col, F.shiftright(F.col(local_id), _PARTITION_BITS))
-    out = with_part.join(F.broadcast(offsets), part_col).withColumn(
+    out = numbered.join(F.broadcast(offsets), part_col).withColumn(
         name,
         F.col("__sf_offset") + F.col(local_id).bitwiseAND(F.lit(_ROW_MASK)) + F.lit(start),
     )

@@ -97,3 +97,56 @@ def test_decode_with_catch_all(spark):
         key=lambda t: str(t),
     )
     assert got == sorted([("AA", "Alpha"), ("ZZ", "All Other Codes"), (None, None)], key=lambda t: str(t))
+
+
+names = st.sampled_from(["Ann", "Bo", "Cy"])
+levels = st.sampled_from(["free", "paid", None])
+user_rows = st.lists(st.tuples(st.integers(0, 3), names, levels), min_size=1, max_size=12)
+
+
+def row_key(r):
+    return str(tuple(r))
+
+
+def as_users(spark, rows, offset=0):
+    return _users(spark, [(k, n, lv, i + offset) for i, (k, n, lv) in enumerate(rows)])
+
+
+@settings(max_examples=8, deadline=None)
+@given(user_rows, user_rows)
+def test_upsert_two_ordered_batches_equal_one_and_replay_is_harmless(spark, first, second):
+    args = ("user_id", ["first_name"], ["level"], "first_order", "last_order")
+    b1, b2 = as_users(spark, first), as_users(spark, second, offset=len(first))
+    stepwise = upsert_columns(upsert_columns(None, b1, *args), b2, *args)
+    at_once = upsert_columns(None, b1.unionByName(b2), *args)
+    replayed = upsert_columns(stepwise, b2, *args)
+    assert sorted(stepwise.collect(), key=row_key) == sorted(at_once.collect(), key=row_key)
+    assert sorted(replayed.collect(), key=row_key) == sorted(stepwise.collect(), key=row_key)
+
+
+@settings(max_examples=8, deadline=None)
+@given(user_rows, user_rows)
+def test_insert_ignore_two_ordered_batches_equal_one(spark, first, second):
+    b1, b2 = as_users(spark, first), as_users(spark, second, offset=len(first))
+    stored = insert_ignore(None, b1, ["user_id"], ["first_order"])
+    stepwise = stored.unionByName(insert_ignore(stored, b2, ["user_id"], ["first_order"]))
+    at_once = insert_ignore(None, b1.unionByName(b2), ["user_id"], ["first_order"])
+    again = insert_ignore(stepwise, b2, ["user_id"], ["first_order"])
+    assert sorted(stepwise.collect(), key=row_key) == sorted(at_once.collect(), key=row_key)
+    assert again.count() == 0
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["T", "U", None]), st.sampled_from([1.0, 2.0])), max_size=15),
+    st.lists(st.tuples(st.sampled_from(["S1", "S2", "S3"]), st.sampled_from(["T", "U"]), st.sampled_from([1.0, 2.0])), max_size=6),
+)
+def test_keyed_match_keeps_every_play(spark, plays, catalog):
+    from starforge.models.music import match_keyed
+
+    p = spark.createDataFrame([(t, "A", d) for t, d in plays], "song string, artist string, length double")
+    c = spark.createDataFrame(
+        [(s, t, "AR", "A", d) for s, t, d in catalog],
+        "song_id string, title string, artist_id string, artist_name string, duration double",
+    )
+    assert match_keyed(p, c).count() == len(plays)
