@@ -30,7 +30,7 @@ class DataQualityError(ValueError):
     def __init__(self, failures: list, report: list):
         self.failures = failures
         self.report = report
-        names = ", ".join(f"{r['table_name']}.{r['check_name']}" for r in failures)
+        names = ", ".join(f"{r.get('table_name')}.{r.get('check_name', 'checks')}" for r in failures)
         super().__init__(f"data quality checks failed: {names}")
 
 
