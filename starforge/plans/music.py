@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starforge.functions.calendar import from_epoch_millis, weekday_name
 from starforge.functions.cleaning import stage_string, truncate_to_decimal0
 from starforge.models import music as M
+from starforge.operators.ordered import with_previous
 from starforge.operators.quality import foreign_key_orphans, key_checks, quality_gate, union_all
 from starforge.sources.files import file_record_counts, first_record_per_file, rows_for_prefix, run_prefix
 from starforge.sources.tables import read_raw
@@ -264,33 +265,18 @@ def late_event_report(spark: SparkSession, root: str) -> DataFrame:
 def user_level_history(spark: SparkSession, root: str) -> DataFrame:
     """Level changes per user over time, plus each user's first play.
 
-    A user's timeline is split into hourly buckets so that one very active user
-    does not become one task: the previous level inside a bucket comes from a
-    window over (user, hour), and the first play of a bucket looks up the last
-    level of the user's previous active bucket in a per-(user, hour) summary
-    whose size is bounded by the number of active hours.
+    The previous play of the same user comes from :func:`with_previous`, which
+    range-partitions on (user, time) so a very active user is split across
+    balanced tasks instead of becoming one.
     """
     p = M.plays(_log(spark, root)).select(
         M.user_id().alias("user_id"), "ts", "sessionId", "itemInSession", "level"
     ).where(F.col("user_id").isNotNull())
-    p = p.withColumn("bucket", F.floor(F.col("ts") / 3_600_000))
-    order = ["ts", "sessionId", "itemInSession"]
-    w = Window.partitionBy("user_id", "bucket").orderBy(*order)
-    p = p.withColumn("prev", F.lag("level").over(w)).withColumn("rn", F.row_number().over(w))
-    summary = p.groupBy("user_id", "bucket").agg(
-        F.max_by(F.struct(F.col("level").alias("l")), F.struct(*order)).alias("last")
-    )
-    wb = Window.partitionBy("user_id").orderBy("bucket")
-    summary = summary.select("user_id", "bucket", F.lag("last").over(wb).alias("prev_bucket"))
-    firsts = p.where(F.col("rn") == 1).join(summary, ["user_id", "bucket"], "left")
-    first_changes = firsts.where(
-        F.col("prev_bucket").isNull() | ~F.col("level").eqNullSafe(F.col("prev_bucket.l"))
-    ).select("user_id", "ts", "level", F.col("prev_bucket.l").alias("previous_level"))
-    later_changes = p.where((F.col("rn") > 1) & ~F.col("level").eqNullSafe(F.col("prev"))).select(
-        "user_id", "ts", "level", F.col("prev").alias("previous_level")
-    )
-    return first_changes.unionByName(later_changes).select(
-        "user_id", from_epoch_millis(F.col("ts")).alias("changed_at"), "level", "previous_level"
+    p = with_previous(p, ["user_id"], ["ts", "sessionId", "itemInSession"], ["level"])
+    changed = ~F.col("has_prev") | ~F.col("level").eqNullSafe(F.col("prev_level"))
+    return p.where(changed).select(
+        "user_id", from_epoch_millis(F.col("ts")).alias("changed_at"), "level",
+        F.col("prev_level").alias("previous_level"),
     )
 
 

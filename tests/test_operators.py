@@ -150,3 +150,23 @@ def test_keyed_match_keeps_every_play(spark, plays, catalog):
         "song_id string, title string, artist_id string, artist_name string, duration double",
     )
     assert match_keyed(p, c).count() == len(plays)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from([1, 1, 1, 1, 2, None]), st.integers(0, 30), st.sampled_from(["a", "b", None])), max_size=60),
+    st.integers(1, 7),
+)
+def test_with_previous_matches_row_by_row(spark, rows, parts):
+    from starforge.operators.ordered import with_previous
+
+    rows = [(k, t, i, v) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(rows, "k int, t int, i int, v string")
+    got = with_previous(df, ["k"], ["t", "i"], ["v"], num_partitions=parts).collect()
+    got = sorted(((r["k"], r["t"], r["i"], r["has_prev"], r["prev_v"]) for r in got), key=str)
+    want, last = [], {}
+    for k, t, i, v in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1], r[2])):
+        seen = k in last
+        want.append((k, t, i, seen, last[k] if seen else None))
+        last[k] = v
+    assert got == sorted(want, key=str)
