@@ -26,6 +26,38 @@ def unique_key(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def dense_key(df: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Add a dense key ``start, start+1, ...`` in no particular order, without a shuffle.
+
+    Rows are numbered inside their current partitions and shifted by the row
+    counts of the partitions before them (a table with one row per partition).
+    The numbered rows are checkpointed first so the counts and the rows come
+    from the same materialization.
+    """
+    shared_dir(df.sparkSession)
+    local_id = "__sf_local_id"
+    part_col = "__sf_part"
+    numbered = (
+        df.withColumn(local_id, F.monotonically_increasing_id())
+        .withColumn(part_col, F.shiftright(F.col(local_id), _PARTITION_BITS))
+        .checkpoint(eager=True)
+    )
+    return _add_offsets(numbered, name, start, local_id, part_col)
+
+
+def _add_offsets(numbered: DataFrame, name: str, start: int, local_id: str, part_col: str) -> DataFrame:
+    counts = numbered.groupBy(part_col).count()
+    offsets = counts.select(
+        part_col,
+        (F.sum("count").over(Window.orderBy(part_col)) - F.col("count")).alias("__sf_offset"),
+    )
+    out = numbered.join(F.broadcast(offsets), part_col).withColumn(
+        name,
+        F.col("__sf_offset") + F.col(local_id).bitwiseAND(F.lit(_ROW_MASK)) + F.lit(start),
+    )
+    return out.drop(local_id, part_col, "__sf_offset")
+
+
 def sequence_key(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -53,13 +85,4 @@ def sequence_key(
         .withColumn(part_col, F.shiftright(F.col(local_id), _PARTITION_BITS))
         .checkpoint(eager=True)
     )
-    counts = numbered.groupBy(part_col).count()
-    offsets = counts.select(
-        part_col,
-        (F.sum("count").over(Window.orderBy(part_col)) - F.col("count")).alias("__sf_offset"),
-    )
-    out = numbered.join(F.broadcast(offsets), part_col).withColumn(
-        name,
-        F.col("__sf_offset") + F.col(local_id).bitwiseAND(F.lit(_ROW_MASK)) + F.lit(start),
-    )
-    return out.drop(local_id, part_col, "__sf_offset")
+    return _add_offsets(numbered, name, start, local_id, part_col)

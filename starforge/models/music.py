@@ -38,7 +38,7 @@ from starforge.functions.cleaning import (
     truncate_to_decimal0,
     utf8_bytes,
 )
-from starforge.functions.keys import hash_key, sequence_key
+from starforge.functions.keys import dense_key, hash_key, sequence_key
 from starforge.operators.dedupe import first_last_by_key, first_per_key
 
 PLAY_PAGE = "NextSong"
@@ -313,7 +313,8 @@ def time_staged(staged_events: DataFrame) -> DataFrame:
 
 
 def songplays_staged(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
-    """Plays matched by title and artist name, distinct over eight columns, numbered from 0.
+    """Plays matched by title and artist name, distinct over eight columns, numbered 0..N-1
+    in no particular order.
 
     The song side is reduced to distinct (title, artist, song, artist id) first:
     only those columns reach the result, and the final ``distinct`` would
@@ -342,7 +343,8 @@ def songplays_staged(staged_events: DataFrame, staged_songs: DataFrame) -> DataF
         "location",
         F.col("userAgent").alias("user_agent"),
     ).distinct()
-    numbered = sequence_key(rows, SONGPLAY_COLUMNS, "songplay_id", start=0)
+    # The numbering order is left open, so rows are numbered where they are.
+    numbered = dense_key(rows, "songplay_id", start=0)
     return numbered.select("songplay_id", *SONGPLAY_COLUMNS)
 
 

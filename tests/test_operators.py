@@ -170,3 +170,14 @@ def test_with_previous_matches_row_by_row(spark, rows, parts):
         want.append((k, t, i, seen, last[k] if seen else None))
         last[k] = v
     assert got == sorted(want, key=str)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.integers(0, 9), max_size=50), st.integers(1, 6))
+def test_dense_key_numbers_every_row_once(spark, values, parts):
+    from starforge.functions.keys import dense_key
+
+    df = spark.createDataFrame([(v,) for v in values], "v int").repartition(parts)
+    got = dense_key(df, "id", start=0).collect()
+    assert sorted(r["id"] for r in got) == list(range(len(values)))
+    assert sorted(r["v"] for r in got) == sorted(values)
