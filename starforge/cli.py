@@ -22,6 +22,7 @@ MODULES = (music, arrivals, jobs)
 
 
 def find(name: str):
+    """The runnable query or job ``name`` (a function of ``(spark, root, ...)``) from the plans modules."""
     for mod in MODULES:
         fn = getattr(mod, name, None)
         if callable(fn) and not name.startswith("_"):
@@ -32,6 +33,7 @@ def find(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the named query or job, then store, show or just execute its result."""
     ap = argparse.ArgumentParser(description="Run a starforge query or job.")
     ap.add_argument("name", help="query or job name, e.g. top_ports or build_music_lake")
     ap.add_argument("--root", required=True, help="folder holding the raw tables as <name>.parquet")

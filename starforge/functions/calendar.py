@@ -33,6 +33,7 @@ def from_epoch_whole_seconds(c: Column) -> Column:
 
 
 def hour_of(c: Column) -> Column:
+    """Hour of day (0-23) of a timestamp as INT."""
     return F.hour(c).cast("int")
 
 

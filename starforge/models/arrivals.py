@@ -66,6 +66,9 @@ def arrivals_fact(raw: DataFrame) -> DataFrame:
 
 
 def person_dim(raw: DataFrame) -> DataFrame:
+    """Traveller dimension: one row per distinct (record id, citizenship, residence, birth year,
+    gender, INS number, visa type), with a unique key.
+    """
     d = raw.select("cicid", "i94cit", "i94res", "biryear", "gender", "insnum", "visatype").distinct()
     out = d.select(
         double_to_long(F.col("cicid")).alias("cic_id"),
@@ -80,6 +83,9 @@ def person_dim(raw: DataFrame) -> DataFrame:
 
 
 def flight_dim(raw: DataFrame) -> DataFrame:
+    """Flight dimension: one row per distinct (record id, airline, admission number, flight number);
+    admission numbers as BIGINT, flight numbers keep leading zeros.
+    """
     d = raw.select("cicid", "airline", "admnum", "fltno").distinct()
     out = d.select(
         double_to_long(F.col("cicid")).alias("cic_id"),
@@ -110,6 +116,9 @@ def temperature_dim(raw: DataFrame, country: str = US) -> DataFrame:
 
 
 def population_dim(raw: DataFrame) -> DataFrame:
+    """City population dimension: male, female, veteran and foreign-born counts per distinct text row,
+    each under its own name; empty text gives NULL.
+    """
     d = raw.select(
         "city", "state", "state_code", "male_population", "female_population", "number_of_veterans", "foreign_born"
     ).distinct()
@@ -126,6 +135,9 @@ def population_dim(raw: DataFrame) -> DataFrame:
 
 
 def race_dim(raw: DataFrame) -> DataFrame:
+    """People per city and race: one row per distinct (city, state, race, count) text row, the count as
+    INT.
+    """
     d = raw.select("city", "state", "race", "race_count").distinct()
     out = d.select("city", "state", "race", text_to_int(F.col("race_count")).alias("num"))
     return unique_key(out, "demo_race_id").select("demo_race_id", *out.columns)
@@ -216,6 +228,9 @@ def record_id_conflicts(raw: DataFrame) -> DataFrame:
 
 
 def stay_length_by_visa(fact: DataFrame) -> DataFrame:
+    """Per visa category: records, departures, mean stay in days (departure not before arrival) and
+    stays that end before they start.
+    """
     stay = F.datediff("departure_date", "arrival_date")
     valid = F.col("departure_date").isNotNull() & F.col("arrival_date").isNotNull() & (stay >= 0)
     return fact.groupBy("visa_type_code").agg(
@@ -227,6 +242,9 @@ def stay_length_by_visa(fact: DataFrame) -> DataFrame:
 
 
 def arrivals_by_month_state(fact: DataFrame, lists: DataFrame) -> DataFrame:
+    """Arrival records per year, month and state of address, with the state's name (unlisted codes take
+    the catch-all label).
+    """
     counts = fact.groupBy("year", "month", "state_code").agg(F.count(F.lit(1)).alias("arrivals"))
     named = decode(counts, F.col("state_code"), cl.state_codes(lists), "state", fallback_code=CATCH_ALL_STATE)
     return named.select("year", "month", "state_code", "state", "arrivals")

@@ -117,6 +117,9 @@ def users_keyed(log: DataFrame) -> DataFrame:
 
 
 def time_rows(start_time: Column, weekday: Column) -> list[Column]:
+    """Columns of a time-dimension row for ``start_time``, with ``weekday`` given by the caller (name
+    or number).
+    """
     parts = calendar_parts(start_time)
     return [start_time.alias("start_time"), *[v.alias(k) for k, v in parts.items()], weekday.alias("weekday")]
 
@@ -270,6 +273,7 @@ def stage_songs(song_raw: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
 
 
 def songs_staged(staged_songs: DataFrame) -> DataFrame:
+    """Distinct staged song rows that have a song id."""
     return (
         staged_songs.where(F.col("song_id").isNotNull())
         .select("song_id", "title", "artist_id", "year", "duration")
@@ -278,6 +282,7 @@ def songs_staged(staged_songs: DataFrame) -> DataFrame:
 
 
 def artists_staged(staged_songs: DataFrame) -> DataFrame:
+    """Distinct staged artist rows that have an artist id (one per variant of location or coordinates)."""
     return (
         staged_songs.where(F.col("artist_id").isNotNull())
         .select(
@@ -397,10 +402,12 @@ def stage_events_periodic(log: DataFrame, width: int = DEFAULT_WIDTH) -> DataFra
 
 
 def songs_periodic(staged_songs: DataFrame) -> DataFrame:
+    """Distinct song rows of the hourly staging, NULL ids kept."""
     return staged_songs.select("song_id", "title", "artist_id", "year", "duration").distinct()
 
 
 def artists_periodic(staged_songs: DataFrame) -> DataFrame:
+    """Distinct artist rows of the hourly staging, NULL ids kept."""
     return staged_songs.select(
         "artist_id",
         F.col("artist_name").alias("name"),
@@ -411,6 +418,7 @@ def artists_periodic(staged_songs: DataFrame) -> DataFrame:
 
 
 def users_periodic(staged_events: DataFrame) -> DataFrame:
+    """Distinct user rows of the hourly staging's plays, NULL ids kept."""
     return (
         plays(staged_events)
         .select(

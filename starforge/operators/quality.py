@@ -92,6 +92,7 @@ def row_checks(df: DataFrame, table: str, surrogate: Sequence[str] = ()) -> Data
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union DataFrames with the same columns, matched by name."""
     frames = list(frames)
     out = frames[0]
     for f in frames[1:]:

@@ -51,26 +51,32 @@ def arrivals_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def person_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Traveller dimension of the arrivals star."""
     return A.person_dim(_arrivals(spark, root))
 
 
 def flight_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Flight dimension of the arrivals star."""
     return A.flight_dim(_arrivals(spark, root))
 
 
 def temperature_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly temperatures of United States cities with date, year and month."""
     return A.temperature_dim(_temps(spark, root))
 
 
 def population_dim(spark: SparkSession, root: str) -> DataFrame:
+    """City population dimension (male, female, veteran and foreign-born counts)."""
     return A.population_dim(_demo(spark, root))
 
 
 def race_dim(spark: SparkSession, root: str) -> DataFrame:
+    """People per city and race."""
     return A.race_dim(_demo(spark, root))
 
 
 def city_stats_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Median age and household size per city, names upper-cased after de-duplication."""
     return A.city_stats_dim(_demo(spark, root))
 
 
@@ -80,18 +86,22 @@ def extract_code_lists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Country code table ``(code, country)`` from the country list."""
     return cl.country_codes(_lists(spark, root))
 
 
 def port_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Port-of-entry code table ``(code, city)`` from the port list."""
     return cl.port_codes(_lists(spark, root))
 
 
 def state_codes(spark: SparkSession, root: str) -> DataFrame:
+    """State code table ``(code, state)`` from the address list, catch-all code included."""
     return cl.state_codes(_lists(spark, root))
 
 
 def mode_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Mode-of-travel code table ``(code, mode)``."""
     return cl.mode_codes(_lists(spark, root))
 
 
@@ -335,6 +345,7 @@ def missing_values_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def arrivals_orphans(spark: SparkSession, root: str) -> list[DataFrame]:
+    """Orphan counts of the arrivals fact's port and state references."""
     raw = _arrivals(spark, root)
     lists = _lists(spark, root)
     fact = A.arrival_records(raw)

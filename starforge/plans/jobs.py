@@ -286,6 +286,7 @@ def build_arrivals_lake(spark: SparkSession, root: str, out: str | None = None)
 
 
 def arrivals_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Emptiness and duplicate-row checks of the ten arrivals tables, without writing them."""
     tables = PA.star_tables(spark, root)
     return union_all(
         row_checks(df, name, [surrogate] if surrogate else []) for name, (df, _, surrogate) in tables.items()

@@ -90,24 +90,29 @@ def quarantine_log_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def songs_staged(spark: SparkSession, root: str) -> DataFrame:
+    """Song dimension of the bulk-staged profile."""
     return M.songs_staged(M.stage_songs(_songs(spark, root)))
 
 
 def artists_staged(spark: SparkSession, root: str) -> DataFrame:
+    """Artist dimension of the bulk-staged profile."""
     return M.artists_staged(M.stage_songs(_songs(spark, root)))
 
 
 def users_staged(spark: SparkSession, root: str) -> DataFrame:
+    """User dimension of the bulk-staged profile (all pages, one row per level seen)."""
     accepted, _ = M.stage_events(_log(spark, root))
     return M.users_staged(accepted)
 
 
 def time_staged(spark: SparkSession, root: str) -> DataFrame:
+    """Time dimension of the bulk-staged profile, weekday numbered from Sunday = 0."""
     accepted, _ = M.stage_events(_log(spark, root))
     return M.time_staged(accepted)
 
 
 def songplays_staged(spark: SparkSession, root: str) -> DataFrame:
+    """Song-play fact of the bulk-staged profile: matched plays, de-duplicated, numbered from 0."""
     accepted, _ = M.stage_events(_log(spark, root))
     return M.songplays_staged(accepted, M.stage_songs(_songs(spark, root)))
 
@@ -116,24 +121,29 @@ def songplays_staged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def songs_periodic(spark: SparkSession, root: str) -> DataFrame:
+    """Song dimension of the hourly profile."""
     return M.songs_periodic(M.stage_songs_periodic(_songs(spark, root)))
 
 
 def artists_periodic(spark: SparkSession, root: str) -> DataFrame:
+    """Artist dimension of the hourly profile."""
     return M.artists_periodic(M.stage_songs_periodic(_songs(spark, root)))
 
 
 def users_periodic(spark: SparkSession, root: str) -> DataFrame:
+    """User dimension of the hourly profile."""
     return M.users_periodic(M.stage_events_periodic(_log(spark, root)))
 
 
 def songplays_periodic(spark: SparkSession, root: str) -> DataFrame:
+    """Song-play fact of the hourly profile: whole-second times, MD5 keys, whole-second duration match."""
     return M.songplays_periodic(
         M.stage_events_periodic(_log(spark, root)), M.stage_songs_periodic(_songs(spark, root))
     )
 
 
 def time_periodic(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar parts of every hourly-profile fact row, month and weekday as text."""
     return M.time_periodic(songplays_periodic(spark, root))
 
 
@@ -171,6 +181,7 @@ def duplicate_keys_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five tables of the keyed profile, by query name."""
     s = _songs(spark, root)
     log = _log(spark, root)
     songs, artists = M.songs_keyed(s), M.artists_keyed(s)
@@ -204,6 +215,7 @@ def music_quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def music_orphans(spark: SparkSession, root: str) -> list[DataFrame]:
+    """Orphan counts of the keyed fact's user, song, artist and time references."""
     s = _songs(spark, root)
     log = _log(spark, root)
     songs, artists = M.songs_keyed(s), M.artists_keyed(s)

@@ -75,6 +75,7 @@ def extract_code_lists(lines: DataFrame) -> DataFrame:
 
 
 def code_list(lists: DataFrame, format_name: str) -> DataFrame:
+    """Rows of one list, by its normalized name."""
     return lists.where(F.col("format_name") == format_name)
 
 
