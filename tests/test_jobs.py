@@ -41,3 +41,42 @@ def test_staged_load_counts(spark, tmp_dir):
     got = counts(jobs.build_music_staged(spark, ROOT, out=tmp_dir))
     assert set(got) == {"staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"}
     assert all(v > 0 for v in got.values())
+
+
+def plan_text(df):
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_staged_fact_and_users_join_without_shuffle(spark, tmp_dir):
+    jobs.build_music_staged(spark, ROOT, out=tmp_dir, database="starforge_test_staged")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plays = spark.table("starforge_test_staged.songplays")
+        users = spark.table("starforge_test_staged.users")
+        joined = plays.join(users.withColumnRenamed("level", "user_level"), "user_id")
+        plan = plan_text(joined)
+        assert "SortMergeJoin" in plan
+        assert "Exchange hashpartitioning" not in plan
+        assert joined.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.sql("DROP DATABASE starforge_test_staged CASCADE")
+
+
+def test_lake_prunes_partitions(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    jobs.build_music_lake(spark, ROOT, out=tmp_dir)
+    plays = read_parquet(spark, f"{tmp_dir}/songplays").where((F.col("year") == 2018) & (F.col("month") == 11))
+    plan = plan_text(plays)
+    assert "PartitionFilters: [isnotnull(year" in plan and "(month#" in plan
+    all_rows = read_parquet(spark, f"{tmp_dir}/songplays")
+    expected = all_rows.where((F.year("start_time") == 2018) & (F.month("start_time") == 11)).count()
+    assert plays.count() == expected
