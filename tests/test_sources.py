@@ -89,3 +89,14 @@ def test_partition_values_stay_text(spark, tmp_dir):
     assert sorted((r["state_code"] is None, r["state_code"]) for r in back.collect()) == [(False, "99"), (True, None)]
     assert dict(back.dtypes)["state_code"] == "string"
     assert back.where(F.col("state_code") == "99").count() == 1
+
+
+def test_old_dates_survive_parquet_round_trip(spark, tmp_dir):
+    import datetime as dt
+
+    from starforge.functions.cleaning import text_to_date
+
+    df = spark.createDataFrame([("1743-11-01",), ("junk",)], "dt string").select(text_to_date(F.col("dt")).alias("dt"))
+    replace_parquet(df, f"{tmp_dir}/t")
+    back = sorted((r["dt"] for r in read_parquet(spark, f"{tmp_dir}/t").collect()), key=str)
+    assert back == [dt.date(1743, 11, 1), None]
