@@ -142,13 +142,7 @@ def enrich_ports_by_place(spark: SparkSession, root: str) -> DataFrame:
     found in the demographics of more than one state.  Every side is first
     aggregated to one row per join key, so no join can fan out.
     """
-    ports = cl.port_codes(_lists(spark, root))
-    label = F.trim("city")
-    parsed = ports.select(
-        F.col("code").alias("port_code"),
-        F.when(label.rlike(_PLACE), F.upper(F.trim(F.regexp_extract(label, _PLACE, 1)))).alias("city"),
-        F.when(label.rlike(_PLACE), F.upper(F.regexp_extract(label, _PLACE, 2))).alias("state_code"),
-    )
+    parsed = _port_places(spark, root)
     demo = _demo(spark, root).select(
         F.upper("city").alias("city"),
         "state_code",
@@ -174,6 +168,56 @@ def enrich_ports_by_place(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _port_places(spark: SparkSession, root: str) -> DataFrame:
+    """``(port_code, city, state_code)`` of ports whose label reads ``CITY, ST``; others get NULLs."""
+    label = F.trim("city")
+    return cl.port_codes(_lists(spark, root)).select(
+        F.col("code").alias("port_code"),
+        F.when(label.rlike(_PLACE), F.upper(F.trim(F.regexp_extract(label, _PLACE, 1)))).alias("city"),
+        F.when(label.rlike(_PLACE), F.upper(F.regexp_extract(label, _PLACE, 2))).alias("state_code"),
+    )
+
+
+def arrivals_vs_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per port and calendar month next to the port city's usual temperature then.
+
+    ``arrivals`` counts distinct arrival records of that port in that calendar
+    month over all years; ``avg_temp`` is the mean of the city's monthly
+    temperatures for that calendar month over all years (NULL when the port
+    label names no city or the city has no temperatures).  Both sides are
+    aggregated to one row per (city or port, month) before the join.
+    """
+    recs = A.arrival_records(_arrivals(spark, root))
+    per_port = recs.groupBy(F.col("city_code").alias("port_code"), "month").agg(
+        F.count(F.lit(1)).alias("arrivals")
+    )
+    climate = (
+        A.temperature_dim(_temps(spark, root))
+        .where(F.col("month").isNotNull())
+        .groupBy(F.upper("city").alias("city"), "month")
+        .agg(F.avg("avg_temp").alias("avg_temp"))
+    )
+    placed = per_port.join(_port_places(spark, root), "port_code", "left")
+    return placed.join(climate, ["city", "month"], "left").select("port_code", "city", "month", "arrivals", "avg_temp")
+
+
+def arrivals_per_capita(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival records per port with the port city's population and arrivals per 1,000 residents.
+
+    Population is the latest survey year's total for the city and state code
+    (as in :func:`enrich_ports_by_place`); the rate is NULL without a
+    population or with a population of 0.
+    """
+    recs = A.arrival_records(_arrivals(spark, root))
+    per_port = recs.groupBy(F.col("city_code").alias("port_code")).agg(F.count(F.lit(1)).alias("arrivals"))
+    places = enrich_ports_by_place(spark, root).select("port_code", "city", "state_code", "population")
+    joined = per_port.join(places, "port_code", "left")
+    rate = F.when(F.col("population") > 0, F.col("arrivals") * 1000.0 / F.col("population"))
+    return joined.select(
+        "port_code", "city", "state_code", "arrivals", "population", rate.cast("double").alias("arrivals_per_1000")
+    )
+
+
 # ------------------------------------------------------------------ reports
 
 

@@ -35,6 +35,7 @@ PURE = sorted(
         "orphan_references_report", "ingest_manifest", "dedupe_log_events", "late_event_report",
         "user_level_history", "session_summary", "top_songs", "songplays_wide", "plays_by_hour_weekday",
         "plays_by_level_month", "song_match_rate", "top_artists", "daily_listeners",
+        "arrivals_vs_temperature", "arrivals_per_capita",
     }
     - JOBS
 )
