@@ -25,9 +25,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
@@ -39,14 +39,30 @@ def _norm(v):
     return v
 
 
+def _sort_key(r):
+    return tuple((x is None, str(type(x)), f"{x:.6g}" if isinstance(x, float) else str(x)) for x in r)
+
+
 def canonical(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+    return x == y
+
+
+def _same(a: list[tuple], b: list[tuple]) -> bool:
+    return len(a) == len(b) and all(
+        len(ra) == len(rb) and all(_close(x, y) for x, y in zip(ra, rb)) for ra, rb in zip(a, b)
+    )
 
 
 def diff(spark_rows, sql_rows, limit: int = 5) -> str:
     a, b = canonical(spark_rows), canonical(sql_rows)
-    if a == b:
+    if _same(a, b):
         return ""
     from collections import Counter
 
