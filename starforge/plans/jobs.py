@@ -166,7 +166,7 @@ def build_music_staged(
     """
     out = out or run_dir(spark, "music_staged")
     db = database or "music_staged_" + re.sub(r"[^0-9a-z]", "", out.lower())[-12:]
-    reset_database(spark, db, f"{out}/{db}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{out}/{db}.db'")
     song_raw = read_raw(spark, root, "song_data")
     log_raw = read_raw(spark, root, "log_events")
 
