@@ -357,10 +357,11 @@ def songplays_staged(staged_events: DataFrame, staged_songs: DataFrame) -> DataF
 
 
 def _too_long(df: DataFrame, width: int) -> Column:
-    flags = [F.coalesce(utf8_bytes(F.col(f.name)) > width, F.lit(False)) for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    """True when any text column of the row holds more than ``width`` UTF-8 bytes."""
     out = F.lit(False)
-    for f in flags:
-        out = out | f
+    for f in df.schema.fields:
+        if f.dataType.simpleString() == "string":
+            out = out | F.coalesce(utf8_bytes(F.col(f.name)) > width, F.lit(False))
     return out
 
 
