@@ -7,6 +7,7 @@ and ``foreachBatch`` writers are idempotent per batch id.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -109,3 +110,63 @@ def load_arrivals_incremental(
 def read_arrivals_increments(spark: SparkSession, out: str) -> DataFrame:
     """All fact rows appended so far by :func:`load_arrivals_incremental`."""
     return spark.read.parquet(out).drop("batch")
+
+
+def load_dimension_incremental(
+    spark: SparkSession,
+    source_path: str,
+    schema: StructType,
+    build,
+    keys: list[str],
+    order: list,
+    out: str,
+    checkpoint: str,
+    fmt: str = "json",
+    max_files: int | None = None,
+    store: list[str] | None = None,
+) -> StreamingQuery:
+    """Insert-if-absent loading of a dimension from files not loaded before.
+
+    ``build`` turns a batch of raw rows into candidate dimension rows carrying
+    the ``order`` columns; per key the first candidate by ``order`` is appended
+    unless the key is already stored (stored rows win).  A replayed batch finds
+    its keys stored and appends nothing, so the load is idempotent per batch.
+    ``store`` names the columns kept in the table (default: all of ``build``'s).
+    """
+    from starforge.operators.dedupe import insert_ignore
+
+    source = file_stream(spark, source_path, schema, fmt, max_files)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        try:
+            stored = spark.read.parquet(out)
+        except AnalysisException:
+            stored = None
+        fresh = insert_ignore(stored, build(batch), keys, order)
+        fresh.select(*(store or fresh.columns)).write.mode("append").parquet(out)
+
+    return _run(source.writeStream.foreachBatch(merge_batch), checkpoint)
+
+
+def song_rows(batch: DataFrame) -> DataFrame:
+    """Song dimension candidates with their file order (for :func:`load_dimension_incremental`)."""
+    return batch.select("song_id", "title", "artist_id", batch["year"].try_cast("int").alias("year"), "duration",
+                        "file_path", "line_no")
+
+
+def artist_rows(batch: DataFrame) -> DataFrame:
+    """Artist dimension candidates with their song and file order."""
+    return batch.select(
+        "artist_id",
+        batch["artist_name"].alias("name"),
+        batch["artist_location"].alias("location"),
+        batch["artist_latitude"].alias("latitude"),
+        batch["artist_longitude"].alias("longitude"),
+        "song_id",
+        "file_path",
+        "line_no",
+    )
+
+
+SONG_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
+ARTIST_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]

@@ -79,3 +79,34 @@ def test_arrivals_collapse_within_file_only(spark, tmp_dir):
     back = inc.read_arrivals_increments(spark, out)
     assert back.count() == 3
     assert sorted(r["source_file"] for r in back.where(F.col("cic_id") == 1).collect()) == ["m1", "m2"]
+
+
+def write_songs(folder, name, records):
+    # Made-up song records, one JSON object per line.
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w") as f:
+        for line_no, (song_id, title) in enumerate(records, start=1):
+            f.write(json.dumps({
+                "num_songs": 1, "artist_id": "A1", "artist_name": "Art", "artist_location": "",
+                "song_id": song_id, "title": title, "duration": 200.0, "year": 2000,
+                "file_path": f"song_data/{name}", "line_no": line_no,
+            }) + "\n")
+
+
+def test_song_dimension_insert_if_absent(spark, tmp_dir):
+    src, out, chk = f"{tmp_dir}/in", f"{tmp_dir}/songs", f"{tmp_dir}/chk"
+    order = [F.col("file_path").asc_nulls_last(), F.col("line_no").asc_nulls_last()]
+
+    def run():
+        inc.load_dimension_incremental(
+            spark, src, SONG_DATA, inc.song_rows, ["song_id"], order, out, chk, store=inc.SONG_COLUMNS
+        )
+        back = spark.read.parquet(out)
+        assert back.columns == inc.SONG_COLUMNS
+        return {r["song_id"]: r["title"] for r in back.collect()}
+
+    write_songs(src, "b.json", [("S1", "first"), ("S1", "second"), ("S2", "two")])
+    assert run() == {"S1": "first", "S2": "two"}
+    assert run() == {"S1": "first", "S2": "two"}
+    write_songs(src, "a.json", [("S1", "earlier file"), ("S3", "three")])
+    assert run() == {"S1": "first", "S2": "two", "S3": "three"}
