@@ -216,3 +216,26 @@ def schema_checks(df: DataFrame, table: str, spec) -> DataFrame:
         code = 0 if have.get(f.name) == f.dataType else (2 if f.name not in have else 1)
         rows.append((table, "schema", f.name, code, code == 0))
     return df.sparkSession.createDataFrame(rows, CHECK_SCHEMA)
+
+
+def paired_null_checks(tables: dict[str, DataFrame], names: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """not_empty and not_null checks for paired lists: ``names[i]`` is checked on ``columns[i]``.
+
+    Raises ``ValueError`` before any work when the lists differ in length.
+    """
+    if len(names) != len(columns):
+        raise ValueError(f"{len(names)} tables but {len(columns)} columns")
+    parts = []
+    for name, col in zip(names, columns):
+        df = tables[name]
+        agg = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(col).isNull()).alias("nulls"))
+        parts.append(
+            _explode_checks(
+                agg,
+                [
+                    _check_row(name, "not_empty", None, F.col("rows"), F.col("rows") > 0),
+                    _check_row(name, "not_null", col, F.col("nulls"), F.col("nulls") == 0),
+                ],
+            )
+        )
+    return union_all(parts)

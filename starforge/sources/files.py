@@ -148,3 +148,23 @@ def read_tables(spark: SparkSession, root: str, names: list[str], schemas: dict
             reader = reader.schema(schemas[name])
         out[name] = reader.parquet(f"{root.rstrip('/')}/{name}")
     return out
+
+
+def scan_run_prefix(
+    spark: SparkSession,
+    root: str,
+    hour_iso: str,
+    schema: StructType,
+    template: str = "log_data/{Y}/{m}/{Y}-{m}-{d}-{H}",
+    fmt: str = "json",
+) -> DataFrame:
+    """Read only the files of one run: ``<root>/<rendered prefix>*`` with a declared schema.
+
+    The prefix is rendered from the run's UTC hour, so the listing itself is
+    restricted (no scan of other hours); ``file_path`` comes from the scan's
+    metadata.
+    """
+    fields = [f for f in schema.fields if f.name != "file_path"]
+    glob = f"{root.rstrip('/')}/{run_prefix(hour_iso, template)}*"
+    df = spark.read.schema(StructType(fields)).format(fmt).load(glob)
+    return df.withColumn("file_path", F.col("_metadata.file_path"))

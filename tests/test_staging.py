@@ -92,3 +92,26 @@ def test_split_pair(spark):
     df = spark.createDataFrame([("\t'AA '\t=\t'O''X, MN   '",), ("  100 =  'ALPHA'",)], "line string")
     got = [tuple(r[0]) for r in df.select(split_pair(F.col("line"))).collect()]
     assert got == [("AA", "O'X, MN"), ("100", "ALPHA")]
+
+
+def test_run_prefix_reads_only_that_hour(spark, tmp_dir):
+    import os
+
+    from starforge.sources.files import scan_run_prefix
+
+    for name, ts in [("2018-11-04-03-n000-events.json", 1), ("2018-11-04-03-n001-events.json", 2), ("2018-11-04-04-n000-events.json", 3)]:
+        os.makedirs(f"{tmp_dir}/log_data/2018/11", exist_ok=True)
+        write(f"{tmp_dir}/log_data/2018/11/{name}", f'{{"ts": {ts}}}\n')
+    df = scan_run_prefix(spark, tmp_dir, "2018-11-04T03", schema("ts BIGINT, file_path STRING"))
+    assert sorted(r["ts"] for r in df.collect()) == [1, 2]
+    assert all("2018-11-04-03-" in r["file_path"] for r in df.collect())
+
+
+def test_paired_checks(spark):
+    from starforge.operators.quality import paired_null_checks
+
+    tables = {"a": spark.createDataFrame([(1,), (None,)], "k int"), "b": spark.createDataFrame([], "k int")}
+    got = {(r["table_name"], r["check_name"]): r["passed"] for r in paired_null_checks(tables, ["a", "b"], ["k", "k"]).collect()}
+    assert got == {("a", "not_empty"): True, ("a", "not_null"): False, ("b", "not_empty"): False, ("b", "not_null"): True}
+    with pytest.raises(ValueError):
+        paired_null_checks(tables, ["a", "b"], ["k"])
