@@ -77,6 +77,9 @@ def ingest_manifest(df: DataFrame, dataset: str) -> DataFrame:
     """Every file a file-based DataFrame read, with the records loaded from it.
 
     Files listed by the scan but yielding no record (empty files) appear with 0.
+    The file list is the one Spark's driver already holds to plan the scan
+    (``inputFiles``); the ``binaryFile`` source would list files in a scan but
+    skips empty ones.  Record counts are a distributed aggregation.
     """
     spark = df.sparkSession
     files = spark.createDataFrame([(p,) for p in df.inputFiles()], "file_path string")
