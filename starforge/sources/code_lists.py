@@ -39,6 +39,8 @@ def extract_code_lists(lines: DataFrame) -> DataFrame:
     later entry wins.
     """
     ordered = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    # A line delivered twice (same file and line number) is one line of the text.
+    lines = lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
     text = lines.groupBy("file_name").agg(
         F.concat_ws("\n", F.transform(ordered, lambda x: F.regexp_replace(x["line"], "\r", ""))).alias("text")
     )

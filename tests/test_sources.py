@@ -100,3 +100,12 @@ def test_old_dates_survive_parquet_round_trip(spark, tmp_dir):
     replace_parquet(df, f"{tmp_dir}/t")
     back = sorted((r["dt"] for r in read_parquet(spark, f"{tmp_dir}/t").collect()), key=str)
     assert back == [dt.date(1743, 11, 1), None]
+
+
+def test_code_lists_ignore_delivered_copies_of_lines(spark):
+    rows = [("labels.sas", i + 1, line) for i, line in enumerate(LABEL_TEXT)]
+    copies = rows + [rows[1], rows[2], rows[8]]
+    df = spark.createDataFrame(copies, "file_name string, line_no bigint, line string")
+    a = sorted(map(tuple, extract_code_lists(df).collect()))
+    b = sorted(map(tuple, extract_code_lists(label_lines(spark)).collect()))
+    assert a == b
