@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -142,10 +144,31 @@ def stage_json_paths(spark: SparkSession, path: str, json_paths: list[str], spec
     return _with_malformed(conform(raw, spec, width=width), malformed)
 
 
-def read_tables(spark: SparkSession, root: str, names: list[str], schemas: dict | None = None) -> dict:
-    """Open each named table folder under ``root`` (Parquet), with its declared schema when given."""
+def list_tables(spark: SparkSession, root: str) -> list[str]:
+    """Names of the table folders directly under ``root`` that hold Parquet files.
+
+    The listing is a ``binaryFile`` scan that reads no file content; only the
+    distinct first-level folder names (one per table) reach the driver.
+    """
+    base = root.rstrip("/")
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(base)
+        .select("path")
+    )
+    name = F.regexp_extract("path", r"^(?:.*?)" + re.escape(base.split(":", 1)[-1].lstrip("/")) + r"/([^/]+)/", 1)
+    return sorted(r[0] for r in files.select(name.alias("t")).where(F.col("t") != "").distinct().collect())
+
+
+def read_tables(spark: SparkSession, root: str, names: list[str] | None = None, schemas: dict | None = None) -> dict:
+    """Open table folders under ``root`` (Parquet): the named ones, or every one found.
+
+    Declared schemas are used where given (text partition values stay text).
+    """
     out = {}
-    for name in names:
+    for name in names if names is not None else list_tables(spark, root):
         reader = spark.read
         if schemas and name in schemas:
             reader = reader.schema(schemas[name])

@@ -85,6 +85,9 @@ def test_read_tables(spark, tmp_dir):
     spark.range(5).write.parquet(f"{tmp_dir}/t2")
     got = read_tables(spark, tmp_dir, ["t1", "t2"])
     assert {k: v.count() for k, v in got.items()} == {"t1": 3, "t2": 5}
+    spark.range(4).selectExpr("id", "id % 2 AS p").write.partitionBy("p").parquet(f"{tmp_dir}/t3")
+    found = read_tables(spark, tmp_dir)
+    assert {k: v.count() for k, v in found.items()} == {"t1": 3, "t2": 5, "t3": 4}
 
 
 def test_split_pair(spark):
