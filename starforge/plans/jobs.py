@@ -301,3 +301,30 @@ def arrivals_quality_gate(spark: SparkSession, root: str) -> DataFrame:
 def orphan_references_report(spark: SparkSession, root: str) -> DataFrame:
     """Fact references without a row in the referenced dimension, for both stars."""
     return union_all([*PM.music_orphans(spark, root), *PA.arrivals_orphans(spark, root)])
+
+
+# Generated keys of the arrivals lake tables, left out of duplicate-row checks.
+ARRIVALS_SURROGATES = {
+    "f_immi": "case_id",
+    "dim_immi_person": "immi_person_id",
+    "dim_immi_flight": "immi_flight_id",
+    "dim_demo_pop": "demo_pop_id",
+    "dim_demo_race": "demo_race_id",
+    "dim_demo_stats": "demo_stats_id",
+}
+
+
+def check_lake(spark: SparkSession, lake: str, surrogates: dict[str, str] | None = None, raise_on_failure: bool = True) -> DataFrame:
+    """Emptiness and duplicate-row checks for every table folder under ``lake``.
+
+    Tables are discovered from the folder (no list needed); each is scanned
+    once.  Raises after reporting when a check fails, unless told not to.
+    """
+    from starforge.sources.files import read_tables
+
+    surrogates = ARRIVALS_SURROGATES if surrogates is None else surrogates
+    tables = read_tables(spark, lake)
+    if not tables:
+        raise ValueError(f"no tables under {lake}")
+    checks = [row_checks(df, name, [surrogates[name]] if name in surrogates else []) for name, df in tables.items()]
+    return quality_gate(union_all(checks), raise_on_failure)

@@ -80,3 +80,21 @@ def test_lake_prunes_partitions(spark, tmp_dir):
     all_rows = read_parquet(spark, f"{tmp_dir}/songplays")
     expected = all_rows.where((F.year("start_time") == 2018) & (F.month("start_time") == 11)).count()
     assert plays.count() == expected
+
+
+def test_check_lake_finds_every_table(spark, tmp_dir):
+    import pytest
+
+    from starforge.operators.quality import DataQualityError
+
+    jobs.build_arrivals_lake(spark, ROOT, out=f"{tmp_dir}/lake")
+    report = jobs.check_lake(spark, f"{tmp_dir}/lake").collect()
+    assert {r["table_name"] for r in report} == {
+        "f_immi", "dim_immi_person", "dim_immi_flight", "country_code", "city_code", "state_code",
+        "dim_temp", "dim_demo_pop", "dim_demo_race", "dim_demo_stats",
+    }
+    assert all(r["passed"] for r in report)
+    # An empty table under the root fails the gate.
+    spark.createDataFrame([], "a int").write.parquet(f"{tmp_dir}/lake/empty_table")
+    with pytest.raises(DataQualityError):
+        jobs.check_lake(spark, f"{tmp_dir}/lake")
