@@ -46,13 +46,14 @@ def _try_read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
 
 
 def _count_rows(spark: SparkSession, tables: dict[str, str], schemas: dict | None = None) -> DataFrame:
-    """``(table_name, row_count)`` of tables read back from their folders."""
-    rows = []
-    for name, path in tables.items():
-        schema = (schemas or {}).get(name)
-        n = read_parquet(spark, path, schema).count()
-        rows.append((name, n))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    """``(table_name, row_count)`` of tables read back from their folders, counted in one job."""
+    counts = union_all(
+        read_parquet(spark, path, (schemas or {}).get(name)).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        for name, path in tables.items()
+    )
+    return spark.createDataFrame(counts.collect(), "table_name string, row_count bigint")
 
 
 # ------------------------------------------------------------------ music, keyed
