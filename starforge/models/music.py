@@ -138,14 +138,12 @@ def song_catalog(songs: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
-def match_keyed(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Left-join plays to at most one song: same title, artist name and exact duration.
+def match_candidates(catalog: DataFrame) -> DataFrame:
+    """One candidate song per (title, artist name, duration): the smallest song id.
 
-    The catalog is first reduced to one candidate per (title, artist, duration),
-    the one with the smallest song id, so the join cannot fan out.  NULLs never
-    match.
+    Rows with a NULL in any match column can never match and are left out.
     """
-    cand = first_per_key(
+    return first_per_key(
         catalog.where(F.col("title").isNotNull() & F.col("artist_name").isNotNull() & F.col("duration").isNotNull()),
         ["title", "artist_name", "duration"],
         [F.col("song_id").asc_nulls_last()],
@@ -156,6 +154,16 @@ def match_keyed(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
         "song_id",
         "artist_id",
     )
+
+
+def match_keyed(play_rows: DataFrame, catalog: DataFrame | None = None, candidates: DataFrame | None = None) -> DataFrame:
+    """Left-join plays to at most one song: same title, artist name and exact duration.
+
+    The catalog is first reduced to one candidate per (title, artist, duration)
+    (:func:`match_candidates`), so the join cannot fan out; pass ready
+    ``candidates`` to reuse them across calls.  NULLs never match.
+    """
+    cand = candidates if candidates is not None else match_candidates(catalog)
     cond = (
         (F.col("song") == F.col("__m_title"))
         & (F.col("artist") == F.col("__m_artist"))
@@ -164,12 +172,18 @@ def match_keyed(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return play_rows.join(cand, cond, "left").drop("__m_title", "__m_artist", "__m_duration")
 
 
-def songplay_rows(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+def songplay_rows(
+    log: DataFrame, songs: DataFrame | None = None, artists: DataFrame | None = None, candidates: DataFrame | None = None
+) -> DataFrame:
     """Every play with its matched song (keyed rule), before numbering.
 
-    Keeps ``ts``, ``sessionId``, ``itemInSession`` and ``file_path`` for ordering.
+    Matches against ``songs`` joined to ``artists``, or against ready
+    ``candidates``.  Keeps ``ts``, ``sessionId``, ``itemInSession`` and
+    ``file_path`` for ordering.
     """
-    matched = match_keyed(plays(log), song_catalog(songs, artists))
+    if candidates is None:
+        candidates = match_candidates(song_catalog(songs, artists))
+    matched = match_keyed(plays(log), candidates=candidates)
     return matched.select(
         *PLAY_ORDER,
         from_epoch_millis(F.col("ts")).alias("start_time"),

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from starforge.models import arrivals as A
 from starforge.models import music as M
+from starforge.session import shared_dir
 from starforge.specs import ARRIVALS, LOG_EVENTS
 
 
@@ -49,11 +50,16 @@ def load_songplays_incremental(
 
     Plays are matched (keyed rule) against a static song catalog in a
     stream-static left join; every play of every file becomes one row, repeats
-    included.  The play id is left out: serial numbering needs the whole
-    table, and the file-and-event columns identify a play.
+    included.  The match candidates (one song per title, artist and duration)
+    are computed and checkpointed once, so micro-batches join against a
+    materialized table instead of re-reducing the catalog.  The play id is
+    left out: serial numbering needs the whole table, and the file-and-event
+    columns identify a play.
     """
+    shared_dir(spark)
+    candidates = M.match_candidates(M.song_catalog(songs, artists)).checkpoint(eager=True)
     events = file_stream(spark, events_path, LOG_EVENTS, fmt, max_files)
-    rows = M.songplay_rows(events, songs, artists).select(*M.SONGPLAY_COLUMNS, "file_path")
+    rows = M.songplay_rows(events, candidates=candidates).select(*M.SONGPLAY_COLUMNS, "file_path")
     return _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
 
 

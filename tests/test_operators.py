@@ -142,7 +142,7 @@ def test_insert_ignore_two_ordered_batches_equal_one(spark, first, second):
     st.lists(st.tuples(st.sampled_from(["S1", "S2", "S3"]), st.sampled_from(["T", "U"]), st.sampled_from([1.0, 2.0])), max_size=6),
 )
 def test_keyed_match_keeps_every_play(spark, plays, catalog):
-    from starforge.models.music import match_keyed
+    from starforge.models.music import match_candidates, match_keyed
 
     p = spark.createDataFrame([(t, "A", d) for t, d in plays], "song string, artist string, length double")
     c = spark.createDataFrame(
@@ -150,6 +150,7 @@ def test_keyed_match_keeps_every_play(spark, plays, catalog):
         "song_id string, title string, artist_id string, artist_name string, duration double",
     )
     assert match_keyed(p, c).count() == len(plays)
+    assert match_keyed(p, candidates=match_candidates(c)).count() == len(plays)
 
 
 @settings(max_examples=10, deadline=None)
