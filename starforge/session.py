@@ -11,6 +11,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; ``None`` on Spark Connect, which has none."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder for checkpoints and intermediate tables.
 
@@ -18,16 +26,17 @@ def shared_dir(spark: SparkSession) -> str:
     without it (a laptop run or a test) gets a fresh local folder; on a cluster
     a machine-local folder would not be shared, so the setting is required.
     """
+    sc = _context(spark)
     path = spark.conf.get(CHECKPOINT_CONF, None)
+    if not path and sc is not None:
+        path = sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="starforge-")
         spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
