@@ -32,7 +32,7 @@ from starforge.operators.sinks import (
 from starforge.plans import arrivals as PA
 from starforge.plans import music as PM
 from starforge.session import default_parallelism, run_dir
-from starforge.sources.files import rows_for_prefix, run_prefix
+from starforge.sources.files import rows_for_prefix, run_prefix, scan_run_prefix
 from starforge.sources.tables import read_raw
 
 
@@ -201,18 +201,28 @@ def build_music_staged(
 
 
 def refresh_music_periodic(
-    spark: SparkSession, root: str, out: str | None = None, hour: str = PM.DEFAULT_RUN_HOUR
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    hour: str = PM.DEFAULT_RUN_HOUR,
+    events_root: str | None = None,
 ) -> DataFrame:
     """One hourly refresh: restage the hour's events and all songs, append the
     fact, replace four dimensions, then check the five tables.
 
+    Events come from the ``log_events`` table under ``root`` filtered to the
+    hour's file prefix, or, with ``events_root``, from that hour's JSON files
+    under an event-file tree (only those files are listed and read).
     Arguments are validated before any table is emptied.  Returns
     ``(table_name, rows, null_keys, passed)``; raises after writing when a
     table is empty or has NULL keys in its first column.
     """
     prefix = run_prefix(hour)
     out = out or run_dir(spark, "music_periodic")
-    log_raw = rows_for_prefix(read_raw(spark, root, "log_events"), prefix)
+    if events_root:
+        log_raw = scan_run_prefix(spark, events_root, hour, specs.LOG_EVENTS)
+    else:
+        log_raw = rows_for_prefix(read_raw(spark, root, "log_events"), prefix)
     song_raw = read_raw(spark, root, "song_data")
 
     st_events, st_songs = f"{out}/staging_events", f"{out}/staging_songs"

@@ -70,3 +70,18 @@ def test_refresh_appends_fact_and_replaces_dimensions(spark, tmp_dir):
     second = {r["table_name"]: r["rows"] for r in jobs.refresh_music_periodic(spark, root, f"{tmp_dir}/wh", "2018-11-04T03").collect()}
     assert second["songplays"] == 2 * first["songplays"]
     assert second["users"] == first["users"] and second["songs"] == first["songs"]
+
+
+def test_refresh_reads_the_hour_from_an_event_tree(spark, tmp_dir):
+    import json
+
+    path = "log_data/2018/11/2018-11-04-03-n000-events.json"
+    root = small_root(spark, f"{tmp_dir}/raw", [ev("7", path)])
+    os.makedirs(f"{tmp_dir}/tree/log_data/2018/11")
+    names = [f.name for f in LOG_EVENTS.fields if f.name != "file_path"]
+    for name, user in [("2018-11-04-03-n000-events.json", "7"), ("2018-11-04-04-n000-events.json", "8")]:
+        with open(f"{tmp_dir}/tree/log_data/2018/11/{name}", "w") as f:
+            f.write(json.dumps(dict(zip(names, ev(user, "")[:-1]))) + "\n")
+    got = jobs.refresh_music_periodic(spark, root, f"{tmp_dir}/wh", "2018-11-04T03", events_root=f"{tmp_dir}/tree")
+    assert {r["table_name"]: r["rows"] for r in got.collect()}["users"] == 1
+    assert spark.read.parquet(f"{tmp_dir}/wh/users").first()["user_id"] == 7
