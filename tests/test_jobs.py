@@ -98,3 +98,27 @@ def test_check_lake_finds_every_table(spark, tmp_dir):
     spark.createDataFrame([], "a int").write.parquet(f"{tmp_dir}/lake/empty_table")
     with pytest.raises(DataQualityError):
         jobs.check_lake(spark, f"{tmp_dir}/lake")
+
+
+def test_keyed_load_from_json_trees(spark, tmp_dir):
+    import json
+
+    from starforge.sources.files import scan_json_tree
+    from starforge.specs import LOG_EVENTS, SONG_DATA
+
+    # Made-up raw files: one song file and one hourly event file.
+    os.makedirs(f"{tmp_dir}/song_data/A/B")
+    with open(f"{tmp_dir}/song_data/A/B/TRA.json", "w") as f:
+        f.write(json.dumps({"num_songs": 1, "artist_id": "AR1", "artist_name": "Art", "song_id": "SO1",
+                            "title": "T", "duration": 200.5, "year": 2001}) + "\n")
+    os.makedirs(f"{tmp_dir}/log_data/2018/11")
+    with open(f"{tmp_dir}/log_data/2018/11/2018-11-04-03-events.json", "w") as f:
+        for ts, length in [(1541300000000, 200.5), (1541300001000, 100.0)]:
+            f.write(json.dumps({"artist": "Art", "song": "T", "length": length, "page": "NextSong", "ts": ts,
+                                "userId": "7", "sessionId": 3, "itemInSession": 0, "level": "free",
+                                "firstName": "A", "lastName": "B", "gender": "F"}) + "\n")
+    songs = scan_json_tree(spark, f"{tmp_dir}/song_data", SONG_DATA)
+    events = scan_json_tree(spark, f"{tmp_dir}/log_data", LOG_EVENTS)
+    paths = jobs.load_music_keyed(spark, songs, events, f"{tmp_dir}/wh")
+    plays = read_parquet(spark, paths["songplays"]).orderBy("songplay_id").collect()
+    assert [(r["songplay_id"], r["song_id"]) for r in plays] == [(1, "SO1"), (2, None)]
