@@ -410,11 +410,21 @@ def arrivals_orphans(spark: SparkSession, root: str) -> list[DataFrame]:
 
 
 def star_tables(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, list[str], str | None]]:
-    """The ten lake tables: ``name -> (rows, partition columns, surrogate key)``."""
-    raw = _arrivals(spark, root)
-    lists = _lists(spark, root)
-    temps = _temps(spark, root)
-    demo = _demo(spark, root)
+    """The ten lake tables from the raw tables under ``root``."""
+    return star_tables_from(
+        _arrivals(spark, root), read_raw(spark, root, "label_lines"), _temps(spark, root), _demo(spark, root)
+    )
+
+
+def star_tables_from(
+    raw: DataFrame, label_lines: DataFrame, temps: DataFrame, demo: DataFrame
+) -> dict[str, tuple[DataFrame, list[str], str | None]]:
+    """The ten lake tables: ``name -> (rows, partition columns, surrogate key)``.
+
+    Inputs carry the raw schemas of ``starforge.specs`` (arrival records, code-list
+    lines, temperature and demographics text rows), from tables or from files.
+    """
+    lists = cl.extract_code_lists(label_lines)
     return {
         "f_immi": (A.arrivals_fact(raw), ["state_code"], "case_id"),
         "dim_immi_person": (A.person_dim(raw), [], "immi_person_id"),

@@ -274,7 +274,19 @@ def build_arrivals_lake(spark: SparkSession, root: str, out: str | None = None)
     reporting when a table fails.  A rerun replaces every table.
     """
     out = out or run_dir(spark, "arrivals_lake")
-    tables = PA.star_tables(spark, root)
+    return write_arrivals_lake(spark, PA.star_tables(spark, root), out)
+
+
+def build_arrivals_lake_from(
+    spark: SparkSession, raw: DataFrame, label_lines: DataFrame, temps: DataFrame, demo: DataFrame, out: str
+) -> DataFrame:
+    """The arrivals lake from raw DataFrames (for example SAS records, the label
+    text file and the two CSV files read with ``starforge.sources``)."""
+    return write_arrivals_lake(spark, PA.star_tables_from(raw, label_lines, temps, demo), out)
+
+
+def write_arrivals_lake(spark: SparkSession, tables: dict, out: str) -> DataFrame:
+    """Write, read back and check the ten lake tables; see :func:`build_arrivals_lake`."""
     checks = []
     for name, (df, parts, surrogate) in tables.items():
         path = f"{out}/{name}"

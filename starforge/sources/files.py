@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -194,3 +194,35 @@ def scan_run_prefix(
     glob = f"{root.rstrip('/')}/{run_prefix(hour_iso, template)}*"
     df = spark.read.schema(StructType(fields)).format(fmt).load(glob)
     return df.withColumn("file_path", F.col("_metadata.file_path"))
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, line)`` for every line of every text file under ``path``.
+
+    Each file is read whole by one task (line numbers need the file's order),
+    so this suits description files, not large logs.  Line ends other than
+    ``\\n`` (a trailing carriage return) stay in ``line``.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), "value"
+    )
+    lines = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
+    last = F.max("pos").over(Window.partitionBy("file_name"))
+    return (
+        lines.withColumn("__last", last)
+        .where(~((F.col("pos") == F.col("__last")) & (F.col("line") == "")))
+        .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    )
+
+
+def read_delimited_as(spark: SparkSession, path: str, target: StructType, sep: str = ",") -> DataFrame:
+    """Delimited text with a header, every field as text, renamed by position to ``target``.
+
+    Source headers (``AverageTemperature``, ``Median Age``, ...) need not match
+    the target names; target columns beyond the file's are NULL.
+    """
+    raw = spark.read.option("header", True).option("sep", sep).csv(path)
+    names = [f.name for f in target.fields]
+    cols = [F.col(f"`{c}`").cast("string").alias(n) for c, n in zip(raw.columns, names)]
+    cols += [F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields[len(raw.columns):]]
+    return raw.select(*cols)

@@ -122,3 +122,34 @@ def test_keyed_load_from_json_trees(spark, tmp_dir):
     paths = jobs.load_music_keyed(spark, songs, events, f"{tmp_dir}/wh")
     plays = read_parquet(spark, paths["songplays"]).orderBy("songplay_id").collect()
     assert [(r["songplay_id"], r["song_id"]) for r in plays] == [(1, "SO1"), (2, None)]
+
+
+def test_arrivals_lake_from_raw_files(spark, tmp_dir):
+    from starforge.sources.files import read_delimited_as, read_text_lines
+    from starforge.specs import ARRIVALS, DEMOGRAPHICS, TEMPERATURES
+
+    # Made-up raw inputs in their original file formats.
+    with open(f"{tmp_dir}/labels.sas", "w") as f:
+        f.write("/* lists */\r\nvalue i94cntyl\r\n 100 = 'ALPHA' ;\r\nvalue $i94prtl\r\n\t'P1'\t=\t'TOWN, AB'\r\n;\r\n"
+                "value i94addrl\r\n\t'AB'='ABLAND'\r\n\t'99'='All Other Codes' ;\r\n")
+    with open(f"{tmp_dir}/temps.csv", "w") as f:
+        f.write("dt,AverageTemperature,AverageTemperatureUncertainty,City,Country,Latitude,Longitude\n"
+                "2013-08-01,20.5,0.3,Town,United States,1N,2W\n2013-08-01,20.5,0.3,Town,United States,1N,2W\n")
+    with open(f"{tmp_dir}/demo.csv", "w") as f:
+        f.write("City;State;Median Age;Male Population;Female Population;Total Population;Number of Veterans;"
+                "Foreign-born;Average Household Size;State Code;Race;Count\n"
+                "Town;Abland;33.5;100;120;220;7;9;2.5;AB;White;150\n")
+    values = {f.name: None for f in ARRIVALS.fields}
+    values.update(cicid=1.0, i94yr=2016.0, i94mon=4.0, i94cit=100.0, i94port="P1", i94addr="AB", arrdate=20545.0,
+                  admnum=1.0, source_file="s")
+    raw = spark.createDataFrame([tuple(values[f.name] for f in ARRIVALS.fields)], ARRIVALS)
+    lines = read_text_lines(spark, f"{tmp_dir}/labels.sas")
+    assert lines.where("line_no = 3").first()["line"] == " 100 = 'ALPHA' ;\r"
+    temps = read_delimited_as(spark, f"{tmp_dir}/temps.csv", TEMPERATURES)
+    demo = read_delimited_as(spark, f"{tmp_dir}/demo.csv", DEMOGRAPHICS, sep=";")
+    assert demo.first()["median_age"] == "33.5" and demo.first()["survey_year"] is None
+    report = {r["table_name"]: r["row_count"] for r in jobs.build_arrivals_lake_from(spark, raw, lines, temps, demo, f"{tmp_dir}/lake").collect()}
+    assert report == {
+        "f_immi": 1, "dim_immi_person": 1, "dim_immi_flight": 1, "country_code": 1, "city_code": 1,
+        "state_code": 2, "dim_temp": 1, "dim_demo_pop": 1, "dim_demo_race": 1, "dim_demo_stats": 1,
+    }
