@@ -226,3 +226,23 @@ def read_delimited_as(spark: SparkSession, path: str, target: StructType, sep: s
     cols = [F.col(f"`{c}`").cast("string").alias(n) for c, n in zip(raw.columns, names)]
     cols += [F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields[len(raw.columns):]]
     return raw.select(*cols)
+
+
+def first_json_record_per_file(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The first JSON record of every ``*.json`` file under ``root`` (any depth).
+
+    Each file is read whole by one task and only its first line is parsed, so
+    later records of a file are never decoded.  ``file_path`` names the file.
+    """
+    fields = [f for f in schema.fields if f.name not in ("file_path", "line_no")]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    files = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .text(root, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("file_path"), "value")
+    )
+    first = F.substring_index(F.regexp_replace("value", "^\\s+", ""), "\n", 1)
+    return files.select("file_path", F.from_json(first, ddl).alias("r")).where(F.col("r").isNotNull()).select(
+        "file_path", "r.*"
+    )

@@ -109,3 +109,17 @@ def test_code_lists_ignore_delivered_copies_of_lines(spark):
     a = sorted(map(tuple, extract_code_lists(df).collect()))
     b = sorted(map(tuple, extract_code_lists(label_lines(spark)).collect()))
     assert a == b
+
+
+def test_first_json_record_per_file(spark, tmp_dir):
+    from starforge.sources.files import first_json_record_per_file
+
+    os.makedirs(f"{tmp_dir}/x/y")
+    # Made-up song files: one holds two records, one holds one.
+    with open(f"{tmp_dir}/x/y/two.json", "w") as f:
+        f.write('{"song_id": "S1", "year": 1}\n{"song_id": "S2", "year": 2}\n')
+    with open(f"{tmp_dir}/x/one.json", "w") as f:
+        f.write('{"song_id": "S3", "year": 3}\n')
+    df = first_json_record_per_file(spark, tmp_dir, schema("song_id STRING, year BIGINT, file_path STRING, line_no BIGINT"))
+    got = sorted((os.path.basename(r["file_path"]), r["song_id"]) for r in df.collect())
+    assert got == [("one.json", "S3"), ("two.json", "S1")]
