@@ -153,3 +153,16 @@ def test_arrivals_lake_from_raw_files(spark, tmp_dir):
         "f_immi": 1, "dim_immi_person": 1, "dim_immi_flight": 1, "country_code": 1, "city_code": 1,
         "state_code": 2, "dim_temp": 1, "dim_demo_pop": 1, "dim_demo_race": 1, "dim_demo_stats": 1,
     }
+
+
+def test_sorted_table_files_hold_disjoint_ranges(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from starforge.operators.sinks import replace_sorted
+
+    df = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 5000).repartition(7)
+    replace_sorted(df, f"{tmp_dir}/s", "k", num_partitions=4)
+    back = read_parquet(spark, f"{tmp_dir}/s").withColumn("f", F.input_file_name())
+    ranges = sorted((r["lo"], r["hi"]) for r in back.groupBy("f").agg(F.min("k").alias("lo"), F.max("k").alias("hi")).collect())
+    assert len(ranges) == 4
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
