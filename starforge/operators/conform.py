@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StringType, StructType
 
+from starforge.functions.calendar import from_epoch_millis
 from starforge.functions.cleaning import blanks_to_null, strip_ws, truncate_utf8
 
 
@@ -37,6 +38,7 @@ def conform(
     truncate_decimals: bool = True,
     blank_to_null: bool = True,
     width: int | None = None,
+    epoch_millis: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Cast ``df`` to ``spec`` (columns matched by name): ``(rows, rejects)``.
 
@@ -46,13 +48,19 @@ def conform(
     spec order).  Text targets may be blank-to-NULL'd and cut to ``width``
     UTF-8 bytes; scale-0 decimals truncate toward zero when
     ``truncate_decimals`` (the bulk loader's rule) instead of rounding.
+    Columns named in ``epoch_millis`` hold epoch milliseconds and become
+    UTC timestamps (``TIMESTAMP_NTZ``, milliseconds kept).
     """
     types = dict(df.dtypes)
     converted, fails = [], []
     for f in spec.fields:
         src = F.col(f"`{f.name}`")
         text = types.get(f.name) == "string"
-        value = _convert(src, text, f.dataType, truncate_decimals)
+        if f.name in epoch_millis:
+            millis = F.when(strip_ws(src.cast("string")).rlike(r"^[+-]?[0-9]+$"), strip_ws(src.cast("string")).try_cast("long"))
+            value = from_epoch_millis(millis).cast(f.dataType)
+        else:
+            value = _convert(src, text, f.dataType, truncate_decimals)
         if isinstance(f.dataType, StringType):
             if blank_to_null:
                 value = blanks_to_null(value)

@@ -103,7 +103,9 @@ def _with_malformed(rows_rejects, malformed):
     return rows, rejects.unionByName(bad, allowMissingColumns=True)
 
 
-def stage_json_auto(spark: SparkSession, path: str, spec: StructType, width: int | None = 256):
+def stage_json_auto(
+    spark: SparkSession, path: str, spec: StructType, width: int | None = 256, epoch_millis: tuple[str, ...] = ()
+):
     """Bulk-load JSON lines whose keys match the column names: ``(rows, rejects)``.
 
     Every field is first read as text under its exact (case-sensitive) name,
@@ -114,14 +116,13 @@ def stage_json_auto(spark: SparkSession, path: str, spec: StructType, width: int
     from starforge.operators.conform import conform
 
     text_schema = StructType([StructField(f.name, StringType()) for f in spec.fields] + [StructField(CORRUPT, StringType())])
-    raw = (
-        spark.read.schema(text_schema)
-        .option("recursiveFileLookup", "true")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .json(path)
-    )
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).where(F.col("value").rlike(r"\S"))
+    raw = lines.select(
+        F.from_json("value", text_schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}).alias("r")
+    ).select("r.*")
     good = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    return _with_malformed(conform(good, spec, width=width), raw.where(F.col(CORRUPT).isNotNull()))
+    rows_rejects = conform(good, spec, width=width, epoch_millis=epoch_millis)
+    return _with_malformed(rows_rejects, raw.where(F.col(CORRUPT).isNotNull()))
 
 
 def stage_json_paths(spark: SparkSession, path: str, json_paths: list[str], spec: StructType, width: int | None = 256):

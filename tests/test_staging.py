@@ -118,3 +118,20 @@ def test_paired_checks(spark):
     assert got == {("a", "not_empty"): True, ("a", "not_null"): False, ("b", "not_empty"): False, ("b", "not_null"): True}
     with pytest.raises(ValueError):
         paired_null_checks(tables, ["a", "b"], ["k"])
+
+
+def test_json_events_to_staging_types(spark, tmp_dir):
+    import datetime as dt
+
+    from starforge.specs import STAGING_EVENTS
+
+    # A made-up event line with an epoch-millisecond timestamp and a quoted user id.
+    write(f"{tmp_dir}/e.json", '{"artist": "A", "ts": 1541289600796, "userId": " 7 ", "length": 218.9, "page": "NextSong", '
+          '"registration": 1540919166796.0, "sessionId": 3, "status": 200, "itemInSession": 0}\n')
+    rows, rejects = stage_json_auto(spark, tmp_dir, STAGING_EVENTS, epoch_millis=("ts",))
+    r = rows.first()
+    assert rejects.count() == 0
+    assert r["ts"] == dt.datetime(2018, 11, 4, 0, 0, 0, 796000)
+    assert (r["userId"], int(r["length"])) == (7, 218)
+    # A JSON number read as text keeps its value; its exact rendering is the parser's.
+    assert float(r["registration"]) == 1540919166796.0
