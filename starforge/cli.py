@@ -32,6 +32,19 @@ def find(name: str):
     raise SystemExit(f"unknown query: {name}")
 
 
+def parse_params(fn, items: list[str]) -> dict:
+    """``NAME=VALUE`` pairs converted to the type of the query's default for NAME."""
+    params = inspect.signature(fn).parameters
+    out = {}
+    for item in items:
+        name, _, value = item.partition("=")
+        if name not in params or name in ("spark", "root"):
+            raise SystemExit(f"{fn.__name__} has no parameter {name}")
+        default = params[name].default
+        out[name] = type(default)(value) if isinstance(default, (int, float)) else value
+    return out
+
+
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line, run the named query or job, then store, show or just execute its result."""
     ap = argparse.ArgumentParser(description="Run a starforge query or job.")
@@ -40,11 +53,14 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--out", help="output folder for jobs that write tables")
     ap.add_argument("--write", help="store the result as Parquet in this folder")
     ap.add_argument("--show", type=int, default=0, help="print this many result rows")
+    ap.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                    help="query parameter, e.g. year=2017 or k=5 or hour=2018-11-15T12")
     args = ap.parse_args(argv)
 
     fn = find(args.name)
     spark = SparkSession.builder.appName(f"starforge-{args.name}").getOrCreate()
     kwargs = {"out": args.out} if args.out and "out" in inspect.signature(fn).parameters else {}
+    kwargs.update(parse_params(fn, args.param))
     df = fn(spark, args.root, **kwargs)
     if args.write:
         df.write.mode("overwrite").parquet(args.write)
