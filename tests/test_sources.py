@@ -2,6 +2,8 @@
 
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starforge.operators.sinks import read_parquet, replace_parquet
@@ -123,3 +125,28 @@ def test_first_json_record_per_file(spark, tmp_dir):
     df = first_json_record_per_file(spark, tmp_dir, schema("song_id STRING, year BIGINT, file_path STRING, line_no BIGINT"))
     got = sorted((os.path.basename(r["file_path"]), r["song_id"]) for r in df.collect())
     assert got == [("one.json", "S3"), ("two.json", "S1")]
+
+
+label_chars = st.text(alphabet="ABCÉ xyz'=;,.-()", min_size=1, max_size=12).map(str.strip).filter(bool)
+code_text = st.text(alphabet="ABC0123", min_size=1, max_size=3)
+code_list = st.lists(st.tuples(code_text, label_chars), min_size=1, max_size=6)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.dictionaries(st.sampled_from(["alpha", "$beta", "gamma"]), code_list, min_size=1, max_size=3), st.booleans())
+def test_code_lists_round_trip(spark, lists, quoted_codes):
+    # Made-up code lists rendered as description text, then extracted again.
+    lines = ["/* generated lists; value fake 1 = 'x' ; */"]
+    expected = {}
+    for name, entries in lists.items():
+        lines.append(f"value {name}")
+        for code, label in entries:
+            shown = f"'{code}'" if quoted_codes else code
+            lines.append(f"\t{shown}\t=\t'{label.replace(chr(39), chr(39) * 2)}   '")
+            expected[(name.lstrip("$").lower(), code)] = label
+        lines.append(";")
+        lines.append("/* between lists */")
+    rows = [("lists.sas", i + 1, line + "\r") for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    got = {(r["format_name"], r["code"]): r["label"] for r in extract_code_lists(df).collect()}
+    assert got == expected
