@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starforge.functions import calendar as C
@@ -82,3 +84,35 @@ def test_hash_key(spark):
     df = spark.createDataFrame([(7, dt.datetime(2018, 11, 4)), (None, dt.datetime(2018, 11, 4))], "s int, t timestamp_ntz")
     got = [r[0] for r in df.select(hash_key(F.col("s"), F.col("t"))).collect()]
     assert got == ["93256ceca7165604d798212fa0d846eb", None]
+
+
+def longest_prefix(s, width):
+    out = ""
+    for ch in s:
+        if len((out + ch).encode("utf-8")) > width:
+            break
+        out += ch
+    return out
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(min_size=0, max_size=40), min_size=1, max_size=20), st.integers(4, 30))
+def test_truncate_utf8_is_the_longest_fitting_prefix(spark, texts, width):
+    got = one_col(spark, texts, "string", lambda c: X.truncate_utf8(c, width))
+    assert got == [longest_prefix(t, width) for t in texts]
+
+
+def int_or_none(text):
+    s = text.strip(" \t")
+    body = s[1:] if s[:1] in "+-" else s
+    if not body.isdigit() or not body.isascii():
+        return None
+    v = int(s)
+    return v if -(2**31) <= v < 2**31 else None
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet=" \t+-0123456789x.", max_size=12), min_size=1, max_size=25))
+def test_strict_integer_text_matches_a_plain_rule(spark, texts):
+    texts = texts + ["2147483647", "2147483648", "-2147483648", "+0007"]
+    assert one_col(spark, texts, "string", X.parse_int_text) == [int_or_none(t) for t in texts]
