@@ -40,8 +40,12 @@ from starforge.functions.cleaning import (
 )
 from starforge.functions.keys import dense_key, hash_key, sequence_key
 from starforge.operators.dedupe import first_last_by_key, first_per_key
+from starforge.operators.joins import broadcast_bounded
 
 PLAY_PAGE = "NextSong"
+# Song-side rows up to which a match join broadcasts the songs instead of
+# shuffling the plays (about 150 MB at catalogue row widths).
+MATCH_BROADCAST_ROWS = 1_000_000
 # Order of events within the log: time, then session, then position in session.
 EVENT_ORDER = ["ts", "sessionId", "itemInSession"]
 # Order that numbers plays, the file breaking remaining ties.
@@ -164,6 +168,7 @@ def match_keyed(play_rows: DataFrame, catalog: DataFrame | None = None, candidat
     ``candidates`` to reuse them across calls.  NULLs never match.
     """
     cand = candidates if candidates is not None else match_candidates(catalog)
+    cand = broadcast_bounded(cand, MATCH_BROADCAST_ROWS)
     cond = (
         (F.col("song") == F.col("__m_title"))
         & (F.col("artist") == F.col("__m_artist"))
@@ -349,6 +354,7 @@ def songplays_staged(staged_events: DataFrame, staged_songs: DataFrame) -> DataF
         )
         .distinct()
     )
+    songs = broadcast_bounded(songs, MATCH_BROADCAST_ROWS)
     matched = plays(staged_events).join(
         songs, (F.col("song") == F.col("__s_title")) & (F.col("artist") == F.col("__s_artist")), "inner"
     )
@@ -464,7 +470,7 @@ def songplays_periodic(staged_events: DataFrame, staged_songs: DataFrame) -> Dat
         & (F.col("artist") == F.col("__s_artist"))
         & (F.col("length") == F.col("__s_duration"))
     )
-    matched = plays(staged_events).join(songs, cond, "left")
+    matched = plays(staged_events).join(broadcast_bounded(songs, MATCH_BROADCAST_ROWS), cond, "left")
     start = from_epoch_whole_seconds(F.col("ts"))
     return matched.select(
         hash_key(F.col("sessionId"), start).alias("songplay_id"),
