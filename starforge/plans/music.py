@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starforge.functions.calendar import from_epoch_millis, weekday_name
 from starforge.functions.cleaning import stage_string, truncate_to_decimal0
 from starforge.models import music as M
+from starforge.operators.joins import broadcast_bounded
 from starforge.operators.ordered import with_previous
 from starforge.operators.quality import foreign_key_orphans, key_checks, quality_gate, union_all
 from starforge.sources.files import file_record_counts, first_record_per_file, rows_for_prefix, run_prefix
@@ -393,7 +394,7 @@ def song_match_rate(spark: SparkSession, root: str) -> DataFrame:
         F.col("title").alias("t"), F.col("artist_name").alias("a"), F.col("duration").alias("d")
     ).where(F.col("t").isNotNull() & F.col("a").isNotNull() & F.col("d").isNotNull()).distinct()
     per_matched = plays.join(
-        per,
+        broadcast_bounded(per, M.MATCH_BROADCAST_ROWS),
         (F.col("song") == F.col("t")) & (F.col("artist") == F.col("a")) & (truncate_to_decimal0(F.col("length")) == F.col("d")),
         "left_semi",
     ).agg(F.count(F.lit(1)).alias("matched"))
@@ -403,7 +404,7 @@ def song_match_rate(spark: SparkSession, root: str) -> DataFrame:
     ).distinct()
     staged_plays = plays.select(stage_string(F.col("song")).alias("song"), stage_string(F.col("artist")).alias("artist"))
     st_matched = staged_plays.join(
-        st, (F.col("song") == F.col("t")) & (F.col("artist") == F.col("a")), "left_semi"
+        broadcast_bounded(st, M.MATCH_BROADCAST_ROWS), (F.col("song") == F.col("t")) & (F.col("artist") == F.col("a")), "left_semi"
     ).agg(F.count(F.lit(1)).alias("matched"))
 
     total = plays.agg(F.count(F.lit(1)).alias("plays"))
