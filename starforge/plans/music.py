@@ -336,10 +336,12 @@ def songplays_wide(spark: SparkSession, root: str) -> DataFrame:
     songs, artists = M.songs_keyed(s), M.artists_keyed(s)
     fact = M.songplays_keyed(log, songs, artists)
     users = M.users_keyed(log).select("user_id", "first_name", "last_name")
+    # Dimensions with at most a million rows are broadcast so the fact is not shuffled.
+    bound = M.MATCH_BROADCAST_ROWS
     out = (
-        fact.join(users, "user_id", "left")
-        .join(songs.select("song_id", "title"), "song_id", "left")
-        .join(artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id", "left")
+        fact.join(broadcast_bounded(users, bound), "user_id", "left")
+        .join(broadcast_bounded(songs.select("song_id", "title"), bound), "song_id", "left")
+        .join(broadcast_bounded(artists.select("artist_id", F.col("name").alias("artist_name")), bound), "artist_id", "left")
     )
     return out.select(
         "songplay_id", "start_time", "user_id", "level", "first_name", "last_name", "song_id", "title",
