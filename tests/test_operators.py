@@ -182,3 +182,26 @@ def test_dense_key_numbers_every_row_once(spark, values, parts):
     got = dense_key(df, "id", start=0).collect()
     assert sorted(r["id"] for r in got) == list(range(len(values)))
     assert sorted(r["v"] for r in got) == sorted(values)
+
+
+def test_lookup_above_the_bound_falls_back_to_a_shuffle_join(spark):
+    import contextlib
+    import io
+
+    from starforge.operators.joins import broadcast_bounded, fits_broadcast
+
+    codes = spark.createDataFrame([(f"C{i}", f"label {i}") for i in range(20)], "code string, label string")
+    assert fits_broadcast(codes, 20) and not fits_broadcast(codes, 19)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.createDataFrame([("C3",), ("C19",), ("ZZ",)], "c string")
+        joined = facts.join(broadcast_bounded(codes, 19), facts["c"] == codes["code"], "left")
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            joined.explain()
+        assert "BroadcastHashJoin" not in buf.getvalue()
+        got = sorted((r["c"], r["label"]) for r in joined.collect())
+        assert got == [("C19", "label 19"), ("C3", "label 3"), ("ZZ", None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
