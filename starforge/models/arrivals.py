@@ -24,6 +24,7 @@ from starforge.functions.cleaning import (
 )
 from starforge.functions.keys import unique_key
 from starforge.operators.joins import broadcast_bounded, decode, fits_broadcast
+from starforge.session import shared_dir
 from starforge.sources import code_lists as cl
 
 # Raw columns that identify one arrival record in the fact.
@@ -163,7 +164,11 @@ def decode_arrivals(raw: DataFrame, lists: DataFrame) -> DataFrame:
     catch-all label.
     """
     spark = raw.sparkSession
-    # One size check for all lists; every per-list lookup below is a subset of it.
+    # The lists feed six lookups: materialize them once (a small table) so the
+    # text extraction runs once, then check their size once; every per-list
+    # lookup below is a subset of it.
+    shared_dir(spark)
+    lists = lists.checkpoint(eager=True)
     bounded = fits_broadcast(lists)
     countries = cl.country_codes(lists)
     df = raw.select(
