@@ -295,6 +295,9 @@ def code_domain_report(raw: DataFrame, lists: DataFrame) -> DataFrame:
     the number of distinct codes.
     """
     spark = raw.sparkSession
+    # Five list subsets feed the lookup: extract the text once.
+    shared_dir(spark)
+    lists = lists.checkpoint(eager=True)
     items = []
     for col, list_name, numeric in CODED_COLUMNS:
         value = double_to_long(F.col(col)).cast("string") if numeric else F.col(col)

@@ -21,6 +21,7 @@ from starforge.models import arrivals as A
 from starforge.operators.joins import decode
 from starforge.operators.quality import describe, foreign_key_orphans, missing_values, union_all
 from starforge.sources import code_lists as cl
+from starforge.session import shared_dir
 from starforge.sources.tables import read_raw
 
 log = logging.getLogger(__name__)
@@ -424,7 +425,9 @@ def star_tables_from(
     Inputs carry the raw schemas of ``starforge.specs`` (arrival records, code-list
     lines, temperature and demographics text rows), from tables or from files.
     """
-    lists = cl.extract_code_lists(label_lines)
+    # Three code tables come from the lists: extract the text once.
+    shared_dir(raw.sparkSession)
+    lists = cl.extract_code_lists(label_lines).checkpoint(eager=True)
     return {
         "f_immi": (A.arrivals_fact(raw), ["state_code"], "case_id"),
         "dim_immi_person": (A.person_dim(raw), [], "immi_person_id"),
