@@ -22,23 +22,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.operators.joins import broadcast_bounded
 from starforge.session import shared_dir
 
 N_WORDS, PERCENT = 5, 75
 SPACE = r"[\x20\x09-\x0D]+"
 #: Tokens are counted in so many hash buckets; the fuller a token's bucket, the later its turn.
 BUCKETS = 65_536
-#: A side of a join with at most so many rows (16 bytes each) is broadcast.
-MAX_BROADCAST = 1_000_000
 #: Bits of a token's hash; its rank goes above them.
 _HASH_BITS = 58
 
 
-def _bounded(df: DataFrame) -> DataFrame:
-    """Mark a materialized table for broadcast if it is small; otherwise Spark shuffles both sides."""
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST else df
-
-
 def document_key() -> Column:
     """A number for a document's id and text together."""
     return F.xxhash64("doc_id", "text")
@@ -104,7 +98,7 @@ def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
 def _matching(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """``line`` of every first member of a pair whose token sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct().checkpoint()
-    sets = with_tokens(lines.join(_bounded(wanted), "line", "left_semi").dropDuplicates(["line"])).select("line", "tokens").checkpoint()
+    sets = with_tokens(lines.join(broadcast_bounded(wanted), "line", "left_semi").dropDuplicates(["line"])).select("line", "tokens").checkpoint()
     both = pairs.join(sets.select(F.col("line").alias("a"), F.col("tokens").alias("x")), "a")
     both = both.join(sets.select(F.col("line").alias("b"), F.col("tokens").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.components import components
 from starforge.llm.words import Ngrams, mix, ngram_hashes, word_hashes
+from starforge.operators.joins import broadcast_bounded
 from starforge.session import shared_dir
 
 N_WORDS, PERCENT = 5, 75
@@ -181,8 +182,9 @@ def _sets_in_full(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: i
                 yield pa.RecordBatch.from_arrays(columns, ["key", "n", "tokens", "second", "third"])
 
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    holders = sets.join(keys, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    texts = docs.select("doc_id", "text").join(holders.distinct(), "doc_id", "left_semi").select("text")
+    holders = sets.select("key", "doc_id").join(keys, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    holders = broadcast_bounded(holders.select("doc_id").distinct().checkpoint())
+    texts = docs.select("doc_id", "text").join(holders, "doc_id", "left_semi").select("text")
     schema = "key long, n long, tokens binary, second binary, third binary"
     return texts.mapInArrow(run, schema).join(keys, "key", "left_semi").dropDuplicates(["key"])
 
