@@ -22,14 +22,14 @@ WINDOW = 8
 #: Documents on which the rules' costs and selectivities are estimated.
 SAMPLE = 400
 
-#: Rejections by name; each sees ``text``, ``words`` and the measures. NULL counts as not rejected.
-RULES: dict[str, Column] = {
-    "word_length": ~F.col("word_chars").between(2 * F.col("n_words"), 15 * F.col("n_words")),
-    "symbols": F.col("n_symbols") > 0.1 * F.col("n_words"),
-    "repeated_lines": F.col("n_dup_lines") > 0.3 * F.size(F.split("text", "\n")),
-    "few_letters": F.length(F.regexp_replace("text", r"[^\p{L}]+", "")) < 0.6 * F.col("word_chars"),
-    "shouting": F.length(F.regexp_replace("text", r"[^\p{Lu}]+", "")) > 0.5 * F.col("word_chars"),
-    "few_distinct_words": F.size(F.array_distinct("words")) < 0.1 * F.least(F.col("n_words"), F.lit(1000)),
+#: Rejections by name, as SQL conditions on ``text``, ``words`` and the measures. NULL counts as not rejected.
+RULES = {
+    "word_length": "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words",
+    "symbols": "10 * n_symbols > n_words",
+    "repeated_lines": r"10 * n_dup_lines > 3 * size(split(text, '\n'))",
+    "few_letters": r"10 * length(regexp_replace(text, '[^\\p{L}]+', '')) < 6 * word_chars",
+    "shouting": r"2 * length(regexp_replace(text, '[^\\p{Lu}]+', '')) > word_chars",
+    "few_distinct_words": "10 * size(array_distinct(words)) < least(n_words, 1000)",
 }
 
 
@@ -84,18 +84,18 @@ def measured(docs: DataFrame) -> DataFrame:
     )
 
 
-def order_rules(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
+def order_rules(sample: DataFrame, rules: Mapping[str, str]) -> list[str]:
     """Names of the rules, most rejections per second of work first, as seen on ``sample``."""
     n = max(1, sample.count())
     gain = {}
     for name, rejects in rules.items():
         began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rejects)).first()[0]
+        rejected = sample.agg(F.count_if(F.expr(rejects))).first()[0]
         gain[name] = (rejected + 0.5) / n / (time.perf_counter() - began)
     return sorted(rules, key=lambda name: -gain[name])
 
 
-def judged(docs: DataFrame, rules: Mapping[str, Column] = RULES, sample: int = SAMPLE) -> DataFrame:
+def judged(docs: DataFrame, rules: Mapping[str, str] = RULES, sample: int = SAMPLE) -> DataFrame:
     """The measures of every document with ``base_failed`` (too short or too repetitive) and ``kept``."""
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     known = measured(docs.join(F.broadcast(ids.distinct()), "doc_id", "left_semi")).persist()
@@ -106,7 +106,7 @@ def judged(docs: DataFrame, rules: Mapping[str, Column] = RULES, sample: int = S
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     kept = F.when(failed, False)
     for name in names:
-        kept = kept.when(rules[name], False)
+        kept = kept.when(F.expr(rules[name]), False)
     return measured(docs).select(
         "doc_id",
         "n_words",
