@@ -56,7 +56,7 @@ def truncate_to_decimal0(c: Column) -> Column:
     NaN, infinities and values beyond 18 digits become NULL.
     """
     whole = c.try_cast("long")
-    return F.when(F.abs(whole) < F.lit(10**18), whole).cast("decimal(18,0)")
+    return F.when(whole.between(1 - 10**18, 10**18 - 1), whole).cast("decimal(18,0)")
 
 
 def decimal0_fails(c: Column) -> Column:
@@ -95,7 +95,8 @@ def text_to_int(c: Column) -> Column:
 
 def text_to_double(c: Column) -> Column:
     """Text to DOUBLE: blank gives NULL, bad text gives NULL."""
-    return F.when(c.rlike(r"\S"), strip_ws(c).try_cast("double"))
+    number = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    return F.when(strip_ws(c).rlike(number), strip_ws(c).try_cast("double"))
 
 
 def text_to_date(c: Column) -> Column:

@@ -27,8 +27,8 @@ def _convert(c: Column, source_is_text: bool, target, truncate_decimals: bool) -
             return F.when(strip_ws(c).rlike(r"^[+-]?[0-9]+$"), strip_ws(c).try_cast(target))
         c = strip_ws(c)
     if isinstance(target, DecimalType) and truncate_decimals:
-        whole = c.try_cast("double").try_cast("long")
-        return whole.try_cast(target)
+        exact, scale = c.try_cast(DecimalType(38, max(18, target.scale))), F.lit(target.scale)
+        return F.when(exact < 0, F.ceil(exact, scale)).otherwise(F.floor(exact, scale)).try_cast(target)
     return c.try_cast(target)
 
 
@@ -46,8 +46,8 @@ def conform(
     ``rows`` holds the rows without rejects, in ``spec`` order; ``rejects``
     holds the failing rows as given plus ``bad_columns`` (comma-joined names in
     spec order).  Text targets may be blank-to-NULL'd and cut to ``width``
-    UTF-8 bytes; scale-0 decimals truncate toward zero when
-    ``truncate_decimals`` (the bulk loader's rule) instead of rounding.
+    UTF-8 bytes; decimals are cut to their
+    scale when ``truncate_decimals`` (the bulk loader's rule) instead of rounded.
     Columns named in ``epoch_millis`` hold epoch milliseconds and become
     UTC timestamps (``TIMESTAMP_NTZ``, milliseconds kept).
     """
@@ -77,5 +77,6 @@ def conform(
 
 def rename_positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Rename the first ``len(names)`` columns by position; the rest keep their names."""
-    mapping = {old: new for old, new in zip(df.columns, names)}
-    return df.withColumnsRenamed(mapping)
+    if len(names) > len(df.columns):
+        raise ValueError(f"{len(names)} names for {len(df.columns)} columns")
+    return df.toDF(*names, *df.columns[len(names) :])

@@ -41,7 +41,9 @@ def _try_read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         df = read_parquet(spark, path, schema)
         df.schema  # resolves the path
         return df
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -235,7 +237,7 @@ def refresh_music_periodic(
     replace_parquet(M.users_periodic(events), paths["users"])
     replace_parquet(M.songs_periodic(songs), paths["songs"])
     replace_parquet(M.artists_periodic(songs), paths["artists"])
-    replace_parquet(M.time_periodic(read_parquet(spark, paths["songplays"])), paths["time"])
+    replace_parquet(M.time_periodic(M.songplays_periodic(events, songs)), paths["time"])
 
     checks = []
     for name, path in paths.items():

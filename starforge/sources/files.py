@@ -13,13 +13,15 @@ def scan_json_tree(spark: SparkSession, root: str, schema: StructType, with_file
     """Every ``*.json`` file at any depth under ``root``, one JSON object per line.
 
     Read with a declared schema; ``file_path`` (the full path of the source file)
-    is added from the scan's metadata when ``with_file`` is set.
+    is added from the scan's metadata when ``with_file`` is set. A malformed line
+    fails the read; ``stage_json_auto`` reports such lines as rejects instead.
     """
     fields = [f for f in schema.fields if f.name != "file_path"]
     df = (
         spark.read.schema(StructType(fields))
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
+        .option("mode", "FAILFAST")
         .json(root)
     )
     if with_file:
@@ -35,24 +37,27 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
 def stage_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",", skip: int = 1) -> DataFrame:
     """Delimited text loaded by position, skipping ``skip`` leading lines of every file.
 
+    A value that does not convert to its declared type fails the read.
+
     One or zero skipped lines use the CSV reader's header option.  More lines
     are handled by numbering the lines of each file (whole-file read, so each
     file must fit in one task) and parsing the kept lines with ``from_csv``.
     """
     if skip <= 1:
-        return spark.read.schema(schema).option("header", skip == 1).option("sep", sep).csv(path)
+        reader = spark.read.schema(schema).option("header", skip == 1).option("sep", sep)
+        return reader.option("mode", "FAILFAST").csv(path)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     text = spark.read.text(path, wholetext=True)
     lines = text.select(F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line"))
     kept = lines.where((F.col("pos") >= skip) & (F.length("line") > 0))
-    return kept.select(F.from_csv("line", ddl, {"sep": sep}).alias("r")).select("r.*")
+    return kept.select(F.from_csv("line", ddl, {"sep": sep, "mode": "FAILFAST"}).alias("r")).select("r.*")
 
 
 def run_prefix(hour_iso: str, template: str = "log_data/{Y}/{m}/{Y}-{m}-{d}-{H}") -> str:
-    """Render the file prefix of one hourly run from its UTC hour ``YYYY-MM-DDTHH``."""
+    """Render the file prefix of one hourly run from its UTC hour ``YYYY-MM-DDTHH``; other text is an error."""
     from datetime import datetime
 
-    h = datetime.strptime(hour_iso[:13], "%Y-%m-%dT%H")
+    h = datetime.strptime(hour_iso, "%Y-%m-%dT%H")
     return template.format(Y=f"{h.year:04d}", m=f"{h.month:02d}", d=f"{h.day:02d}", H=f"{h.hour:02d}")
 
 
@@ -223,6 +228,8 @@ def read_delimited_as(spark: SparkSession, path: str, target: StructType, sep: s
     the target names; target columns beyond the file's are NULL.
     """
     raw = spark.read.option("header", True).option("sep", sep).csv(path)
+    if len(raw.columns) > len(target.fields):
+        raise ValueError(f"{path} has {len(raw.columns)} columns, {len(target.fields)} are declared")
     names = [f.name for f in target.fields]
     cols = [F.col(f"`{c}`").cast("string").alias(n) for c, n in zip(raw.columns, names)]
     cols += [F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields[len(raw.columns):]]

@@ -21,8 +21,8 @@ from starforge.specs import ARRIVALS, LOG_EVENTS
 def file_stream(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "json", max_files: int | None = None
 ) -> DataFrame:
-    """A stream over the files of ``path`` (partition folders included), read with ``schema``."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    """A stream over the files of ``path`` (partition folders included), read with ``schema``; a malformed line fails it."""
+    reader = spark.readStream.schema(schema).format(fmt).option("mode", "FAILFAST")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(path)
@@ -100,15 +100,16 @@ def load_arrivals_incremental(
     A file is never split across micro-batches, so de-duplicating within a
     batch on (source file, record columns) collapses repeats inside a file
     while a record re-issued in another file stays.  Each batch writes its own
-    folder (overwritten if the batch is replayed), so earlier months are never
-    rewritten.
+    folder, named after the checkpoint's own id and the batch number. A replayed
+    batch overwrites its folder; other loads into ``out`` are never touched.
     """
     records = file_stream(spark, records_path, ARRIVALS, fmt, max_files)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("source_file", *A.FACT_SOURCE).distinct()
         facts = A.fact_columns(rows, keep=("source_file",))
-        facts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        load = batch.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
+        facts.write.mode("overwrite").parquet(f"{out}/batch={load}-{batch_id}")
 
     return _run(records.writeStream.foreachBatch(append_batch), checkpoint)
 
