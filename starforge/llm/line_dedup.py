@@ -9,6 +9,8 @@ Lines are ordered by document id, then place. Every line is first compared with
 sharer of each of its prefix tokens; only lines that this leaves unmatched meet the other sharers,
 so many variants of one line never expand into all their pairs.
 
+Texts are read once for each step rather than kept as tokens, which take more room than the texts.
+
 * Lines without a word are kept and match nothing. Upper and lower case count as equal.
 * A line goes if any earlier line matches it, whether or not that one stays.
 * A NULL text stays NULL. Documents without an id come after all others. Rows that repeat an id
@@ -17,8 +19,6 @@ so many variants of one line never expand into all their pairs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +26,14 @@ from starforge.operators.joins import broadcast_bounded
 from starforge.session import shared_dir
 
 N_WORDS, PERCENT = 5, 75
-SPACE = r"[\x20\x09-\x0D]+"
-#: Tokens are counted in so many hash buckets; the fuller a token's bucket, the later its turn.
-BUCKETS = 65_536
-#: Bits of a token's hash; its rank goes above them.
-_HASH_BITS = 58
+#: White space inside a line, besides the space itself.
+OTHER_SPACE = "\t\v\f\r"
+#: Tokens put last in the order: the most frequent ones, found by a sketch that tracks so many.
+N_FREQUENT, TRACKED = 4096, 65_536
+#: Added to a frequent token, above the bits of any token's hash.
+FREQUENT = 1 << 62
+#: Sharers of a frequent token are dealt to so many tasks.
+SALTS = 256
 
 
 def document_key() -> Column:
@@ -39,52 +42,56 @@ def document_key() -> Column:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: ``doc`` (key), ``id`` (NULL last), ``line_no``, ``words``, and ``line``, their hash."""
+    """One row per line with a word: ``doc`` (key), ``id`` (NULL last), ``line_no``, lower-case ``content`` and its hash ``line``."""
     exploded = docs.select(
         document_key().alias("doc"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"),
-        F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"),
+        F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "content"),
     )
-    words = exploded.select("doc", "id", "line_no", F.array_remove(F.split("line", SPACE), "").alias("words"))
-    return words.where(F.size("words") > 0).withColumn("line", F.xxhash64("words"))
+    return exploded.where(F.btrim("content", F.lit(" " + OTHER_SPACE)) != "").withColumn("line", F.xxhash64("content"))
+
+
+def _sequences(content: Column) -> Column:
+    """The five-word sequences of a line as an array of structs; a shorter line has one of all its words."""
+    for space in OTHER_SPACE:
+        content = F.replace(content, F.lit(space), F.lit(" "))
+    words = F.array_remove(F.split(content, " "), "")
+    n = F.greatest(F.size(words) - N_WORDS + 1, F.lit(1))
+    return F.arrays_zip(*(F.slice(words, i + 1, n).alias(f"w{i}") for i in range(N_WORDS)))
 
 
-def with_tokens(lines: DataFrame) -> DataFrame:
-    """Add ``tokens``: hashes of the distinct five-word sequences (a shorter line: of the whole line)."""
-    out = lines.withColumn("h1", F.transform("words", lambda w: F.xxhash64(w)))
-    out = out.withColumn("h2", F.transform("h1", lambda x, i: F.xxhash64(x, F.get("h1", i + 1))))
-    out = out.withColumn("h4", F.transform("h2", lambda x, i: F.xxhash64(x, F.get("h2", i + 2))))
-    five = F.transform("h4", lambda x, i: F.shiftrightunsigned(F.xxhash64(x, F.get("h1", i + 4)), 64 - _HASH_BITS))
-    whole = F.array(F.shiftrightunsigned("line", 64 - _HASH_BITS))
-    tokens = F.when(F.size("h4") < N_WORDS, whole).otherwise(F.slice(five, F.lit(1), F.size("h4") - N_WORDS + 1))
-    return out.withColumn("tokens", F.array_distinct(tokens)).drop("words", "h1", "h2", "h4")
+def _token(sequence: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(sequence), 2)
 
 
-def rarity(tokenized: DataFrame) -> Callable[[Column], Column]:
-    """A function that ranks a token by how full its bucket is, counted over all lines: 0 for the rarest."""
-    # Outer generators: for others Spark derives a filter on the array and would compute it twice.
-    counts = tokenized.select(F.explode_outer("tokens").alias("t")).groupBy((F.col("t") % BUCKETS).alias("bucket")).count()
-    mean = (counts.agg(F.sum("count")).first()[0] or 0) / BUCKETS
-    full = [(r["bucket"], r["count"]) for r in counts.where(F.col("count") > 1.5 * mean + 10).collect()]
-    levels = [(3, 16), (2, 4), (1, 1.5)]
-    own = [(rank, [b for b, n in full if n > times * mean + 10]) for rank, times in levels]
+def frequent_tokens(lines: DataFrame) -> list[int]:
+    """The most frequent tokens of all lines."""
+    # An outer generator: for others Spark derives a filter on the array and would compute it twice.
+    tokens = lines.select(F.explode_outer(_sequences(F.col("content"))).alias("s")).select(_token(F.col("s")).alias("token"))
+    top = tokens.select(F.expr(f"approx_top_k(token, {N_FREQUENT}, {TRACKED})").alias("top")).first()["top"]
+    return [r["item"] for r in top or [] if r["count"] > 1]
 
-    def rank(token: Column) -> Column:
-        ranks = [F.when((token % BUCKETS).isin(buckets), level) for level, buckets in own if buckets]
-        return F.coalesce(*ranks, F.lit(0)).cast("long")
 
-    return rank
+def with_tokens(lines: DataFrame, frequent: list[int]) -> DataFrame:
+    """Replace ``content`` by ``tokens``, the distinct tokens of the line, the most frequent ones last."""
+    tokens = F.transform(_sequences(F.col("content")), _token)
+    if frequent:
+        often = ", ".join(map(str, frequent))
+        lines = lines.withColumn("raw", tokens)
+        tokens = F.expr(f"transform(raw, t -> if(t in ({often}), t + {FREQUENT}, t))")
+    return lines.withColumn("tokens", F.sort_array(F.array_distinct(tokens))).drop("content", "raw")
 
 
-def shared_tokens(tokenized: DataFrame, rank: Callable[[Column], Column]) -> DataFrame:
-    """Prefix tokens that different lines share: ``token``, ``line``, its size ``n`` and the token's ``place`` in it."""
-    ordered = F.sort_array(F.transform("tokens", lambda t: F.shiftleft(rank(t), _HASH_BITS).bitwiseOR(t)))
+def shared_tokens(tokenized: DataFrame) -> DataFrame:
+    """Prefix tokens that different lines share: ``token``, ``line``, its size ``n``, the token's ``place`` in it, and ``at``, where the line first occurs."""
     n = F.size("tokens")
-    prefix = F.slice(ordered, F.lit(1), n - F.ceil(n * PERCENT / 100).cast("int") + 1)
-    posts = tokenized.select("line", n.alias("n"), F.posexplode_outer(prefix).alias("place", "token"))
-    same = Window.partitionBy("token")
+    prefix = F.slice("tokens", F.lit(1), n - F.ceil(n * PERCENT / 100).cast("int") + 1)
+    posts = tokenized.select("id", "line_no", "line", n.alias("n"), F.posexplode_outer(prefix).alias("place", "token"))
+    often = F.col("token") >= FREQUENT
+    same = Window.partitionBy("token", F.when(often, F.pmod(F.xxhash64("id", "line_no"), F.lit(SALTS))))
     ends = posts.select("*", F.min("line").over(same).alias("low"), F.max("line").over(same).alias("high"))
-    return ends.where("low != high").groupBy("token", "line").agg(F.min("n").alias("n"), F.min("place").alias("place"))
+    first = F.min(F.struct("id", "line_no", "line")).alias("at")
+    return ends.where(often | (F.col("low") != F.col("high"))).groupBy("token", "line").agg(F.min("n").alias("n"), F.min("place").alias("place"), first)
 
 
 def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -95,40 +102,38 @@ def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return later.join(other, "token").where((F.col("before") < F.col("at")) & possible).select(F.col("line").alias("a"), "b").distinct()
 
 
-def _matching(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``line`` of every first member of a pair whose token sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct().checkpoint()
-    sets = with_tokens(lines.join(broadcast_bounded(wanted), "line", "left_semi").dropDuplicates(["line"])).select("line", "tokens").checkpoint()
     both = pairs.join(sets.select(F.col("line").alias("a"), F.col("tokens").alias("x")), "a")
     both = both.join(sets.select(F.col("line").alias("b"), F.col("tokens").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select(F.col("a").alias("line")).distinct()
 
 
-def near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``line`` of every line to which a different, earlier line is similar; ``firsts`` tells where each begins."""
-    tokenized = with_tokens(lines)
-    places = firsts.select("line", F.struct("id", "line_no", "line").alias("at"))
-    tokens = shared_tokens(tokenized, rarity(tokenized)).join(places, "line").checkpoint()
+def near_repeats(lines: DataFrame) -> DataFrame:
+    """``line`` of every line to which a different, earlier line is similar."""
+    tokens = shared_tokens(with_tokens(lines, frequent_tokens(lines))).checkpoint()
+    wanted = broadcast_bounded(tokens.select("at.*").distinct().checkpoint())
+    sets = with_tokens(lines.join(wanted, ["id", "line_no", "line"], "left_semi"), []).dropDuplicates(["line"]).select("line", "tokens").checkpoint()
     first = tokens.groupBy("token").agg(F.min("at").alias("at"))
     pairs = _candidates(tokens, tokens.join(first, ["token", "at"], "left_semi")).checkpoint()
-    found = _matching(pairs, lines).checkpoint()
+    found = _matching(pairs, sets).checkpoint()
     rest = tokens.join(found, "line", "left_anti")
-    more = _candidates(rest, tokens).join(pairs, ["a", "b"], "left_anti").checkpoint()
-    return found.union(_matching(more, lines)).distinct()
+    more = _candidates(rest, tokens).join(pairs, ["a", "b"], "left_anti")
+    return found.union(_matching(more, sets)).distinct()
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with all their columns; ``text`` keeps only lines that match no earlier line."""
     shared_dir(docs.sparkSession)
     lines = lines_of(docs)
-    firsts = lines.groupBy("line").agg(F.min("id").alias("id"), F.min_by("line_no", F.struct("id", "line_no")).alias("line_no")).checkpoint()
-    near = near_repeats(lines, firsts).select("line", F.lit(True).alias("near"))
-    known = firsts.join(near, "line", "left").select("line", F.col("id").alias("first_id"), F.col("line_no").alias("first_no"), "near")
+    places = lines.drop("content").checkpoint()
+    firsts = places.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("first"))
+    near = near_repeats(lines).select("line", F.lit(True).alias("near"))
+    known = firsts.join(near, "line", "left").select("line", F.col("first.id").alias("first_id"), F.col("first.line_no").alias("first_no"), "near")
     again = (F.col("id") > F.col("first_id")) | (F.col("line_no") > F.col("first_no"))
     dropped = (
-        lines.select("doc", "id", "line_no", "line")
-        .join(known, "line")
+        places.join(known, "line")
         .where(F.col("near").isNotNull() | again)
         .groupBy("doc")
         .agg(F.collect_set("line_no").alias("dropped"))
