@@ -131,6 +131,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = places.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("first"))
     near = near_repeats(lines).select("line", F.lit(True).alias("near"))
     known = firsts.join(near, "line", "left").select("line", F.col("first.id").alias("first_id"), F.col("first.line_no").alias("first_no"), "near")
+    known = known.checkpoint()  # a stored side lets Spark split a very common line's rows among tasks
     again = (F.col("id") > F.col("first_id")) | (F.col("line_no") > F.col("first_no"))
     dropped = (
         places.join(known, "line")
