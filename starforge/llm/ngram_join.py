@@ -138,33 +138,40 @@ def _least_overlap(percent: int) -> Column:
 
 
 def shared_tokens(sets: DataFrame) -> DataFrame:
-    """Prefix tokens that different sets share: ``token``, ``key``, ``n``, ``place``, and ``first``, the token's least key."""
-    posts = sets.select("key", "n", F.posexplode("prefix").alias("place", "token"))
+    """Prefix tokens that different sets share: ``token``, ``key``, ``n``, ``place``, and ``first``, those three of the token's least key."""
+    posts = sets.select("key", "n", F.posexplode("prefix").alias("place", "token")).select("token", F.struct("key", "n", "place").alias("post"))
     mine = Window.partitionBy("token")
-    few = posts.where(F.col("token") < FREQUENT).select(
-        "token", "key", "n", "place", F.min("key").over(mine).alias("first"), F.max("key").over(mine).alias("last")
-    )
-    many = posts.where(F.col("token") >= FREQUENT).groupBy("token", "key").agg(F.min("n").alias("n"), F.min("place").alias("place"))
-    ends = many.groupBy("token").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    first, last = F.min("post"), F.max("post")
+    few = posts.where(F.col("token") < FREQUENT).select("*", first.over(mine).alias("first"), last.over(mine).alias("last"))
+    many = posts.where(F.col("token") >= FREQUENT).groupBy("token", F.col("post.key")).agg(first.alias("post")).drop("key")
+    ends = many.groupBy("token").agg(first.alias("first"), last.alias("last"))
     both = few.union(many.join(ends, "token").select(few.columns))
-    return both.where(F.col("first") != F.col("last")).drop("last")
-
-
-def _candidates(left: DataFrame, right: DataFrame, percent: int, extra: Column) -> DataFrame:
-    """Distinct pairs (``a`` < ``b``) that share a token early enough for the similarity to be possible."""
-    other = right.select("token", *(F.col(c).alias(f"other_{c}") for c in right.columns if c != "token"))
-    need = _least_overlap(percent)
-    possible = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place")) >= need
-    return (
-        left.join(other, "token")
-        .where((F.col("key") != F.col("other_key")) & possible & extra)
-        .select(F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b"))
-        .distinct()
-    )
+    return both.where(F.col("first.key") != F.col("last.key")).select("token", "post.*", "first")
+
+
+def _possible(percent: int) -> Column:
+    """True when a shared token comes early enough in both sets for the similarity to be possible."""
+    return F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place")) >= _least_overlap(percent)
+
 
+def _pairs_with_first(tokens: DataFrame, percent: int) -> DataFrame:
+    """Distinct candidates (``a`` < ``b``) of every set with the first sharer of each of its tokens; needs no join."""
+    both = tokens.select("key", "n", "place", *(F.col(f"first.{c}").alias(f"other_{c}") for c in ("key", "n", "place")))
+    return both.where((F.col("key") != F.col("other_key")) & _possible(percent)).select(F.col("other_key").alias("a"), F.col("key").alias("b")).distinct()
 
-def _sets_in_full(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, n_words: int) -> DataFrame:
-    """``key``, all ``tokens`` and the prefixes in two more orders (``second``, ``third``) of the sets in ``pairs``."""
+
+def _pairs_between_groups(tokens: DataFrame, percent: int) -> DataFrame:
+    """Distinct candidates (``a`` < ``b``) of sets that share a token and differ in ``root``."""
+    other = tokens.select("token", *(F.col(c).alias(f"other_{c}") for c in tokens.columns if c != "token"))
+    apart = (F.col("root") != F.col("other_root")) & (F.col("key") < F.col("other_key"))
+    return tokens.join(other, "token").where(apart & _possible(percent)).select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct()
+
+
+def _sets_in_full(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, n_words: int, unique_ids: bool) -> DataFrame:
+    """``key``, all ``tokens`` and the prefixes in two more orders (``second``, ``third``) of the sets in ``pairs``.
+
+    With ``unique_ids``, the chosen ids give each set once, and the sets need no shuffle.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +193,8 @@ def _sets_in_full(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: i
     holders = broadcast_bounded(holders.select("doc_id").distinct().checkpoint())
     texts = docs.select("doc_id", "text").join(holders, "doc_id", "left_semi").select("text")
     schema = "key long, n long, tokens binary, second binary, third binary"
-    return texts.mapInArrow(run, schema).join(keys, "key", "left_semi").dropDuplicates(["key"])
+    full = texts.mapInArrow(run, schema)
+    return full if unique_ids else full.join(keys, "key", "left_semi").dropDuplicates(["key"])
 
 
 def may_overlap(x: np.ndarray, y: np.ndarray, n_x: int, n_y: int) -> int:
@@ -248,19 +256,20 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, n_words: int = N_WOR
     """
     shared_dir(docs.sparkSession)
     sets = token_sets(docs, frequent_tokens(docs, n_words), percent, n_words).checkpoint()
+    unique_ids = sets.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty()
     tokens = shared_tokens(sets).checkpoint()
-    pairs = _candidates(tokens, tokens.where(F.col("key") == F.col("first")), percent, F.lit(True)).checkpoint()
-    links = _verified(pairs, _sets_in_full(docs, sets, pairs, percent, n_words).checkpoint(), percent).checkpoint()
+    pairs = _pairs_with_first(tokens, percent).checkpoint()
+    links = _verified(pairs, _sets_in_full(docs, sets, pairs, percent, n_words, unique_ids).checkpoint(), percent).checkpoint()
 
     roots = components(links)
-    grouped = tokens.join(roots, tokens["key"] == roots["node"], "left").select(
-        *tokens.columns, F.coalesce("root", "key").alias("root")
+    grouped = tokens.join(broadcast_bounded(roots), F.col("key") == F.col("node"), "left").select(
+        "token", "key", "n", "place", F.coalesce("root", "key").alias("root")
     )
     mixed = grouped.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_tokens = grouped.join(mixed, "token", "left_semi").checkpoint()
-    between = _candidates(open_tokens, open_tokens, percent, (F.col("root") != F.col("other_root")) & (F.col("key") < F.col("other_key")))
+    open_tokens = grouped.join(broadcast_bounded(mixed.select("token").checkpoint()), "token", "left_semi").checkpoint()
+    between = _pairs_between_groups(open_tokens, percent)
     more = between.join(pairs, ["a", "b"], "left_anti").checkpoint()
-    found = _verified(more, _sets_in_full(docs, sets, more, percent, n_words).checkpoint(), percent)
+    found = _verified(more, _sets_in_full(docs, sets, more, percent, n_words, unique_ids).checkpoint(), percent)
     roots = components(links.union(found))
 
     owned = sets.select("doc_id", "n", "key").join(roots, F.col("key") == F.col("node"), "left")
