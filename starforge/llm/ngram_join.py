@@ -167,8 +167,13 @@ def _pairs_between_groups(tokens: DataFrame, percent: int) -> DataFrame:
     return tokens.join(other, "token").where(apart & _possible(percent)).select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct()
 
 
-def _sets_in_full(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, n_words: int, unique_ids: bool) -> DataFrame:
-    """``key``, all ``tokens`` and the prefixes in two more orders (``second``, ``third``) of the sets in ``pairs``.
+def _members(pairs: DataFrame) -> DataFrame:
+    """``key`` of every set in ``pairs``."""
+    return pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+
+
+def _sets_in_full(docs: DataFrame, sets: DataFrame, keys: DataFrame, percent: int, n_words: int, unique_ids: bool) -> DataFrame:
+    """``key``, all ``tokens`` and the prefixes in two more orders (``second``, ``third``) of the sets in ``keys``.
 
     With ``unique_ids``, the chosen ids give each set once, and the sets need no shuffle.
     """
@@ -188,7 +193,6 @@ def _sets_in_full(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: i
                 columns += [pa.array([x.tobytes() for x in own], pa.binary()) for own in parts]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "n", "tokens", "second", "third"])
 
-    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     holders = sets.select("key", "doc_id").join(keys, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     holders = broadcast_bounded(holders.select("doc_id").distinct().checkpoint())
     texts = docs.select("doc_id", "text").join(holders, "doc_id", "left_semi").select("text")
@@ -259,7 +263,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, n_words: int = N_WOR
     unique_ids = sets.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty()
     tokens = shared_tokens(sets).checkpoint()
     pairs = _pairs_with_first(tokens, percent).checkpoint()
-    links = _verified(pairs, _sets_in_full(docs, sets, pairs, percent, n_words, unique_ids).checkpoint(), percent).checkpoint()
+    full = _sets_in_full(docs, sets, _members(pairs), percent, n_words, unique_ids).checkpoint()
+    links = _verified(pairs, full, percent).checkpoint()
 
     roots = components(links)
     grouped = tokens.join(broadcast_bounded(roots), F.col("key") == F.col("node"), "left").select(
@@ -269,7 +274,10 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, n_words: int = N_WOR
     open_tokens = grouped.join(broadcast_bounded(mixed.select("token").checkpoint()), "token", "left_semi").checkpoint()
     between = _pairs_between_groups(open_tokens, percent)
     more = between.join(pairs, ["a", "b"], "left_anti").checkpoint()
-    found = _verified(more, _sets_in_full(docs, sets, more, percent, n_words, unique_ids).checkpoint(), percent)
+    wanted = _members(more).checkpoint()
+    missing = wanted.join(full.select("key"), "key", "left_anti")
+    added = _sets_in_full(docs, sets, missing, percent, n_words, unique_ids).checkpoint()
+    found = _verified(more, full.join(broadcast_bounded(wanted), "key", "left_semi").union(added), percent)
     roots = components(links.union(found))
 
     owned = sets.select("doc_id", "n", "key").join(roots, F.col("key") == F.col("node"), "left")
