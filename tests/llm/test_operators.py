@@ -183,6 +183,15 @@ def test_personal_spans(spark):
     assert got.count() == len(rows) and "Quillon" in terms
 
 
+def test_a_word_far_from_a_value_held_once_is_revealing(spark):
+    # Made-up names and addresses. "Zebulon" is in one text only, the other words also in texts without the address.
+    alone = f"Zebulon Marisol {prose(40)} wrote from z@mail.example.org, Zebulon"
+    rows = [(0, alone), (1, alone), (None, alone)] + [(i, f"Marisol wrote from {prose(30)}") for i in range(2, 300)]
+    got = privacy.personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = [[alone[t.start : t.end] for t in r.terms] for r in got if r.terms]
+    assert len(got) == len(rows) and found == [["Zebulon", "Zebulon"]] * 3
+
+
 def test_byte_bpe_equals_tiktoken(spark, docs):
     bpe = byte_bpe.byte_bpe(byte_bpe.read_ranks())
     known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
