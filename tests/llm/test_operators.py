@@ -154,6 +154,19 @@ def test_class_model_beats_word_frequencies(spark):
     assert class_model.score_texts(frame, frame.limit(0)).count() == len(texts)
 
 
+def test_rarer_words_get_classes_by_their_neighbours(spark, monkeypatch):
+    # Words of two groups alternate. All end alike, and most are too rare for a kind of their own.
+    groups = [[f"{a}{i}end" for i in range(600)] for a in "xy"]
+    texts = [(i, " ".join(rng.choice(groups[k % 2]) for k in range(100))) for i in range(300)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    score = class_model.score_texts(frame, frame).agg({"score": "sum", "base_score": "sum"}).first()
+    # Knowing the group of each next word is worth one bit for nearly every word.
+    assert score["sum(score)"] - score["sum(base_score)"] > 0.9 * 300 * 100 * 0.301
+    monkeypatch.setattr(class_model, "HELD_WORDS", 50)
+    joined = class_model.score_texts(frame, frame).agg({"score": "sum"}).first()[0]
+    assert joined == pytest.approx(score["sum(score)"])
+
+
 def test_shards_are_even_and_keep_copies_together(spark, docs):
     rows = [(i, prose(rng.randint(1, 60))) for i in range(400)] + [(i, "copy " * 400) for i in range(400, 420)]
     got = shards.into_shards(spark.createDataFrame(rows, "doc_id long, text string"), 5).collect()
