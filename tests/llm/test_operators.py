@@ -125,6 +125,14 @@ def test_best_match_is_the_least_edit_distance(item, text):
     assert contamination.best_match(item, text)[0] == min(row)
 
 
+def test_contaminated_rows_go_whatever_their_id(spark):
+    rows = [(None, BASE[0]), (None, BASE[1]), (7, BASE[0]), (7, BASE[2])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(0, BASE[0])], "item_id long, text string")
+    left = contamination.without_contaminated(frame, items).collect()
+    assert {tuple(r) for r in left} == {(None, BASE[1]), (7, BASE[2])}
+
+
 def test_quality_measures(docs):
     got = {r.doc_id: r for r in quality_rules.judged(docs).collect()}
     assert len(got) == len(TEXTS) + 1
