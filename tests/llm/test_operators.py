@@ -257,3 +257,5 @@ def test_pipeline_runs_on_odd_rows(spark, tmp_dir, docs):
     spark.createDataFrame([(0, BASE[4])], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
     left = {r.doc_id for r in corpus_pipeline.run(spark, tmp_dir).collect()}
     assert {0, 2, 5} <= left and not left & {4}
+    # Text 6 repeats text 0 and loses all its words; text 13 had none.
+    assert 6 not in left and 13 in left
