@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import byte_bpe, class_model, contamination, line_dedup, ngram_join, privacy, quality_rules, shards, toxicity, url_filter
+from starforge.llm import byte_bpe, class_model, contamination, line_dedup, ngram_join, privacy, quality_rules, shards, toxicity, url_filter, whitening
 from starforge.session import table_path
 
 #: Site rules for page addresses; the longest that fits decides.
@@ -98,3 +98,9 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents, without the lines that repeat an earlier line exactly or nearly."""
     return line_dedup.without_repeated_lines(_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's coordinates along the eight main components, each scaled to variance 1."""
+    found = whitening.whiten(_table(spark, root, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
