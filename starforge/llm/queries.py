@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import byte_bpe, class_model, contamination, line_dedup, ngram_join, privacy, quality_rules, shards, toxicity, url_filter, whitening
+from starforge.llm import (
+    byte_bpe,
+    class_model,
+    contamination,
+    line_dedup,
+    neighbour_votes,
+    ngram_join,
+    privacy,
+    quality_rules,
+    shards,
+    toxicity,
+    url_filter,
+    whitening,
+)
 from starforge.session import table_path
 
 #: Site rules for page addresses; the longest that fits decides.
@@ -100,6 +113,15 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     return line_dedup.without_repeated_lines(_table(spark, root, "documents"))
 
 
+def neighbour_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document from its nearest labelled neighbours; labels of fold 0 of 5 are held out."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    labels = _table(spark, root, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = neighbour_votes.score_texts(docs, neighbour_votes.learn(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding's coordinates along the eight main components, each scaled to variance 1."""
     found = whitening.whiten(_table(spark, root, "embeddings"))
