@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,22 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/starforge/{name}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new shared folder for the intermediate tables of one run, removed when the block ends.
+
+    What is returned from the block must not read from it any more.
+    """
+    folder = run_dir(spark, name)
+    try:
+        yield folder
+    finally:
+        sc = _context(spark)
+        if sc is not None:
+            path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def table_path(root: str, name: str) -> str:
     """Path of raw table ``name`` stored as ``<root>/<name>.parquet``."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
