@@ -18,12 +18,13 @@ from starforge.llm import (
     ngram_join,
     privacy,
     quality_rules,
+    ranked_search,
     shards,
     toxicity,
     url_filter,
     whitening,
 )
-from starforge.session import table_path
+from starforge.session import scratch_dir, table_path
 
 #: Site rules for page addresses; the longest that fits decides.
 SITE_RULES = {
@@ -113,6 +114,13 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     return line_dedup.without_repeated_lines(_table(spark, root, "documents"))
 
 
+def matching_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their common words."""
+    with scratch_dir(spark, "search_index") as folder:
+        ranked_search.build_index(_table(spark, root, "documents"), f"{folder}/index")
+        return ranked_search.search(spark, f"{folder}/index", _table(spark, root, "benchmark"))
+
+
 def neighbour_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document from its nearest labelled neighbours; labels of fold 0 of 5 are held out."""
     docs = _table(spark, root, "documents")
