@@ -28,14 +28,14 @@ from starforge.llm.words import Words, word_hashes
 from starforge.session import shared_dir
 
 #: A block is closed once it has this many cells or documents.
-BLOCK_CELLS = 1 << 19
+BLOCK_CELLS = 1 << 18
 BLOCK_DOCUMENTS = 1 << 13
 #: Queries are searched together until they have this many terms; further ones take another pass.
 QUERY_TERMS = 200_000
 #: Document ranges of one level that are opened at a time.
 RANGES = 64
 
-INDEX = "documents long, doc_ids array<long>, terms binary, holders binary, height int, quarters binary, drops binary"
+INDEX = "documents long, doc_ids array<long>, terms binary, holders binary, height int, nodes long, quarters binary, drops binary"
 FOUND = "query long, item_id long, doc_id long, score long"
 
 _codes = np.arange(256)
@@ -43,6 +43,7 @@ _IS_TERM = np.isin(_codes, [*range(48, 58), *range(65, 91), *range(97, 123), *ra
 _TERM_BYTES = np.where(_IS_TERM, _codes, 32).astype(np.uint8)
 _BITS = np.array([b.bit_count() for b in range(16)], np.int64)
 _NO_ID = np.iinfo(np.int64).max
+_PACKING = pa.Codec("zstd")
 
 
 def term_hashes(texts: pa.Array) -> Iterator[Words]:
@@ -88,8 +89,11 @@ def _spread(x: np.ndarray) -> np.ndarray:
     return x.astype(np.int64)
 
 
-def compress(rows: np.ndarray, columns: np.ndarray, impacts: np.ndarray) -> tuple[int, bytes, bytes]:
-    """The treap of distinct cells: its height, each node's quarters, and how far its maximum is below its parent's."""
+def compress(rows: np.ndarray, columns: np.ndarray, impacts: np.ndarray) -> tuple[int, int, bytes, bytes]:
+    """The treap of distinct cells, packed.
+
+    Gives its height, the number of nodes, each node's quarters, and how far its maximum is below its parent's.
+    """
     height = max(1, int(max(rows.max(), columns.max())).bit_length())
     cells = _spread(rows) << 1 | _spread(columns)
     order = np.argsort(cells)
@@ -105,12 +109,13 @@ def compress(rows: np.ndarray, columns: np.ndarray, impacts: np.ndarray) -> tupl
     every, tops = np.concatenate(quarters[::-1]), np.concatenate(maxima[::-1])
     drops = tops.copy()
     drops[1:] = np.repeat(tops, _BITS[every]) - tops[1:]
-    return height, every.tobytes(), drops.tobytes()
+    return height, len(every), *(_PACKING.compress(a.tobytes(), asbytes=True) for a in (every, drops))
 
 
-def restore(height: int, quarters: bytes, drops: bytes) -> Treap:
+def restore(height: int, nodes: int, quarters: bytes, drops: bytes) -> Treap:
     """The inverse of :func:`compress`, with an empty node added."""
-    own, tops = np.frombuffer(quarters, np.uint8), np.frombuffer(drops, np.int32).copy()
+    own = np.frombuffer(_PACKING.decompress(quarters, nodes), np.uint8)
+    tops = np.frombuffer(_PACKING.decompress(drops, 4 * nodes), np.int32).copy()
     counts = _BITS[own]
     children = np.concatenate(([0], np.cumsum(counts))) + 1
     start, end = 0, 1
@@ -155,10 +160,10 @@ def build_index(docs: DataFrame, path: str) -> None:
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
         size = 10 + np.array([90 * int(n) * n_documents // n_terms for n in lengths], np.int64)
-        height, quarters, drops = compress(place[rows], of, 1_000_000_000 * times // (1000 * times + 8 * size[of]))
-        values = [n_documents, ids, names[order].tobytes(), holders[order].astype(np.int64).tobytes(), height, quarters, drops]
-        kinds = [pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.int32(), pa.binary(), pa.binary()]
-        columns = ["documents", "doc_ids", "terms", "holders", "height", "quarters", "drops"]
+        treap = compress(place[rows], of, 1_000_000_000 * times // (1000 * times + 8 * size[of]))
+        values = [n_documents, ids, names[order].tobytes(), holders[order].astype(np.int64).tobytes(), *treap]
+        kinds = [pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+        columns = ["documents", "doc_ids", "terms", "holders", "height", "nodes", "quarters", "drops"]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,7 +296,7 @@ def _search(index: DataFrame, queries: Queries, k: int) -> DataFrame:
         queries, weights = shared.value
         best = [Best(k) for _ in queries.ids]
         for block in _blocks(batches):
-            treap = restore(block["height"], block["quarters"], block["drops"])
+            treap = restore(block["height"], block["nodes"], block["quarters"], block["drops"])
             rows = _rows_of(queries.terms, block)
             for own, places in zip(best, queries.places):
                 places = places[(rows[places] >= 0) & (weights[places] > 0)]
