@@ -57,10 +57,22 @@ def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        sc = _context(spark)
-        if sc is not None:
-            path = sc._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+        if _context(spark) is not None:
+            path, store = _path_and_store(spark, folder)
+            store.delete(path, True)
+
+
+def _path_and_store(spark: SparkSession, path: str) -> tuple:
+    """The path and its file system as Spark itself reaches them, whatever kind of store it is."""
+    sc = spark.sparkContext
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(sc._jsc.hadoopConfiguration())
+
+
+def find_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """Path and time of change of every file or folder that fits the pattern; ``*`` stands for one name."""
+    path, store = _path_and_store(spark, pattern)
+    return [(f.getPath().toString(), f.getModificationTime()) for f in store.globStatus(path) or []]
 
 
 def table_path(root: str, name: str) -> str:
