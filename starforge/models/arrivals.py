@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from starforge.functions.calendar import from_sas_date
 from starforge.functions.cleaning import (
+    blanks_to_null,
     double_to_int,
     double_to_long,
     nan_to_null,
+    strip_ws,
     text_to_date,
     text_to_double,
     text_to_int,
@@ -116,6 +118,24 @@ def temperature_dim(raw: DataFrame, country: str = US) -> DataFrame:
     )
 
 
+def stage_temperatures(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """City temperatures in staging types, repeats kept, and the rows that do not convert.
+
+    Blank text becomes NULL. A row is rejected when its date is not a valid ``yyyy-mm-dd`` or a figure
+    is not a decimal number, white space around them aside; ``bad_columns`` names the failing ones.
+    """
+    typed = {
+        "dt": text_to_date(strip_ws(F.col("dt"))),
+        "average_temperature": text_to_double(F.col("average_temperature")),
+        "average_temperature_uncertainty": text_to_double(F.col("average_temperature_uncertainty")),
+    }
+    bad = [F.when(blanks_to_null(F.col(c)).isNotNull() & value.isNull(), F.lit(c)) for c, value in typed.items()]
+    tagged = raw.withColumn("bad_columns", F.concat_ws(",", *bad))
+    places = [blanks_to_null(F.col(c)).alias(c) for c in ("city", "country", "latitude", "longitude")]
+    rows = tagged.where("bad_columns = ''").select(*(value.alias(c) for c, value in typed.items()), *places)
+    return rows, tagged.where("bad_columns != ''")
+
+
 def population_dim(raw: DataFrame) -> DataFrame:
     """City population dimension: male, female, veteran and foreign-born counts per distinct text row,
     each under its own name; empty text gives NULL.

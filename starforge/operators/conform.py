@@ -28,7 +28,13 @@ def _convert(c: Column, source_is_text: bool, target, truncate_decimals: bool) -
         c = strip_ws(c)
     if isinstance(target, DecimalType) and truncate_decimals:
         exact, scale = c.try_cast(DecimalType(38, max(18, target.scale))), F.lit(target.scale)
-        return F.when(exact < 0, F.ceil(exact, scale)).otherwise(F.floor(exact, scale)).try_cast(target)
+        cut = F.when(exact < 0, F.ceil(exact, scale)).otherwise(F.floor(exact, scale)).try_cast(target)
+        if source_is_text:
+            # Plain digits are cut as text, since a number of 38 digits leaves no room for a fraction.
+            kept = F.regexp_extract(c, rf"^([+-]?[0-9]+(\.[0-9]{{0,{target.scale}}})?)[0-9]*$", 1)
+            return F.when(c.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?$"), kept.try_cast(target)).otherwise(cut)
+        # Beyond 20 digits a double has no fraction.
+        return F.coalesce(cut, c.try_cast(target))
     return c.try_cast(target)
 
 

@@ -67,9 +67,17 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     _write(df, NewLoad(df.sparkSession, path).folder(ROWS), partition_by)
 
 
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add rows to the table at ``path``, which need not exist: all of them or, after a stop, none."""
-    _write(df, NewLoad(df.sparkSession, path, append=True).folder(ROWS), partition_by)
+def append_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), beside: dict[str, DataFrame] | None = None
+) -> None:
+    """Add rows to the table at ``path``, which need not exist: all of them or, after a stop, none.
+
+    The frames ``beside`` are stored with them as further parts of the table, on the same terms.
+    """
+    load = NewLoad(df.sparkSession, path, append=True)
+    for part, rows in (beside or {}).items():
+        _write(rows, load.folder(part))
+    _write(df, load.folder(ROWS), partition_by)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -78,7 +86,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None, part: str = ROWS) -> DataFrame:
-    """The rows of the table at ``path``, or with ``part="rejects"`` those that its loads rejected.
+    """The rows of the table at ``path``, or of another ``part``, such as the ``rejects`` of its loads.
 
     ``schema`` fixes column order and types, also those of partition columns.
     """

@@ -20,9 +20,11 @@ from starforge.functions.cleaning import (
 from starforge.models import arrivals as A
 from starforge.operators.joins import decode
 from starforge.operators.quality import describe, foreign_key_orphans, missing_values, union_all
+from starforge.operators.tables import load_staging, read_table, replace_table
 from starforge.sources import code_lists as cl
-from starforge.session import shared_dir
+from starforge.session import run_dir, shared_dir
 from starforge.sources.tables import read_raw
+from starforge.specs import F_IMMI, STAGING_TEMPERATURES
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +48,23 @@ def _demo(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ star tables
 
 
-def arrivals_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Arrivals fact: distinct records, SAS day numbers as dates, unique ``case_id``."""
-    return A.arrivals_fact(_arrivals(spark, root))
+def arrivals_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the arrivals fact, one folder per state of address, and return the stored rows.
+
+    Distinct records, SAS day numbers as dates, unique ``case_id``.
+    """
+    out = out or f"{run_dir(spark, 'arrivals_fact')}/f_immi"
+    replace_table(A.arrivals_fact(_arrivals(spark, root)), out, ["state_code"])
+    return read_table(spark, out, F_IMMI)
+
+
+def stage_temperatures(
+    spark: SparkSession, root: str, out: str | None = None, append: bool = False, allow_rejects: bool = True
+) -> DataFrame:
+    """Load the staging table of city temperatures and return it; rows that do not convert are stored beside it."""
+    out = out or f"{run_dir(spark, 'staging')}/temperatures"
+    load_staging(*A.stage_temperatures(_temps(spark, root)), out, append, allow_rejects)
+    return read_table(spark, out, STAGING_TEMPERATURES)
 
 
 def person_dim(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,7 @@ from starforge.operators.sinks import (
     reset_database,
     reset_tables,
 )
+from starforge.operators.tables import append_table, load_staging, read_table, replace_table
 from starforge.plans import arrivals as PA
 from starforge.plans import music as PM
 from starforge.session import default_parallelism, run_dir
@@ -47,13 +48,15 @@ def _try_read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         return None
 
 
-def _count_rows(spark: SparkSession, tables: dict[str, str], schemas: dict | None = None) -> DataFrame:
-    """``(table_name, row_count)`` of tables read back from their folders, counted in one job."""
+def _count_rows(spark: SparkSession, tables: dict[str, str | DataFrame], schemas: dict | None = None) -> DataFrame:
+    """``(table_name, row_count)`` of stored tables, given as folders or as read, counted in one job."""
+    frames = {
+        name: table if isinstance(table, DataFrame) else read_parquet(spark, table, (schemas or {}).get(name))
+        for name, table in tables.items()
+    }
     counts = union_all(
-        read_parquet(spark, path, (schemas or {}).get(name)).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name, path in tables.items()
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in frames.items()
     )
     return spark.createDataFrame(counts.collect(), "table_name string, row_count bigint")
 
@@ -162,7 +165,7 @@ def build_music_staged(
 ) -> DataFrame:
     """Bulk-staged load: stage both inputs, then insert five tables; row counts.
 
-    Rejected events go to ``staging_events_rejects`` beside the staging table
+    Rejected events are stored beside the staging table
     and fail the load unless ``allow_rejects``.  songplays and users are
     bucketed on ``user_id`` with equal bucket counts (co-located join); the
     fact, songs, artists and time are stored sorted by their first column.
@@ -173,17 +176,12 @@ def build_music_staged(
     song_raw = read_raw(spark, root, "song_data")
     log_raw = read_raw(spark, root, "log_events")
 
-    accepted, rejects = M.stage_events(log_raw)
-    replace_parquet(rejects, f"{out}/staging_events_rejects")
-    n_rejects = read_parquet(spark, f"{out}/staging_events_rejects").count()
-    if n_rejects and not allow_rejects:
-        raise ValueError(f"{n_rejects} event rows do not convert to the staging types; see staging_events_rejects")
-    paths = {"staging_events": f"{out}/staging_events", "staging_songs": f"{out}/staging_songs"}
-    replace_parquet(accepted, paths["staging_events"])
-    replace_parquet(M.stage_songs(song_raw), paths["staging_songs"])
-    events = read_parquet(spark, paths["staging_events"], specs.STAGING_EVENTS)
-    staged_songs = read_parquet(spark, paths["staging_songs"], specs.STAGING_SONGS)
+    load_staging(*M.stage_events(log_raw), f"{out}/staging_events", allow_rejects=allow_rejects)
+    replace_table(M.stage_songs(song_raw), f"{out}/staging_songs")
+    events = read_table(spark, f"{out}/staging_events", specs.STAGING_EVENTS)
+    staged_songs = read_table(spark, f"{out}/staging_songs", specs.STAGING_SONGS)
 
+    paths = {}
     buckets = default_parallelism(spark)
     paths["songplays"] = f"{out}/songplays"
     replace_bucketed(M.songplays_staged(events, staged_songs), f"{db}.songplays", paths["songplays"], "user_id", "songplay_id", buckets)
@@ -196,7 +194,7 @@ def build_music_staged(
     ]:
         paths[name] = f"{out}/{name}"
         replace_sorted(df, paths[name], first)
-    return _count_rows(spark, paths)
+    return _count_rows(spark, {"staging_events": events, "staging_songs": staged_songs} | paths)
 
 
 # ------------------------------------------------------------------ music, periodic
@@ -209,8 +207,8 @@ def refresh_music_periodic(
     hour: str = PM.DEFAULT_RUN_HOUR,
     events_root: str | None = None,
 ) -> DataFrame:
-    """One hourly refresh: restage the hour's events and all songs, append the
-    fact, replace four dimensions, then check the five tables.
+    """One hourly refresh: restage the hour's events and all songs, append the fact with its time rows,
+    replace the other three dimensions, then check the five tables.
 
     Events come from the ``log_events`` table under ``root`` filtered to the
     hour's file prefix, or, with ``events_root``, from that hour's JSON files
@@ -218,6 +216,12 @@ def refresh_music_periodic(
     Arguments are validated before any table is emptied.  Returns
     ``(table_name, rows, null_keys, passed)``; raises after writing when a
     table is empty or has NULL keys in its first column.
+
+    Every table changes in one step, so a stopped run leaves the tables it did not reach as they were; read
+    them with :func:`starforge.operators.tables.read_table`. The time dimension has one row per stored
+    play. Its rows belong to the fact's loads (``part="time"`` of ``songplays``), so that neither is
+    stored without the other and no earlier play is read again. Users without an id are set aside as
+    rejects of ``users``; their plays stay in the fact.
     """
     prefix = run_prefix(hour)
     out = out or run_dir(spark, "music_periodic")
@@ -227,21 +231,23 @@ def refresh_music_periodic(
         log_raw = rows_for_prefix(read_raw(spark, root, "log_events"), prefix)
     song_raw = read_raw(spark, root, "song_data")
 
-    st_events, st_songs = f"{out}/staging_events", f"{out}/staging_songs"
-    replace_parquet(M.stage_events_periodic(log_raw), st_events)
-    replace_parquet(M.stage_songs_periodic(song_raw), st_songs)
-    events, songs = read_parquet(spark, st_events), read_parquet(spark, st_songs)
-
-    paths = {t: f"{out}/{t}" for t in ["songplays", "users", "songs", "artists", "time"]}
-    append_parquet(M.songplays_periodic(events, songs), paths["songplays"])
-    replace_parquet(M.users_periodic(events), paths["users"])
-    replace_parquet(M.songs_periodic(songs), paths["songs"])
-    replace_parquet(M.artists_periodic(songs), paths["artists"])
-    replace_parquet(M.time_periodic(M.songplays_periodic(events, songs)), paths["time"])
-
+    paths = {t: f"{out}/{t}" for t in ["staging_events", "staging_songs", "songplays", "users", "songs", "artists"]}
+    replace_table(M.stage_events_periodic(log_raw), paths["staging_events"])
+    replace_table(M.stage_songs_periodic(song_raw), paths["staging_songs"])
+    events, songs = read_table(spark, paths["staging_events"]), read_table(spark, paths["staging_songs"])
+
+    plays = M.songplays_periodic(events, songs).persist()
+    append_table(plays, paths["songplays"], beside={"time": M.time_periodic(plays)})
+    plays.unpersist()
+    users = M.users_periodic(events)
+    load_staging(users.where("user_id IS NOT NULL"), users.where("user_id IS NULL"), paths["users"], allow_rejects=True)
+    replace_table(M.songs_periodic(songs), paths["songs"])
+    replace_table(M.artists_periodic(songs), paths["artists"])
+
+    stored = {t: read_table(spark, paths[t]) for t in ["songplays", "users", "songs", "artists"]}
+    stored["time"] = read_table(spark, paths["songplays"], part="time")
     checks = []
-    for name, path in paths.items():
-        df = read_parquet(spark, path)
+    for name, df in stored.items():
         first = df.columns[0]
         checks.append(
             df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(first).isNull()).alias("null_keys")).select(

@@ -11,8 +11,11 @@ from starforge.models import music as M
 from starforge.operators.joins import broadcast_bounded
 from starforge.operators.ordered import with_previous
 from starforge.operators.quality import foreign_key_orphans, key_checks, quality_gate, union_all
+from starforge.operators.tables import REJECTS, load_staging, read_table, replace_table
+from starforge.session import run_dir
 from starforge.sources.files import file_record_counts, first_record_per_file, rows_for_prefix, run_prefix
 from starforge.sources.tables import read_raw
+from starforge.specs import STAGING_EVENTS, STAGING_SONGS
 
 # The hour whose files one refresh stages when no hour is given (UTC, ``YYYY-MM-DDTHH``).
 DEFAULT_RUN_HOUR = "2018-11-15T12"
@@ -73,21 +76,25 @@ def first_song_per_file(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ staged profile
 
 
-def stage_song_records(spark: SparkSession, root: str) -> DataFrame:
-    """Song records in staging types: blanks to NULL, text cut, decimals truncated."""
-    return M.stage_songs(_songs(spark, root))
+def stage_song_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace the staging table of song records (text cut, blanks NULL, decimals truncated) and return it."""
+    out = out or f"{run_dir(spark, 'staging')}/songs"
+    replace_table(M.stage_songs(_songs(spark, root)), out)
+    return read_table(spark, out, STAGING_SONGS)
 
 
-def stage_log_events(spark: SparkSession, root: str) -> DataFrame:
-    """Events in staging types; rows with unconvertible values are left out."""
-    accepted, _ = M.stage_events(_log(spark, root))
-    return accepted
+def stage_log_events(spark: SparkSession, root: str, out: str | None = None, allow_rejects: bool = True) -> DataFrame:
+    """Replace the staging table of events and return it; rows with unconvertible values are stored beside it."""
+    out = out or f"{run_dir(spark, 'staging')}/events"
+    load_staging(*M.stage_events(_log(spark, root)), out, allow_rejects=allow_rejects)
+    return read_table(spark, out, STAGING_EVENTS)
 
 
-def quarantine_log_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Raw events that cannot take the staging types, with the failing columns."""
-    _, rejects = M.stage_events(_log(spark, root))
-    return rejects
+def quarantine_log_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the staging table of events and return the rows it rejects, with the failing columns."""
+    out = out or f"{run_dir(spark, 'staging')}/events"
+    stage_log_events(spark, root, out)
+    return read_table(spark, out, part=REJECTS)
 
 
 def songs_staged(spark: SparkSession, root: str) -> DataFrame:

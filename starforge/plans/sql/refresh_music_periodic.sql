@@ -20,7 +20,7 @@ p_time AS (
          CAST(year(start_time) AS INTEGER) AS year, CAST(CAST(dayofweek(start_time) AS INTEGER) AS VARCHAR) AS weekday
   FROM p_plays),
 r AS (SELECT 'songplays' AS table_name, count(*) AS rows, count(*) FILTER (WHERE songplay_id IS NULL) AS null_keys FROM p_plays
-UNION ALL SELECT 'users', count(*), count(*) FILTER (WHERE user_id IS NULL) FROM (SELECT DISTINCT userId AS user_id, firstName, lastName, gender, level FROM p_events WHERE page = 'NextSong')
+UNION ALL SELECT 'users', count(*), count(*) FILTER (WHERE user_id IS NULL) FROM (SELECT DISTINCT userId AS user_id, firstName, lastName, gender, level FROM p_events WHERE page = 'NextSong' AND userId IS NOT NULL)
 UNION ALL SELECT 'songs', count(*), count(*) FILTER (WHERE song_id IS NULL) FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM p_songs)
 UNION ALL SELECT 'artists', count(*), count(*) FILTER (WHERE artist_id IS NULL) FROM (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM p_songs)
 UNION ALL SELECT 'time', count(*), count(*) FILTER (WHERE start_time IS NULL) FROM p_time) SELECT table_name, rows, null_keys, rows > 0 AND null_keys = 0 AS passed FROM r

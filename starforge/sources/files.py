@@ -30,8 +30,11 @@ def scan_json_tree(spark: SparkSession, root: str, schema: StructType, with_file
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",", header: bool = True) -> DataFrame:
-    """Delimited text with a header line, every field read as declared (usually text)."""
-    return spark.read.schema(schema).option("header", header).option("sep", sep).csv(path)
+    """Delimited text with a header line, every field read as declared (usually text).
+
+    A value that does not convert to its declared type fails the read.
+    """
+    return spark.read.schema(schema).option("header", header).option("sep", sep).option("mode", "FAILFAST").csv(path)
 
 
 def stage_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",", skip: int = 1) -> DataFrame:

@@ -128,6 +128,10 @@ STAGING_SONGS = schema(
     "artist_longitude DECIMAL(18,0), artist_location STRING, artist_name STRING, "
     "song_id STRING, title STRING, duration DECIMAL(18,0), year INT"
 )
+STAGING_TEMPERATURES = schema(
+    "dt DATE, average_temperature DOUBLE, average_temperature_uncertainty DOUBLE, city STRING, "
+    "country STRING, latitude STRING, longitude STRING"
+)
 
 # Arrivals lake.
 F_IMMI = schema(

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from starforge.operators.quality import DataQualityError
+from starforge.operators.tables import read_table
 from starforge.plans import arrivals as PA
 from starforge.plans import jobs
 from starforge.specs import LOG_EVENTS, SONG_DATA
@@ -54,22 +55,33 @@ def test_refresh_validates_hour_before_writing(spark, tmp_dir):
     assert not os.path.exists(f"{tmp_dir}/wh")
 
 
-def test_refresh_fails_after_writing_on_null_user(spark, tmp_dir):
+def test_refresh_sets_users_without_an_id_aside(spark, tmp_dir):
     path = "log_data/2018/11/2018-11-04-03-n000-events.json"
     root = small_root(spark, f"{tmp_dir}/raw", [ev("7", path), ev("", path)])
+    jobs.refresh_music_periodic(spark, root, out=f"{tmp_dir}/wh", hour="2018-11-04T03")
+    assert read_table(spark, f"{tmp_dir}/wh/songplays").count() == 2
+    assert [r["user_id"] for r in read_table(spark, f"{tmp_dir}/wh/users").collect()] == [7]
+    assert [r["user_id"] for r in read_table(spark, f"{tmp_dir}/wh/users", part="rejects").collect()] == [None]
+
+
+def test_refresh_fails_after_writing_on_an_empty_table(spark, tmp_dir):
+    root = small_root(spark, f"{tmp_dir}/raw", [ev("", "log_data/2018/11/2018-11-04-03-n000-events.json")])
     with pytest.raises(DataQualityError) as err:
         jobs.refresh_music_periodic(spark, root, out=f"{tmp_dir}/wh", hour="2018-11-04T03")
     assert [f["table_name"] for f in err.value.failures] == ["users"]
-    assert spark.read.parquet(f"{tmp_dir}/wh/songplays").count() == 2
+    assert read_table(spark, f"{tmp_dir}/wh/songplays").count() == 1
 
 
-def test_refresh_appends_fact_and_replaces_dimensions(spark, tmp_dir):
-    path = "log_data/2018/11/2018-11-04-03-n000-events.json"
-    root = small_root(spark, f"{tmp_dir}/raw", [ev("7", path)])
-    first = {r["table_name"]: r["rows"] for r in jobs.refresh_music_periodic(spark, root, f"{tmp_dir}/wh", "2018-11-04T03").collect()}
-    second = {r["table_name"]: r["rows"] for r in jobs.refresh_music_periodic(spark, root, f"{tmp_dir}/wh", "2018-11-04T03").collect()}
-    assert second["songplays"] == 2 * first["songplays"]
-    assert second["users"] == first["users"] and second["songs"] == first["songs"]
+def test_refresh_appends_plays_with_their_time_and_replaces_the_rest(spark, tmp_dir):
+    hours = {"2018-11-04T03": 3, "2018-11-04T04": 4}
+    events = [ev(str(h[-1]), f"log_data/2018/11/2018-11-04-{h[-2:]}-n000-events.json") for h, n in hours.items() for _ in range(n)]
+    root = small_root(spark, f"{tmp_dir}/raw", events)
+    reports = [
+        {r["table_name"]: r["rows"] for r in jobs.refresh_music_periodic(spark, root, f"{tmp_dir}/wh", h).collect()} for h in hours
+    ]
+    assert reports[0] == {"songplays": 3, "users": 1, "songs": 1, "artists": 1, "time": 3}
+    assert reports[1] == {"songplays": 7, "users": 1, "songs": 1, "artists": 1, "time": 7}
+    assert [r["user_id"] for r in read_table(spark, f"{tmp_dir}/wh/users").collect()] == [4]
 
 
 def test_refresh_reads_the_hour_from_an_event_tree(spark, tmp_dir):
@@ -84,4 +96,4 @@ def test_refresh_reads_the_hour_from_an_event_tree(spark, tmp_dir):
             f.write(json.dumps(dict(zip(names, ev(user, "")[:-1]))) + "\n")
     got = jobs.refresh_music_periodic(spark, root, f"{tmp_dir}/wh", "2018-11-04T03", events_root=f"{tmp_dir}/tree")
     assert {r["table_name"]: r["rows"] for r in got.collect()}["users"] == 1
-    assert spark.read.parquet(f"{tmp_dir}/wh/users").first()["user_id"] == 7
+    assert read_table(spark, f"{tmp_dir}/wh/users").first()["user_id"] == 7

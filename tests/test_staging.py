@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.models.arrivals import stage_temperatures
 from starforge.operators.conform import conform, rename_positional
 from starforge.operators.quality import null_checks, schema_checks
 from starforge.operators.sinks import load_dimension, load_fact, reset_database, reset_tables
 from starforge.sources.code_lists import split_pair
-from starforge.sources.files import read_tables, stage_json_auto, stage_json_paths
+from starforge.sources.files import read_tables, scan_csv, stage_json_auto, stage_json_paths
 from starforge.specs import schema
 
 SPEC = schema("userId INT, length DECIMAL(18,0), name STRING")
@@ -135,3 +136,32 @@ def test_json_events_to_staging_types(spark, tmp_dir):
     assert (r["userId"], int(r["length"])) == (7, 218)
     # A JSON number read as text keeps its value; its exact rendering is the parser's.
     assert float(r["registration"]) == 1540919166796.0
+
+
+def test_decimals_of_any_length_are_cut_not_rounded(spark):
+    long = "9" * 37
+    rows = [("1" + "0" * 21,), (long + "8.99",), ("-218.9",), ("1.5e3",), (" 7 ",), ("1" + "0" * 38,), ("x",)]
+    kept, rejects = conform(spark.createDataFrame(rows, "v string"), schema("v DECIMAL(38,0)"))
+    assert [int(r["v"]) for r in kept.collect()] == [10**21, int(long + "8"), -218, 1500, 7]
+    assert rejects.count() == 2
+    kept, _ = conform(spark.createDataFrame([("12.3456",), ("-0.999",)], "v string"), schema("v DECIMAL(10,2)"))
+    assert [str(r["v"]) for r in kept.collect()] == ["12.34", "-0.99"]
+
+
+def test_csv_values_of_another_type_fail_the_read(spark, tmp_dir):
+    write(f"{tmp_dir}/a.csv", "n\n1\nx\n")
+    with pytest.raises(Exception):
+        scan_csv(spark, f"{tmp_dir}/a.csv", schema("n INT")).collect()
+
+
+def test_temperatures_are_staged_or_rejected(spark):
+    # Made-up rows; the second group does not convert.
+    good = [(" 2001-02-03", "1.5", "2e-1", " Town ", " "), ("", "", None, None, None), ("2000-02-29", ".5", "+1.", "a", "b")]
+    bad = [("1900-13-01", "1", "1", "a", "b"), ("2001-02-03", "n/a", "12d", "a", "b"), ("2001-02-03", "NaN", "", "a", "b")]
+    columns = "dt string, average_temperature string, average_temperature_uncertainty string, city string, country string"
+    raw = spark.createDataFrame([*good, *bad], columns).selectExpr("*", "'1N' latitude", "'' longitude")
+    rows, rejects = stage_temperatures(raw)
+    assert [tuple(r)[1:] for r in rows.collect()] == [
+        (1.5, 0.2, " Town ", None, "1N", None), (None, None, None, None, "1N", None), (0.5, 1.0, "a", "b", "1N", None),
+    ]
+    assert [r["bad_columns"] for r in rejects.collect()] == ["dt", "average_temperature,average_temperature_uncertainty", "average_temperature"]
