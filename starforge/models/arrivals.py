@@ -29,8 +29,14 @@ from starforge.operators.joins import broadcast_bounded, decode, fits_broadcast
 from starforge.session import shared_dir
 from starforge.sources import code_lists as cl
 
-# Raw columns that identify one arrival record in the fact.
+# Raw columns that tell the rows of each table apart.
 FACT_SOURCE = ["cicid", "i94yr", "i94mon", "i94port", "i94addr", "arrdate", "depdate", "i94mode", "i94visa"]
+PERSON_SOURCE = ["cicid", "i94cit", "i94res", "biryear", "gender", "insnum", "visatype"]
+FLIGHT_SOURCE = ["cicid", "airline", "admnum", "fltno"]
+TEMPERATURE_SOURCE = ["dt", "average_temperature", "average_temperature_uncertainty", "city", "country"]
+POPULATION_SOURCE = ["city", "state", "state_code", "male_population", "female_population", "number_of_veterans", "foreign_born"]
+RACE_SOURCE = ["city", "state", "race", "race_count"]
+CITY_STATS_SOURCE = ["city", "state", "median_age", "average_household_size"]
 FACT_COLUMNS = [
     "cic_id", "year", "month", "city_code", "state_code", "arrival_date", "departure_date", "mode", "visa_type_code",
 ]
@@ -68,12 +74,13 @@ def arrivals_fact(raw: DataFrame) -> DataFrame:
     return unique_key(arrival_records(raw), "case_id").select("case_id", *FACT_COLUMNS)
 
 
-def person_dim(raw: DataFrame) -> DataFrame:
-    """Traveller dimension: one row per distinct (record id, citizenship, residence, birth year,
-    gender, INS number, visa type), with a unique key.
-    """
-    d = raw.select("cicid", "i94cit", "i94res", "biryear", "gender", "insnum", "visatype").distinct()
-    out = d.select(
+def _keyed(rows: DataFrame, key: str) -> DataFrame:
+    return unique_key(rows, key).select(key, *rows.columns)
+
+
+def person_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Convert the traveller dimension's raw columns; those in ``keep`` follow unchanged."""
+    return raw.select(
         double_to_long(F.col("cicid")).alias("cic_id"),
         double_to_int(F.col("i94cit")).alias("citizen_country"),
         double_to_int(F.col("i94res")).alias("residence_country"),
@@ -81,33 +88,39 @@ def person_dim(raw: DataFrame) -> DataFrame:
         "gender",
         F.col("insnum").alias("ins_num"),
         F.col("visatype").alias("visa_type"),
+        *keep,
     )
-    return unique_key(out, "immi_person_id").select("immi_person_id", *out.columns)
 
 
-def flight_dim(raw: DataFrame) -> DataFrame:
-    """Flight dimension: one row per distinct (record id, airline, admission number, flight number);
-    admission numbers as BIGINT, flight numbers keep leading zeros.
+def person_dim(raw: DataFrame) -> DataFrame:
+    """Traveller dimension: one row per distinct (record id, citizenship, residence, birth year,
+    gender, INS number, visa type), with a unique key.
     """
-    d = raw.select("cicid", "airline", "admnum", "fltno").distinct()
-    out = d.select(
+    return _keyed(person_columns(raw.select(*PERSON_SOURCE).distinct()), "immi_person_id")
+
+
+def flight_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Convert the flight dimension's raw columns; those in ``keep`` follow unchanged."""
+    return raw.select(
         double_to_long(F.col("cicid")).alias("cic_id"),
         "airline",
         double_to_long(F.col("admnum")).alias("admin_num"),
         F.col("fltno").alias("flight_number"),
+        *keep,
     )
-    return unique_key(out, "immi_flight_id").select("immi_flight_id", *out.columns)
 
 
-def temperature_dim(raw: DataFrame, country: str = US) -> DataFrame:
-    """Monthly temperatures of one country's cities with date, year and month."""
-    d = (
-        raw.where(F.col("country") == country)
-        .select("dt", "average_temperature", "average_temperature_uncertainty", "city", "country")
-        .distinct()
-    )
+def flight_dim(raw: DataFrame) -> DataFrame:
+    """Flight dimension: one row per distinct (record id, airline, admission number, flight number);
+    admission numbers as BIGINT, flight numbers keep leading zeros.
+    """
+    return _keyed(flight_columns(raw.select(*FLIGHT_SOURCE).distinct()), "immi_flight_id")
+
+
+def temperature_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Convert the temperature dimension's raw text; columns in ``keep`` follow unchanged."""
     dt = text_to_date(F.col("dt"))
-    return d.select(
+    return raw.select(
         dt.alias("dt"),
         text_to_double(F.col("average_temperature")).alias("avg_temp"),
         text_to_double(F.col("average_temperature_uncertainty")).alias("avg_temp_uncertainty"),
@@ -115,9 +128,15 @@ def temperature_dim(raw: DataFrame, country: str = US) -> DataFrame:
         "country",
         F.year(dt).cast("int").alias("year"),
         F.month(dt).cast("int").alias("month"),
+        *keep,
     )
 
 
+def temperature_dim(raw: DataFrame, country: str = US) -> DataFrame:
+    """Monthly temperatures of one country's cities with date, year and month."""
+    return temperature_columns(raw.where(F.col("country") == country).select(*TEMPERATURE_SOURCE).distinct())
+
+
 def stage_temperatures(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """City temperatures in staging types, repeats kept, and the rows that do not convert.
 
@@ -136,14 +155,9 @@ def stage_temperatures(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, tagged.where("bad_columns != ''")
 
 
-def population_dim(raw: DataFrame) -> DataFrame:
-    """City population dimension: male, female, veteran and foreign-born counts per distinct text row,
-    each under its own name; empty text gives NULL.
-    """
-    d = raw.select(
-        "city", "state", "state_code", "male_population", "female_population", "number_of_veterans", "foreign_born"
-    ).distinct()
-    out = d.select(
+def population_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Convert the population dimension's raw text; columns in ``keep`` follow unchanged."""
+    return raw.select(
         "city",
         "state",
         "state_code",
@@ -151,29 +165,43 @@ def population_dim(raw: DataFrame) -> DataFrame:
         text_to_int(F.col("female_population")).alias("num_female"),
         text_to_int(F.col("number_of_veterans")).alias("num_veterans"),
         text_to_int(F.col("foreign_born")).alias("num_foreign_born"),
+        *keep,
     )
-    return unique_key(out, "demo_pop_id").select("demo_pop_id", *out.columns)
+
+
+def population_dim(raw: DataFrame) -> DataFrame:
+    """City population dimension: male, female, veteran and foreign-born counts per distinct text row,
+    each under its own name; empty text gives NULL.
+    """
+    return _keyed(population_columns(raw.select(*POPULATION_SOURCE).distinct()), "demo_pop_id")
+
+
+def race_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Convert the race dimension's raw text; columns in ``keep`` follow unchanged."""
+    return raw.select("city", "state", "race", text_to_int(F.col("race_count")).alias("num"), *keep)
 
 
 def race_dim(raw: DataFrame) -> DataFrame:
     """People per city and race: one row per distinct (city, state, race, count) text row, the count as
     INT.
     """
-    d = raw.select("city", "state", "race", "race_count").distinct()
-    out = d.select("city", "state", "race", text_to_int(F.col("race_count")).alias("num"))
-    return unique_key(out, "demo_race_id").select("demo_race_id", *out.columns)
+    return _keyed(race_columns(raw.select(*RACE_SOURCE).distinct()), "demo_race_id")
 
 
-def city_stats_dim(raw: DataFrame) -> DataFrame:
-    """Median age and household size per city; names upper-cased after ``distinct``."""
-    d = raw.select("city", "state", "median_age", "average_household_size").distinct()
-    out = d.select(
+def city_stats_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Convert the city figures' raw text, names upper-cased; columns in ``keep`` follow unchanged."""
+    return raw.select(
         F.upper("city").alias("city"),
         F.upper("state").alias("state"),
         text_to_double(F.col("median_age")).alias("median_age"),
         text_to_double(F.col("average_household_size")).alias("avg_household_size"),
+        *keep,
     )
-    return unique_key(out, "demo_stats_id").select("demo_stats_id", *out.columns)
+
+
+def city_stats_dim(raw: DataFrame) -> DataFrame:
+    """Median age and household size per city; names upper-cased after ``distinct``."""
+    return _keyed(city_stats_columns(raw.select(*CITY_STATS_SOURCE).distinct()), "demo_stats_id")
 
 
 def decode_arrivals(raw: DataFrame, lists: DataFrame) -> DataFrame:

@@ -32,9 +32,10 @@ from starforge.operators.sinks import (
 from starforge.operators.tables import append_table, load_staging, read_table, replace_table
 from starforge.plans import arrivals as PA
 from starforge.plans import music as PM
-from starforge.session import default_parallelism, run_dir
+from starforge.session import default_parallelism, run_dir, table_path
 from starforge.sources.files import rows_for_prefix, run_prefix, scan_run_prefix
 from starforge.sources.tables import read_raw
+from starforge.streaming import lake
 
 
 def _try_read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -316,6 +317,18 @@ def write_arrivals_lake(spark: SparkSession, tables: dict, out: str) -> DataFram
     return spark.createDataFrame(rows, "table_name string, row_count bigint, duplicate_rows bigint, passed boolean")
 
 
+def refresh_arrivals_lake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Append what is new in the arrivals, temperature and demographics files under ``root`` to the lake at ``out``.
+
+    Returns ``(table_name, period, rows_added)``; see :func:`starforge.streaming.lake.refresh_arrivals_lake`. The
+    loaded files are tracked in ``out`` itself, so that a later call loads only what has come since.
+    """
+    out = out or run_dir(spark, "growing_lake")
+    # The pattern also fits a table that is one file, which a stream can't take as its folder.
+    paths = {name: f"{table_path(root, name)}*" for name in ("arrivals", "temperatures", "demographics")}
+    return lake.refresh_arrivals_lake(spark, paths, out, f"{out}/_checkpoints")
+
+
 def arrivals_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """Emptiness and duplicate-row checks of the ten arrivals tables, without writing them."""
     tables = PA.star_tables(spark, root)

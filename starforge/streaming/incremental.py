@@ -28,7 +28,7 @@ def file_stream(
     return reader.load(path)
 
 
-def _run(writer, checkpoint: str) -> StreamingQuery:
+def run_available(writer, checkpoint: str) -> StreamingQuery:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -60,7 +60,7 @@ def load_songplays_incremental(
     candidates = M.match_candidates(M.song_catalog(songs, artists)).checkpoint(eager=True)
     events = file_stream(spark, events_path, LOG_EVENTS, fmt, max_files)
     rows = M.songplay_rows(events, candidates=candidates).select(*M.SONGPLAY_COLUMNS, "file_path")
-    return _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    return run_available(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
 
 
 def load_users_incremental(
@@ -84,7 +84,7 @@ def load_users_incremental(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    return _run(state.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    return run_available(state.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def load_arrivals_incremental(
@@ -111,7 +111,7 @@ def load_arrivals_incremental(
         load = batch.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
         facts.write.mode("overwrite").parquet(f"{out}/batch={load}-{batch_id}")
 
-    return _run(records.writeStream.foreachBatch(append_batch), checkpoint)
+    return run_available(records.writeStream.foreachBatch(append_batch), checkpoint)
 
 
 def read_arrivals_increments(spark: SparkSession, out: str) -> DataFrame:
@@ -152,7 +152,7 @@ def load_dimension_incremental(
         fresh = insert_ignore(stored, build(batch), keys, order)
         fresh.select(*(store or fresh.columns)).write.mode("append").parquet(out)
 
-    return _run(source.writeStream.foreachBatch(merge_batch), checkpoint)
+    return run_available(source.writeStream.foreachBatch(merge_batch), checkpoint)
 
 
 def song_rows(batch: DataFrame) -> DataFrame:
