@@ -25,6 +25,7 @@ from starforge.functions.cleaning import (
     text_to_int,
 )
 from starforge.functions.keys import unique_key
+from starforge.operators.fills import drop_missing, fill, is_missing, missing_part
 from starforge.operators.joins import broadcast_bounded, decode, fits_broadcast
 from starforge.session import shared_dir
 from starforge.sources import code_lists as cl
@@ -43,6 +44,7 @@ FACT_COLUMNS = [
 
 US = "United States"
 CATCH_ALL_STATE = "99"
+MODE_NOT_REPORTED = 9
 
 
 def fact_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -204,6 +206,33 @@ def city_stats_dim(raw: DataFrame) -> DataFrame:
     return _keyed(city_stats_columns(raw.select(*CITY_STATS_SOURCE).distinct()), "demo_stats_id")
 
 
+def clean_records(raw: DataFrame, states: DataFrame) -> DataFrame:
+    """Distinct arrival records; an unlisted or missing state becomes the catch-all, a missing mode "not reported"."""
+    codes = states.select(F.col("code").alias("_listed")).distinct()
+    rows = raw.distinct().join(broadcast_bounded(codes), F.col("i94addr") == F.col("_listed"), "left")
+    filled = fill(
+        rows,
+        {
+            "i94addr": F.when(F.col("_listed").isNull() | is_missing(rows, "i94addr"), F.lit(CATCH_ALL_STATE)),
+            "i94mode": F.when(is_missing(rows, "i94mode"), F.lit(MODE_NOT_REPORTED)),
+        },
+    )
+    return filled.drop("_listed")
+
+
+def clean_temperatures(raw: DataFrame) -> DataFrame:
+    """Distinct temperature rows with a valid date and a mean; city names in upper case."""
+    rows = drop_missing(raw.distinct().where(text_to_date(F.col("dt")).isNotNull()), "average_temperature")
+    return fill(rows, {}).withColumn("city", F.upper("city"))
+
+
+def clean_demographics(raw: DataFrame) -> DataFrame:
+    """Distinct demographics rows; one missing population figure follows from the others. Names in upper case."""
+    rows = raw.distinct()
+    filled = fill(rows, missing_part(rows, "male_population", "female_population", "total_population"))
+    return filled.withColumns({"city": F.upper("city"), "state": F.upper("state")})
+
+
 def decode_arrivals(raw: DataFrame, lists: DataFrame) -> DataFrame:
     """Arrival rows (repeats kept) with labels for country, port, state, mode and visa.
 

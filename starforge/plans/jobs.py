@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starforge import specs
+from starforge.models import arrivals as A
 from starforge.models import music as M
 from starforge.operators.dedupe import insert_ignore, upsert_columns
+from starforge.operators.fills import fill_report
 from starforge.operators.quality import DataQualityError, quality_gate, row_checks, union_all
 from starforge.operators.sinks import (
     append_parquet,
@@ -317,6 +319,24 @@ def write_arrivals_lake(spark: SparkSession, tables: dict, out: str) -> DataFram
     return spark.createDataFrame(rows, "table_name string, row_count bigint, duplicate_rows bigint, passed boolean")
 
 
+def clean_arrivals_inputs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the arrivals, temperature and demographics inputs without repeats, missing values dropped or filled.
+
+    Returns ``(table_name, column_name, rows, filled, missing)``. Each stored row names the columns that
+    were filled in it.
+    """
+    out = out or run_dir(spark, "clean_inputs")
+    states = PA.state_codes(spark, root)
+    cleaned = {
+        "arrivals": A.clean_records(read_raw(spark, root, "arrivals"), states),
+        "temperatures": A.clean_temperatures(read_raw(spark, root, "temperatures")),
+        "demographics": A.clean_demographics(read_raw(spark, root, "demographics")),
+    }
+    for name, df in cleaned.items():
+        replace_table(df, f"{out}/{name}")
+    return union_all(fill_report(read_table(spark, f"{out}/{name}"), name) for name in cleaned)
+
+
 def refresh_arrivals_lake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Append what is new in the arrivals, temperature and demographics files under ``root`` to the lake at ``out``.
 
