@@ -9,7 +9,7 @@ split further, so the driver sees a bounded summary at any input size.
 * A NULL text weighs as much as an empty one and shares its group.
 * Rows are never dropped or merged; repeated ids keep their own slots.
 * An empty table gives no rows. With fewer groups than shards, some shards stay empty.
-* One group larger than a fair share has a shard to itself, and the others share the rest evenly.
+* A group larger than a fair share has a shard to itself, after those of the others, which share the rest evenly.
 """
 
 from __future__ import annotations
@@ -64,14 +64,13 @@ def least_capacity(ends: list[int], shards: int, singles: list[bool] | None = No
     return low
 
 
-def fair_share(sizes: list[int], shards: int) -> float:
-    """Bytes of each remaining shard once every range larger than that has a shard of its own."""
-    rest, left = sum(sizes), shards
-    for size in sorted(sizes, reverse=True)[: shards - 1]:
-        if size <= rest / left:
-            break
-        rest, left = rest - size, left - 1
-    return rest / left
+def oversized(sizes: list[int], total: int, shards: int) -> int:
+    """How many of the largest groups (``sizes``, falling) exceed a fair share of what they leave to the others."""
+    for n, size in enumerate(sizes[: shards - 1]):
+        if size * (shards - n) <= total:
+            return n
+        total -= size
+    return min(len(sizes), shards - 1)
 
 
 def even_cuts(ends: list[int], capacity: int, shards: int, share: float) -> list[int]:
@@ -121,8 +120,7 @@ def plan_cuts(groups: DataFrame, shards: int) -> list[int]:
     if not ranges:
         return []
     ends = list(accumulate(r.size for r in ranges))
-    share = fair_share([r.size for r in ranges], shards)
-    cuts = even_cuts(ends, least_capacity(ends, shards), shards, share)
+    cuts = even_cuts(ends, least_capacity(ends, shards), shards, ends[-1] / shards)
     after = [bisect_right(ends, c) for c in cuts[: shards - 1]]
     return [ranges[k].start for k in after if k < len(ranges)]
 
@@ -136,10 +134,16 @@ def into_shards(docs: DataFrame, shards: int) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("grp"),
     )
-    rows = sequence_key(rows, ["grp", "doc_id"], "row", start=0).checkpoint()
-    cuts = plan_cuts(rows.select("grp", "size"), shards)
+    groups = rows.groupBy("grp").agg(F.sum("size").alias("size"))
+    largest = groups.orderBy(F.desc("size"), "grp").limit(shards).collect()
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    alone = [r["grp"] for r in largest[: oversized([r["size"] for r in largest], total, shards)]]
+    shared = shards - len(alone)
+    own_shard = F.coalesce(*(F.when(F.col("grp") == g, F.lit(shared + i)) for i, g in enumerate(alone)), F.lit(0))
+    rows = sequence_key(rows.withColumn("own_shard", own_shard), ["own_shard", "grp", "doc_id"], "row", start=0).checkpoint()
+    cuts = plan_cuts(rows.where("own_shard = 0").select("grp", "size"), shared)
     shard = sum((F.when(F.col("grp") >= c, 1).otherwise(0) for c in cuts), F.lit(0))
-    placed = rows.withColumn("shard", shard.cast("int"))
+    placed = rows.withColumn("shard", F.when(F.col("own_shard") > 0, F.col("own_shard")).otherwise(shard).cast("int"))
     firsts = {r["shard"]: r["first"] for r in placed.groupBy("shard").agg(F.min("row").alias("first")).collect()}
     first = F.coalesce(*(F.when(F.col("shard") == s, F.lit(n)) for s, n in firsts.items()), F.lit(0))
     return placed.select("doc_id", "size", "text_crc32", "shard", (F.col("row") - first).cast("long").alias("slot"))

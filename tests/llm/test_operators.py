@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import accumulate, combinations_with_replacement
 
 import pytest
 import tiktoken
@@ -30,6 +31,12 @@ rng = random.Random(5)
 VOCABULARY = ["".join(rng.choices("abcdeoñé", k=rng.randint(2, 7))) for _ in range(400)]
 
 
+@pytest.fixture(autouse=True)
+def own_seed(request):
+    """Each test draws the same texts, whichever others ran before it."""
+    rng.seed(request.node.name)
+
+
 def prose(n: int) -> str:
     return " ".join(rng.choices(VOCABULARY, k=n))
 
@@ -186,6 +193,27 @@ def test_shards_are_even_and_keep_copies_together(spark, docs):
     assert shards.into_shards(docs, 3).count() == docs.count() and shards.into_shards(docs.limit(0), 3).count() == 0
 
 
+@settings(max_examples=80, deadline=None)
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=9), st.integers(1, 5))
+def test_the_least_capacity_is_the_least_of_all_cuts(sizes, n):
+    ends = list(accumulate(sizes))
+    ways = combinations_with_replacement([0, *ends], n - 1)
+    best = min(max(b - a for a, b in zip((0, *cuts), (*cuts, ends[-1]))) for cuts in ways)
+    assert shards.least_capacity(ends, n) == best
+
+
+def test_larger_groups_have_shards_of_their_own(spark):
+    # Shares of 1,000 bytes: two groups exceed them, the second only once the first is gone.
+    sizes = [2500, 900, *[50] * 32]
+    rows = [(i, f"{i:02}" + "x" * (size - 10)) for i, size in enumerate(sizes)]
+    got = shards.into_shards(spark.createDataFrame(rows, "doc_id long, text string"), 5).collect()
+    total = Counter()
+    for r in got:
+        total[r.shard] += r.size
+    assert sorted(total.values())[-2:] == [900, 2500] and max(sorted(total.values())[:3]) <= 550
+    assert all(sorted(r.slot for r in got if r.shard == s) == list(range(sum(r.shard == s for r in got))) for s in total)
+
+
 # Made-up addresses and numbers.
 PERSONAL = "mail a.b@c.example.org or @x@y.z_q@r.st, 10.0.0.256, 10.0.0.25, 4111 1111 1111 1111, +1 (689) 555-4072, " + "9" * 5000
 
