@@ -8,9 +8,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _context(spark: SparkSession):
@@ -62,6 +63,26 @@ def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
             store.delete(path, True)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let every finished write or query give its shuffle files back at once, not when the driver collects garbage.
+
+    For jobs of many steps that store what the next one reads; the session's setting is restored.
+    """
+    old = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, old)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it from there, which cuts its lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _path_and_store(spark: SparkSession, path: str) -> tuple:
     """The path and its file system as Spark itself reaches them, whatever kind of store it is."""
     sc = spark.sparkContext
