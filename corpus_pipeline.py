@@ -23,8 +23,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without lines that an earlier line matches; those that lose all their words go."""
     words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
-    left = line_dedup.without_repeated_lines(docs.withColumn("_had_words", words))
-    return left.where(words | ~F.col("_had_words")).select(*docs.columns)
+    had_words = "had_words"
+    while had_words in docs.columns:
+        had_words += "_"
+    left = line_dedup.without_repeated_lines(docs.withColumn(had_words, words))
+    return left.where(words | ~F.col(had_words)).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

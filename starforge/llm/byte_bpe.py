@@ -86,6 +86,10 @@ class ByteBpe:
                     ids[:] = [merged[p] if x is None else x for p, x in zip(pieces, ids)]
         return [np.frombuffer(b"".join(ids), dtype="<u4") for ids in packed]
 
+    def forget(self) -> None:
+        """Give back the memory of known pieces, so that an idle worker does not hold it."""
+        self._memory.clear()
+
     def spans(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and end character of each token, where ``ids`` are the tokens of ``text``."""
         data = np.frombuffer(text.encode(), np.uint8)
@@ -135,6 +139,7 @@ def encoder(rank_lines: bytes) -> Column:
                 for k in range(3)
             ]
             yield pa.StructArray.from_arrays(lists, ["token_ids", "starts", "ends"])
+        bpe.forget()
 
     return encode
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.session import shared_dir
+from starforge.llm.rows import numbered
 
 ERROR_RATE = 0.08
 #: Characters of items that one pass over the documents searches for.
@@ -173,11 +173,7 @@ def contaminated(
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """The documents, with all their columns, that hold no benchmark item.
-
-    Rows are told apart by a stored number, since ids may be missing or repeated.
-    """
-    shared_dir(docs.sparkSession)
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    found = contaminated(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark, error_rate)
-    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+    """The documents, with all their columns, that hold no benchmark item; missing and repeated ids do no harm."""
+    rows, row = numbered(docs)
+    found = contaminated(rows.select(F.col(row).alias("doc_id"), "text"), benchmark, error_rate)
+    return rows.join(found.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(*docs.columns)

@@ -13,8 +13,7 @@ Texts are read once for each step rather than kept as tokens, which take more ro
 
 * Lines without a word are kept and match nothing. Upper and lower case count as equal.
 * A line goes if any earlier line matches it, whether or not that one stays.
-* A NULL text stays NULL. Documents without an id come after all others. Rows that repeat an id
-  and its text are treated alike: what one keeps, all keep.
+* A NULL text stays NULL. Documents without an id come after all others, and rows with the same id in any order.
 """
 
 from __future__ import annotations
@@ -22,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.llm.rows import numbered
 from starforge.operators.joins import broadcast_bounded
-from starforge.session import shared_dir
+from starforge.session import releasing_shuffles, run_dir, stored
 
 N_WORDS, PERCENT = 5, 75
 #: White space inside a line, besides the space itself.
@@ -36,18 +36,9 @@ FREQUENT = 1 << 62
 SALTS = 256
 
 
-def document_key() -> Column:
-    """A number for a document's id and text together."""
-    return F.xxhash64("doc_id", "text")
-
-
-def lines_of(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: ``doc`` (key), ``id`` (NULL last), ``line_no``, lower-case ``content`` and its hash ``line``."""
-    exploded = docs.select(
-        document_key().alias("doc"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"),
-        F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "content"),
-    )
+def lines_of(docs: DataFrame, row: str) -> DataFrame:
+    """One row per line with a word: ``id`` (the document's number, from column ``row``), ``line_no``, lower-case ``content`` and its hash ``line``."""
+    exploded = docs.select(F.col(row).alias("id"), F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "content"))
     return exploded.where(F.btrim("content", F.lit(" " + OTHER_SPACE)) != "").withColumn("line", F.xxhash64("content"))
 
 
@@ -110,37 +101,36 @@ def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select(F.col("a").alias("line")).distinct()
 
 
-def near_repeats(lines: DataFrame) -> DataFrame:
+def near_repeats(lines: DataFrame, folder: str) -> DataFrame:
     """``line`` of every line to which a different, earlier line is similar."""
-    tokens = shared_tokens(with_tokens(lines, frequent_tokens(lines))).checkpoint()
-    wanted = broadcast_bounded(tokens.select("at.*").distinct().checkpoint())
-    sets = with_tokens(lines.join(wanted, ["id", "line_no", "line"], "left_semi"), []).dropDuplicates(["line"]).select("line", "tokens").checkpoint()
+    tokens = stored(shared_tokens(with_tokens(lines, frequent_tokens(lines))), f"{folder}/tokens")
+    wanted = broadcast_bounded(stored(tokens.select("at.*").distinct(), f"{folder}/wanted"))
+    sets = with_tokens(lines.join(wanted, ["id", "line_no", "line"], "left_semi"), []).dropDuplicates(["line"])
+    sets = stored(sets.select("line", "tokens"), f"{folder}/sets")
     first = tokens.groupBy("token").agg(F.min("at").alias("at"))
-    pairs = _candidates(tokens, tokens.join(first, ["token", "at"], "left_semi")).checkpoint()
-    found = _matching(pairs, sets).checkpoint()
+    pairs = stored(_candidates(tokens, tokens.join(first, ["token", "at"], "left_semi")), f"{folder}/pairs")
+    found = stored(_matching(pairs, sets), f"{folder}/found")
     rest = tokens.join(found, "line", "left_anti")
-    more = _candidates(rest, tokens).join(pairs, ["a", "b"], "left_anti")
+    more = stored(_candidates(rest, tokens).join(pairs, ["a", "b"], "left_anti"), f"{folder}/more")
     return found.union(_matching(more, sets)).distinct()
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with all their columns; ``text`` keeps only lines that match no earlier line."""
-    shared_dir(docs.sparkSession)
-    lines = lines_of(docs)
-    places = lines.drop("content").checkpoint()
-    firsts = places.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("first"))
-    near = near_repeats(lines).select("line", F.lit(True).alias("near"))
-    known = firsts.join(near, "line", "left").select("line", F.col("first.id").alias("first_id"), F.col("first.line_no").alias("first_no"), "near")
-    known = known.checkpoint()  # a stored side lets Spark split a very common line's rows among tasks
-    again = (F.col("id") > F.col("first_id")) | (F.col("line_no") > F.col("first_no"))
-    dropped = (
-        places.join(known, "line")
-        .where(F.col("near").isNotNull() | again)
-        .groupBy("doc")
-        .agg(F.collect_set("line_no").alias("dropped"))
-    )
-    names = docs.columns
-    whole = docs.select(document_key().alias("doc"), F.struct("*").alias("row")).join(dropped, "doc", "left")
+    spark = docs.sparkSession
+    folder = run_dir(spark, "line_dedup")
+    rows, row = numbered(docs)
+    lines = lines_of(rows, row)
+    with releasing_shuffles(spark):
+        places = stored(lines.drop("content"), f"{folder}/places")
+        firsts = places.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("first"))
+        near = near_repeats(lines, folder).select("line", F.lit(True).alias("near"))
+        known = firsts.join(near, "line", "left").select("line", F.col("first.id").alias("first_id"), F.col("first.line_no").alias("first_no"), "near")
+        known = stored(known, f"{folder}/known")  # a stored side lets Spark split a very common line's rows among tasks
+        again = (F.col("id") > F.col("first_id")) | (F.col("line_no") > F.col("first_no"))
+        dropped = places.join(known, "line").where(F.col("near").isNotNull() | again).groupBy("id").agg(F.collect_set("line_no").alias("dropped"))
+        dropped = stored(dropped, f"{folder}/dropped")
+    whole = rows.select(F.col(row).alias("id"), F.struct("*").alias("row")).join(dropped, "id", "left")
     kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("dropped", i))
     text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    return whole.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in names))
+    return whole.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

@@ -25,9 +25,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.components import components
+from starforge.llm.rows import has_unique_ids, numbered
 from starforge.llm.words import Ngrams, mix, ngram_hashes, word_hashes
 from starforge.operators.joins import broadcast_bounded
-from starforge.session import shared_dir
+from starforge.session import releasing_shuffles, run_dir, stored
 
 N_WORDS, PERCENT = 5, 75
 #: Tokens put last in the first order: the most frequent ones, at most so many.
@@ -195,7 +196,9 @@ def _sets_in_full(docs: DataFrame, sets: DataFrame, keys: DataFrame, percent: in
 
     holders = sets.select("key", "doc_id").join(keys, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     holders = broadcast_bounded(holders.select("doc_id").distinct().checkpoint())
-    texts = docs.select("doc_id", "text").join(holders, "doc_id", "left_semi").select("text")
+    # Texts that only rows without an id hold are found among all such rows.
+    held = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = held.join(holders, F.col("id").eqNullSafe(F.col("doc_id")), "left_semi").select("text")
     schema = "key long, n long, tokens binary, second binary, third binary"
     full = texts.mapInArrow(run, schema)
     return full if unique_ids else full.join(keys, "key", "left_semi").dropDuplicates(["key"])
@@ -221,8 +224,8 @@ def _common(x: np.ndarray, y: np.ndarray) -> int:
     return int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum()) if len(x) and len(y) else 0
 
 
-def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough."""
+def _verified(pairs: DataFrame, full: DataFrame, percent: int, path: str) -> DataFrame:
+    """The pairs whose sets are similar enough; those that pass all orders are stored at ``path`` first."""
 
     def passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -248,7 +251,7 @@ def _verified(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
         right = full.select(F.col("key").alias("b"), *(F.col(c).alias(f"other_{c}") for c in columns))
         return pairs.join(left, "a").join(right, "b")
 
-    possible = with_columns(pairs, "n", "second", "third").mapInArrow(passes, "a long, b long")
+    possible = stored(with_columns(pairs, "n", "second", "third").mapInArrow(passes, "a long, b long"), path)
     return with_columns(possible, "tokens").mapInArrow(similar, "a long, b long")
 
 
@@ -258,26 +261,32 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, n_words: int = N_WOR
     Documents are linked when ``100 * shared >= percent * united`` holds for their token sets; a
     component is named by the smallest ``doc_id`` that links lead to.
     """
-    shared_dir(docs.sparkSession)
-    sets = token_sets(docs, frequent_tokens(docs, n_words), percent, n_words).checkpoint()
-    unique_ids = sets.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty()
-    tokens = shared_tokens(sets).checkpoint()
-    pairs = _pairs_with_first(tokens, percent).checkpoint()
-    full = _sets_in_full(docs, sets, _members(pairs), percent, n_words, unique_ids).checkpoint()
-    links = _verified(pairs, full, percent).checkpoint()
+    with releasing_shuffles(docs.sparkSession):
+        return _similar_groups(docs, run_dir(docs.sparkSession, "similar_groups"), percent, n_words)
+
+
+def _similar_groups(docs: DataFrame, folder: str, percent: int, n_words: int) -> DataFrame:
+    sets = stored(token_sets(docs, frequent_tokens(docs, n_words), percent, n_words), f"{folder}/sets")
+    unique_ids = has_unique_ids(sets)
+    tokens = stored(shared_tokens(sets), f"{folder}/tokens")
+    pairs = stored(_pairs_with_first(tokens, percent), f"{folder}/pairs")
+    full = stored(_sets_in_full(docs, sets, _members(pairs), percent, n_words, unique_ids), f"{folder}/full")
+    links = stored(_verified(pairs, full, percent, f"{folder}/possible"), f"{folder}/links")
 
     roots = components(links)
     grouped = tokens.join(broadcast_bounded(roots), F.col("key") == F.col("node"), "left").select(
         "token", "key", "n", "place", F.coalesce("root", "key").alias("root")
     )
     mixed = grouped.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_tokens = grouped.join(broadcast_bounded(mixed.select("token").checkpoint()), "token", "left_semi").checkpoint()
+    mixed = broadcast_bounded(stored(mixed.select("token"), f"{folder}/mixed"))
+    open_tokens = stored(grouped.join(mixed, "token", "left_semi"), f"{folder}/open")
     between = _pairs_between_groups(open_tokens, percent)
-    more = between.join(pairs, ["a", "b"], "left_anti").checkpoint()
-    wanted = _members(more).checkpoint()
+    more = stored(between.join(pairs, ["a", "b"], "left_anti"), f"{folder}/more")
+    wanted = stored(_members(more), f"{folder}/wanted")
     missing = wanted.join(full.select("key"), "key", "left_anti")
-    added = _sets_in_full(docs, sets, missing, percent, n_words, unique_ids).checkpoint()
-    found = _verified(more, full.join(broadcast_bounded(wanted), "key", "left_semi").union(added), percent)
+    added = stored(_sets_in_full(docs, sets, missing, percent, n_words, unique_ids), f"{folder}/added")
+    both = full.join(broadcast_bounded(wanted), "key", "left_semi").union(added)
+    found = stored(_verified(more, both, percent, f"{folder}/more_possible"), f"{folder}/more_links")
     roots = components(links.union(found))
 
     owned = sets.select("doc_id", "n", "key").join(roots, F.col("key") == F.col("node"), "left")
@@ -287,6 +296,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, n_words: int = N_WOR
 
 
 def one_per_group(docs: DataFrame, percent: int = PERCENT, n_words: int = N_WORDS) -> DataFrame:
-    """The documents, with all their columns, that name their group; documents without id stay."""
-    others = similar_groups(docs, percent, n_words).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document, with all its columns, of each group: the one with the smallest id, or any when none has an id."""
+    rows, row = numbered(docs)
+    groups = similar_groups(rows.select(F.col(row).alias("doc_id"), "text"), percent, n_words)
+    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(row))
+    return rows.join(others, row, "left_anti").select(*docs.columns)

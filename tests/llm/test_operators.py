@@ -95,21 +95,40 @@ def test_similar_groups_equal_all_pairs(docs, nothing):
     assert ngram_join.one_per_group(docs).columns == docs.columns
 
 
+def test_links_lead_through_texts_without_an_id(spark):
+    words = prose(76).split(" ")
+    chain = [(None if i == 1 else i, " ".join(words[8 * i : 8 * i + 60])) for i in range(3)]
+    assert alike(shingles(chain[0][1]), shingles(chain[1][1])) and not alike(shingles(chain[0][1]), shingles(chain[2][1]))
+    frame = spark.createDataFrame([*chain, (7, BASE[0]), (7, BASE[0]), (None, BASE[1]), (None, BASE[1])], "doc_id long, text string")
+    got = {(r.doc_id, r.component_id) for r in ngram_join.similar_groups(frame).collect()}
+    assert got == {(0, 0), (None, 0), (2, 0), (7, 7), (None, None)}
+    left = Counter(tuple(r) for r in ngram_join.one_per_group(frame).collect())
+    assert left == Counter([chain[0], (7, BASE[0]), (None, BASE[1])])
+
+
 def test_repeated_lines_go(docs, nothing):
-    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect() if r.doc_id is not None}
-    seen, want = [], {}
-    for i, text in enumerate(TEXTS):
+    rows = sorted(docs.collect(), key=lambda r: (r.doc_id is None, r.doc_id))
+    seen, want = [], Counter()
+    for r in rows:
         kept = []
-        for line in (text or "").split("\n"):
+        for line in (r.text or "").split("\n"):
             own = shingles(line)
             if not any(alike(own, s) for s in seen):
                 kept.append(line)
             seen.append(own)
-        want[i] = None if text is None else "\n".join(kept)
-    assert got == want
+        want[r.doc_id, None if r.text is None else "\n".join(kept)] += 1
+    assert Counter((r.doc_id, r.text) for r in line_dedup.without_repeated_lines(docs).collect()) == want
     assert line_dedup.without_repeated_lines(nothing).columns == docs.columns
 
 
+def test_lines_at_equal_places_of_rows_without_a_place_of_their_own(spark):
+    # Rows without an id, or with a repeated one, share a line at the same position.
+    texts = [(None, "a b c d e f\nown one"), (None, "a b c d e f\nown two"), (5, "g h i j k l\nx"), (5, "g h i j k l\ny")]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sum("a b c d e f" in r.text for r in got) == 1 and sum("g h i j k l" in r.text for r in got) == 1
+    assert len(got) == 4 and all(r.text for r in got)
+
+
 def test_contamination_allows_edits(spark, docs):
     item = prose(20)
     edited = item[:30] + "zz" + item[34:90] + item[91:]
