@@ -25,13 +25,12 @@ from starforge.operators.sinks import (
     append_parquet,
     read_parquet,
     replace_bucketed,
-    replace_from_itself,
     replace_parquet,
     replace_sorted,
     reset_database,
     reset_tables,
 )
-from starforge.operators.tables import append_table, load_staging, read_table, replace_table
+from starforge.operators.tables import append_table, load_staging, read_table, replace_table, table_exists
 from starforge.plans import arrivals as PA
 from starforge.plans import music as PM
 from starforge.session import default_parallelism, run_dir, table_path
@@ -73,6 +72,7 @@ def load_music_keyed(spark: SparkSession, song_raw: DataFrame, log_raw: DataFram
     songs, artists, time: insert-if-absent (stored rows win, then the first new
     row per key); users: upsert (names kept from the first play, level from the
     latest); songplays: appended with serial ids after the largest stored id.
+    ``users`` changes in one step; read it with :func:`starforge.operators.tables.read_table`.
     """
     paths = {t: f"{out}/{t}" for t in specs.MUSIC_KEYED_TABLES}
     state_path = f"{out}/_state/users"
@@ -92,17 +92,13 @@ def load_music_keyed(spark: SparkSession, song_raw: DataFrame, log_raw: DataFram
     songs = read_parquet(spark, paths["songs"], specs.SONGS)
     artists = read_parquet(spark, paths["artists"], specs.ARTISTS)
 
-    state_old = _try_read(spark, state_path)
+    state_old = read_table(spark, state_path) if table_exists(spark, state_path) else None
     state = upsert_columns(
         state_old, M.user_state(log_raw), "user_id", ["first_name", "last_name", "gender"], ["level"],
         "first_order", "last_order",
     )
-    if state_old is None:
-        replace_parquet(state, state_path)
-    else:
-        replace_from_itself(state, state_path)
-    users = read_parquet(spark, state_path).select(*specs.USERS.fieldNames())
-    replace_parquet(users, paths["users"])
+    replace_table(state, state_path)
+    replace_table(read_table(spark, state_path).select(*specs.USERS.fieldNames()), paths["users"])
 
     time_old = _try_read(spark, paths["time"], specs.TIME)
     new_time = M.time_keyed(log_raw)
@@ -122,7 +118,7 @@ def build_music_keyed(spark: SparkSession, root: str, out: str | None = None) ->
     """Whole keyed load: song files, then event logs, into five keyed tables; row counts."""
     out = out or run_dir(spark, "music_keyed")
     paths = load_music_keyed(spark, read_raw(spark, root, "song_data"), read_raw(spark, root, "log_events"), out)
-    return _count_rows(spark, paths, specs.MUSIC_KEYED_TABLES)
+    return _count_rows(spark, paths | {"users": read_table(spark, paths["users"])}, specs.MUSIC_KEYED_TABLES)
 
 
 # ------------------------------------------------------------------ music, lake

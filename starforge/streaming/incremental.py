@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from starforge.models import arrivals as A
 from starforge.models import music as M
+from starforge.operators.tables import replace_table
 from starforge.session import shared_dir
 from starforge.specs import ARRIVALS, LOG_EVENTS
 
@@ -76,13 +77,14 @@ def load_users_incremental(
     The merge is a streaming aggregation keyed by ``user_id`` (earliest play
     for names, latest for level) whose state lives in the checkpoint, so
     batches arriving out of order, a replayed batch or a restart all converge
-    to the same users.  Each batch publishes the merged table.
+    to the same users.  Each batch publishes the merged table in one step, for
+    :func:`starforge.operators.tables.read_table`; after a stop the old one stays readable.
     """
     events = file_stream(spark, events_path, LOG_EVENTS, fmt, max_files)
     state = M.user_state(events).select("user_id", "first_name", "last_name", "gender", "level")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        replace_table(batch, out)
 
     return run_available(state.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
@@ -147,7 +149,9 @@ def load_dimension_incremental(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         try:
             stored = spark.read.parquet(out)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             stored = None
         fresh = insert_ignore(stored, build(batch), keys, order)
         fresh.select(*(store or fresh.columns)).write.mode("append").parquet(out)

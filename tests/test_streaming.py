@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from starforge.models import music as M
+from starforge.operators.tables import read_table
 from starforge.specs import ARRIVALS, SONG_DATA
 from starforge.streaming import incremental as inc
 
@@ -56,7 +57,7 @@ def test_users_merge_across_batches(spark, tmp_dir):
     write_events(src, "a.json", [dict(event(1000, "7", "free"), firstName="First")])
     inc.load_users_incremental(spark, src, out, chk)
     inc.load_users_incremental(spark, src, out, chk)
-    rows = [tuple(r) for r in spark.read.parquet(out).collect()]
+    rows = [tuple(r) for r in read_table(spark, out).collect()]
     assert rows == [(7, "First", "Lee", "F", "paid")]
 
 
