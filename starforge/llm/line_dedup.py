@@ -42,13 +42,18 @@ def lines_of(docs: DataFrame, row: str) -> DataFrame:
     return exploded.where(F.btrim("content", F.lit(" " + OTHER_SPACE)) != "").withColumn("line", F.xxhash64("content"))
 
 
-def _sequences(content: Column) -> Column:
-    """The five-word sequences of a line as an array of structs; a shorter line has one of all its words."""
+def with_words(lines: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``words``, a column of its own, so that Spark splits each line once and not for each use."""
+    content = F.col("content")
     for space in OTHER_SPACE:
         content = F.replace(content, F.lit(space), F.lit(" "))
-    words = F.array_remove(F.split(content, " "), "")
-    n = F.greatest(F.size(words) - N_WORDS + 1, F.lit(1))
-    return F.arrays_zip(*(F.slice(words, i + 1, n).alias(f"w{i}") for i in range(N_WORDS)))
+    return lines.withColumn("words", F.array_remove(F.split(content, " "), "")).drop("content")
+
+
+def _sequences() -> Column:
+    """The five-word sequences of column ``words`` as an array of structs; a shorter line has one of all its words."""
+    n = F.greatest(F.size("words") - N_WORDS + 1, F.lit(1))
+    return F.arrays_zip(*(F.slice("words", i + 1, n).alias(f"w{i}") for i in range(N_WORDS)))
 
 
 def _token(sequence: Column) -> Column:
@@ -58,31 +63,32 @@ def _token(sequence: Column) -> Column:
 def frequent_tokens(lines: DataFrame) -> list[int]:
     """The most frequent tokens of all lines."""
     # An outer generator: for others Spark derives a filter on the array and would compute it twice.
-    tokens = lines.select(F.explode_outer(_sequences(F.col("content"))).alias("s")).select(_token(F.col("s")).alias("token"))
+    tokens = with_words(lines).select(F.explode_outer(_sequences()).alias("s")).select(_token(F.col("s")).alias("token"))
     top = tokens.select(F.expr(f"approx_top_k(token, {N_FREQUENT}, {TRACKED})").alias("top")).first()["top"]
     return [r["item"] for r in top or [] if r["count"] > 1]
 
 
 def with_tokens(lines: DataFrame, frequent: list[int]) -> DataFrame:
     """Replace ``content`` by ``tokens``, the distinct tokens of the line, the most frequent ones last."""
-    tokens = F.transform(_sequences(F.col("content")), _token)
+    lines = with_words(lines).withColumn("tokens", F.array_distinct(F.transform(_sequences(), _token))).drop("words")
+    tokens = F.col("tokens")
     if frequent:
         often = ", ".join(map(str, frequent))
-        lines = lines.withColumn("raw", tokens)
-        tokens = F.expr(f"transform(raw, t -> if(t in ({often}), t + {FREQUENT}, t))")
-    return lines.withColumn("tokens", F.sort_array(F.array_distinct(tokens))).drop("content", "raw")
+        tokens = F.expr(f"transform(tokens, t -> if(t in ({often}), t + {FREQUENT}, t))")
+    return lines.withColumn("tokens", F.sort_array(tokens))
 
 
 def shared_tokens(tokenized: DataFrame) -> DataFrame:
-    """Prefix tokens that different lines share: ``token``, ``line``, its size ``n``, the token's ``place`` in it, and ``at``, where the line first occurs."""
+    """Prefix tokens that different lines share: ``token``, ``line``, its size ``n`` and the token's ``place`` in it."""
     n = F.size("tokens")
     prefix = F.slice("tokens", F.lit(1), n - F.ceil(n * PERCENT / 100).cast("int") + 1)
-    posts = tokenized.select("id", "line_no", "line", n.alias("n"), F.posexplode_outer(prefix).alias("place", "token"))
+    salt = F.pmod(F.xxhash64("id", "line_no"), F.lit(SALTS)).cast("int")
+    posts = tokenized.select("line", n.alias("n"), salt.alias("salt"), F.posexplode_outer(prefix).alias("place", "token"))
     often = F.col("token") >= FREQUENT
-    same = Window.partitionBy("token", F.when(often, F.pmod(F.xxhash64("id", "line_no"), F.lit(SALTS))))
+    posts = posts.withColumn("salt", F.when(often, F.col("salt")))
+    same = Window.partitionBy("token", "salt")
     ends = posts.select("*", F.min("line").over(same).alias("low"), F.max("line").over(same).alias("high"))
-    first = F.min(F.struct("id", "line_no", "line")).alias("at")
-    return ends.where(often | (F.col("low") != F.col("high"))).groupBy("token", "line").agg(F.min("n").alias("n"), F.min("place").alias("place"), first)
+    return ends.where(often | (F.col("low") != F.col("high"))).groupBy("token", "line").agg(F.min("n").alias("n"), F.min("place").alias("place"))
 
 
 def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -101,9 +107,10 @@ def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select(F.col("a").alias("line")).distinct()
 
 
-def near_repeats(lines: DataFrame, folder: str) -> DataFrame:
-    """``line`` of every line to which a different, earlier line is similar."""
-    tokens = stored(shared_tokens(with_tokens(lines, frequent_tokens(lines))), f"{folder}/tokens")
+def near_repeats(lines: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
+    """``line`` of every line to which a different, earlier line is similar; ``firsts`` tells where each ``line`` first occurs."""
+    at = firsts.select("line", F.struct("first.id", "first.line_no", "line").alias("at"))
+    tokens = stored(shared_tokens(with_tokens(lines, frequent_tokens(lines))).join(at, "line"), f"{folder}/tokens")
     wanted = broadcast_bounded(stored(tokens.select("at.*").distinct(), f"{folder}/wanted"))
     sets = with_tokens(lines.join(wanted, ["id", "line_no", "line"], "left_semi"), []).dropDuplicates(["line"])
     sets = stored(sets.select("line", "tokens"), f"{folder}/sets")
@@ -123,8 +130,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = lines_of(rows, row)
     with releasing_shuffles(spark):
         places = stored(lines.drop("content"), f"{folder}/places")
-        firsts = places.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("first"))
-        near = near_repeats(lines, folder).select("line", F.lit(True).alias("near"))
+        firsts = stored(places.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("first")), f"{folder}/firsts")
+        near = near_repeats(lines, firsts, folder).select("line", F.lit(True).alias("near"))
         known = firsts.join(near, "line", "left").select("line", F.col("first.id").alias("first_id"), F.col("first.line_no").alias("first_no"), "near")
         known = stored(known, f"{folder}/known")  # a stored side lets Spark split a very common line's rows among tasks
         again = (F.col("id") > F.col("first_id")) | (F.col("line_no") > F.col("first_no"))
