@@ -99,9 +99,27 @@ def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return later.join(other, "token").where((F.col("before") < F.col("at")) & possible).select(F.col("line").alias("a"), "b").distinct()
 
 
+def _marks() -> Column:
+    """Four 64-bit numbers for column ``tokens``: each token flips one of the 256 bits."""
+    own = "filter(tokens, t -> (shiftright(t, 6) & 3) = {})"
+    return F.struct(*(F.expr(f"aggregate({own.format(i)}, 0L, (s, t) -> s ^ shiftleft(1L, cast(t & 63 as int)))").alias(f"m{i}") for i in range(4)))
+
+
+def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose marks differ in no more bits than similar sets can differ in tokens.
+
+    A token that only one set has flips one bit, so this loses no similar pair, and few others need their sets compared.
+    """
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("line").alias(side), F.size("tokens").alias(f"n_{side}"), F.col("marks").alias(f"marks_{side}")), side)
+    bits = sum(F.bit_count(F.col(f"marks_a.m{i}").bitwiseXOR(F.col(f"marks_b.m{i}"))) for i in range(4))
+    total = F.col("n_a") + F.col("n_b")
+    return pairs.where(bits <= total - 2 * F.ceil(PERCENT * total / (100 + PERCENT))).select("a", "b")
+
+
 def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``line`` of every first member of a pair whose token sets are similar enough."""
-    both = pairs.join(sets.select(F.col("line").alias("a"), F.col("tokens").alias("x")), "a")
+    both = _possible(pairs, sets).join(sets.select(F.col("line").alias("a"), F.col("tokens").alias("x")), "a")
     both = both.join(sets.select(F.col("line").alias("b"), F.col("tokens").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select(F.col("a").alias("line")).distinct()
@@ -112,8 +130,8 @@ def near_repeats(lines: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
     at = firsts.select("line", F.struct("first.id", "first.line_no", "line").alias("at"))
     tokens = stored(shared_tokens(with_tokens(lines, frequent_tokens(lines))).join(at, "line"), f"{folder}/tokens")
     wanted = broadcast_bounded(stored(tokens.select("at.*").distinct(), f"{folder}/wanted"))
-    sets = with_tokens(lines.join(wanted, ["id", "line_no", "line"], "left_semi"), []).dropDuplicates(["line"])
-    sets = stored(sets.select("line", "tokens"), f"{folder}/sets")
+    sets = with_tokens(lines.join(wanted, ["id", "line_no", "line"], "left_semi"), [])
+    sets = stored(sets.select("line", "tokens", _marks().alias("marks")), f"{folder}/sets")
     first = tokens.groupBy("token").agg(F.min("at").alias("at"))
     pairs = stored(_candidates(tokens, tokens.join(first, ["token", "at"], "left_semi")), f"{folder}/pairs")
     found = stored(_matching(pairs, sets), f"{folder}/found")
