@@ -407,3 +407,18 @@ def code_domain_report(raw: DataFrame, lists: DataFrame) -> DataFrame:
         .otherwise("valid")
     )
     return joined.groupBy("column_name", status.alias("status")).agg(F.sum("n").cast("long").alias("rows"))
+
+
+def stay_outcomes(raw: DataFrame) -> DataFrame:
+    """Arrival records with ``outcome``, how each stay ended, and ``days_late``, the days past the last permitted one.
+
+    Repeated records count once. ``dtaddto`` names the last permitted day as ``mmddyyyy``; any other
+    text ('D/S', an impossible date) or NULL sets no limit. With a limit, a stay is ``on_time``,
+    ``late`` or has ``no_departure`` on record. ``days_late`` is NULL unless the stay is late.
+    """
+    limit = F.when(F.col("dtaddto").rlike(r"\A[0-9]{8}\z"), F.try_to_date("dtaddto", "MMddyyyy"))
+    over = F.datediff(from_sas_date(F.col("depdate")), limit)
+    outcome = (
+        F.when(limit.isNull(), "no_limit").when(over.isNull(), "no_departure").when(over > 0, "late").otherwise("on_time")
+    )
+    return raw.distinct().select("*", outcome.alias("outcome"), F.when(over > 0, over).alias("days_late"))

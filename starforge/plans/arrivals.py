@@ -325,6 +325,29 @@ def top_citizenships(spark: SparkSession, root: str, year: int = 2016, k: int =
     return named.select(_rank(order).alias("rank"), "country_code", "country", "arrivals")
 
 
+def arrivals_by_state_and_citizenship(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival records per state of address and citizenship, with both labels; unlisted states take the catch-all label."""
+    lists = _lists(spark, root)
+    codes = [F.col("i94addr").alias("state_code"), double_to_int(F.col("i94cit")).alias("country_code")]
+    counts = _arrivals(spark, root).groupBy(*codes).agg(F.count(F.lit(1)).alias("arrivals"))
+    named = decode(counts, F.col("state_code"), cl.state_codes(lists), "state", fallback_code=A.CATCH_ALL_STATE)
+    named = decode(named, F.col("country_code"), cl.country_codes(lists), "country")
+    return named.select("state_code", "state", "country_code", "country", "arrivals")
+
+
+def overstays_by_citizenship(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors who left late or have no departure on record, per citizenship and visa type."""
+    stays = A.stay_outcomes(_arrivals(spark, root))
+    outcomes = ["no_limit", "on_time", "late", "no_departure"]
+    counts = stays.groupBy(double_to_int(F.col("i94cit")).alias("country_code"), F.col("visatype").alias("visa_type")).agg(
+        F.count(F.lit(1)).alias("records"),
+        *(F.count_if(F.col("outcome") == o).alias(o) for o in outcomes),
+        F.avg("days_late").alias("mean_days_late"),
+    )
+    named = decode(counts, F.col("country_code"), cl.country_codes(_lists(spark, root)), "country")
+    return named.select("country_code", "country", "visa_type", "records", *outcomes, "mean_days_late")
+
+
 def population_growth(
     spark: SparkSession, root: str, y0: int = 2010, y1: int = 2013, k: int = 5
 ) -> DataFrame:

@@ -26,7 +26,7 @@ PURE = sorted(
         "city_stats_dim", "extract_code_lists", "country_codes", "port_codes", "state_codes", "mode_codes",
         "decode_arrivals", "arrivals_wide", "enrich_ports_by_place", "record_id_conflicts",
         "arrivals_code_domain_report", "arrivals_by_month_state", "stay_length_by_visa", "describe_temperatures",
-        "describe_arrivals_approx", "top_ports", "top_port_trend", "top_citizenships", "population_growth",
+        "describe_arrivals_approx", "top_ports", "top_port_trend", "top_citizenships", "arrivals_by_state_and_citizenship", "overstays_by_citizenship", "population_growth",
         "schema_conformance_report", "missing_values_report", "songs_keyed", "artists_keyed", "users_keyed",
         "time_keyed", "songplays_keyed", "song_catalog", "first_song_per_file", "stage_song_records",
         "stage_log_events", "quarantine_log_rejects", "songs_staged", "artists_staged", "users_staged",
