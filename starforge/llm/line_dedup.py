@@ -3,7 +3,8 @@
 Two lines match when their sets of five-word sequences have a Jaccard similarity of 0.75 or more.
 The join is exact: each line's tokens are put in order of rarity, and similar lines must share one
 of the first few (prefix filter), early enough in both (positional filter), with sizes close
-enough (length filter). Pairs that pass have their sets compared.
+enough (length filter). Pairs that pass have a 256-bit mark of each line compared, which rules out
+most others, and then their sets.
 
 Lines are ordered by document id, then place. Every line is first compared with the earliest
 sharer of each of its prefix tokens; only lines that this leaves unmatched meet the other sharers,
