@@ -3,8 +3,9 @@
 Two lines match when their sets of five-word sequences have a Jaccard similarity of 0.75 or more.
 The join is exact: each line's tokens are put in order of rarity, and similar lines must share one
 of the first few (prefix filter), early enough in both (positional filter), with sizes close
-enough (length filter). Pairs that pass have a 256-bit mark of each line compared, which rules out
-most others, and then their sets.
+enough (length filter). The join on those tokens also compares a 128-bit mark of each line, so that
+lines with only a common phrase never become a pair. Pairs that pass have marks of 256 bits compared,
+and then their sets.
 
 Lines are ordered by document id, then place. Every line is first compared with the earliest
 sharer of each of its prefix tokens; only lines that this leaves unmatched meet the other sharers,
@@ -92,11 +93,19 @@ def shared_tokens(tokenized: DataFrame) -> DataFrame:
     return ends.where(often | (F.col("low") != F.col("high"))).groupBy("token", "line").agg(F.min("n").alias("n"), F.min("place").alias("place"))
 
 
+def _differing(pairs: list[tuple[str, str]]) -> Column:
+    """In how many bits two marks differ, their numbers given as pairs of columns."""
+    return sum(F.bit_count(F.col(x).bitwiseXOR(F.col(y))) for x, y in pairs)
+
+
 def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Distinct pairs (``a`` after ``b``) that share a token early enough for the similarity to be possible."""
-    other = earlier.select("token", F.col("line").alias("b"), F.col("n").alias("m"), F.col("place").alias("q"), F.col("at").alias("before"))
-    need = F.ceil(PERCENT * (F.col("n") + F.col("m")) / (100 + PERCENT))
+    """Distinct pairs (``a`` after ``b``) that share a token early enough, with marks close enough, for the similarity to be possible."""
+    names = {"line": "b", "n": "m", "place": "q", "at": "before", "half_0": "other_0", "half_1": "other_1"}
+    other = earlier.select("token", *(F.col(c).alias(name) for c, name in names.items()))
+    total = F.col("n") + F.col("m")
+    need = F.ceil(PERCENT * total / (100 + PERCENT))
     possible = F.least(F.col("n") - F.col("place"), F.col("m") - F.col("q")) >= need
+    possible &= _differing([("half_0", "other_0"), ("half_1", "other_1")]) <= total - 2 * need
     return later.join(other, "token").where((F.col("before") < F.col("at")) & possible).select(F.col("line").alias("a"), "b").distinct()
 
 
@@ -113,7 +122,7 @@ def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("line").alias(side), F.size("tokens").alias(f"n_{side}"), F.col("marks").alias(f"marks_{side}")), side)
-    bits = sum(F.bit_count(F.col(f"marks_a.m{i}").bitwiseXOR(F.col(f"marks_b.m{i}"))) for i in range(4))
+    bits = _differing([(f"marks_a.m{i}", f"marks_b.m{i}") for i in range(4)])
     total = F.col("n_a") + F.col("n_b")
     return pairs.where(bits <= total - 2 * F.ceil(PERCENT * total / (100 + PERCENT))).select("a", "b")
 
@@ -133,6 +142,9 @@ def near_repeats(lines: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
     wanted = broadcast_bounded(stored(tokens.select("at.*").distinct(), f"{folder}/wanted"))
     sets = with_tokens(lines.join(wanted, ["id", "line_no", "line"], "left_semi"), [])
     sets = stored(sets.select("line", "tokens", _marks().alias("marks")), f"{folder}/sets")
+    # Folding a mark in two gives the mark of half as many bits.
+    halves = [F.col(f"marks.m{i}").bitwiseXOR(F.col(f"marks.m{i + 2}")).alias(f"half_{i}") for i in range(2)]
+    tokens = stored(tokens.join(sets.select("line", *halves), "line"), f"{folder}/marked")
     first = tokens.groupBy("token").agg(F.min("at").alias("at"))
     pairs = stored(_candidates(tokens, tokens.join(first, ["token", "at"], "left_semi")), f"{folder}/pairs")
     found = stored(_matching(pairs, sets), f"{folder}/found")

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starforge.llm import (
@@ -129,6 +130,20 @@ def test_lines_at_equal_places_of_rows_without_a_place_of_their_own(spark):
     assert len(got) == 4 and all(r.text for r in got)
 
 
+def test_lines_with_only_a_common_phrase_are_no_pair(spark):
+    # Made-up lines: all share one phrase, and one repeats another but for its last word.
+    lines = ["one common phrase of words " + " ".join(f"w{i}x{k}" for k in range(30)) for i in range(40)]
+    lines.append(lines[7][:-2] + "new")
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    split = line_dedup.with_tokens(line_dedup.lines_of(docs, "doc_id"), [])
+    halves = [F.expr(f"marks.m{i} ^ marks.m{i + 2}").alias(f"half_{i}") for i in range(2)]
+    sets = split.select("*", F.size("tokens").alias("n"), F.struct("id", "line_no", "line").alias("at"), line_dedup._marks().alias("marks"))
+    posts = sets.select("line", "n", "at", *halves, F.lit(0).alias("place"), F.explode("tokens").alias("token"))
+    assert line_dedup._candidates(posts, posts).count() == 1
+    left = line_dedup.without_repeated_lines(docs).where("text != ''").collect()
+    assert {r.doc_id for r in left} == set(range(40))
+
+
 def test_contamination_allows_edits(spark, docs):
     item = prose(20)
     edited = item[:30] + "zz" + item[34:90] + item[91:]
