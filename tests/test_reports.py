@@ -5,11 +5,14 @@ import os
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from starforge.models import music as M
 from starforge.operators.quality import DataQualityError
 from starforge.operators.tables import read_table
 from starforge.plans import arrivals as PA
 from starforge.plans import jobs
+from starforge.plans import music as PM
 from starforge.specs import LOG_EVENTS, SONG_DATA
 from tests.conftest import data_dir
 
@@ -97,3 +100,18 @@ def test_refresh_reads_the_hour_from_an_event_tree(spark, tmp_dir):
     got = jobs.refresh_music_periodic(spark, root, f"{tmp_dir}/wh", "2018-11-04T03", events_root=f"{tmp_dir}/tree")
     assert {r["table_name"]: r["rows"] for r in got.collect()}["users"] == 1
     assert read_table(spark, f"{tmp_dir}/wh/users").first()["user_id"] == 7
+
+
+def test_plays_without_a_song_are_spread_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(M, "MATCH_BROADCAST_ROWS", 0)
+    confs = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in confs}
+    try:
+        for name, value in confs.items():
+            spark.conf.set(name, value)
+        wide = PM.songplays_wide(spark, os.path.join(data_dir(), "sf0.001"))
+        unmatched = wide.where("song_id IS NULL").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert len(unmatched) > 1
