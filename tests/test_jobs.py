@@ -29,6 +29,12 @@ def test_lake_rerun_replaces(spark, tmp_dir):
     assert first == second
 
 
+def test_many_song_folders_are_written_by_several_tasks(spark, tmp_dir):
+    jobs.build_music_lake(spark, ROOT, out=tmp_dir)
+    tasks = {name.split("-")[1] for _, _, files in os.walk(f"{tmp_dir}/songs") for name in files if name.startswith("part-")}
+    assert len(tasks) > 1
+
+
 def test_arrivals_lake_checks(spark, tmp_dir):
     report = {r["table_name"]: r for r in jobs.build_arrivals_lake(spark, ROOT, out=tmp_dir).collect()}
     assert len(report) == 10
