@@ -3,13 +3,13 @@
 Two lines match when their sets of five-word sequences have a Jaccard similarity of 0.75 or more.
 The join is exact: each line's tokens are put in order of rarity, and similar lines must share one
 of the first few (prefix filter), early enough in both (positional filter), with sizes close
-enough (length filter). The join on those tokens also compares a 128-bit mark of each line, so that
-lines with only a common phrase never become a pair. Pairs that pass have marks of 256 bits compared,
-and then their sets.
+enough (length filter). Each token travels with a 128-bit mark of its line, so that lines with only
+a common phrase never become a pair. Pairs that pass have marks of 256 bits compared, and then their sets.
 
-Lines are ordered by document id, then place. Every line is first compared with the earliest
-sharer of each of its prefix tokens; only lines that this leaves unmatched meet the other sharers,
-so many variants of one line never expand into all their pairs.
+Lines are ordered by document id, then place. The few sharers of a usual token are compared where the
+token brings them together, and only possible pairs are stored. Where many lines share a token,
+each is first compared with the earliest; only lines that this leaves unmatched meet the other sharers, so
+many variants of one line never expand into all their pairs.
 
 Texts are read once for each step rather than kept as tokens, which take more room than the texts.
 
@@ -20,6 +20,8 @@ Texts are read once for each step rather than kept as tokens, which take more ro
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,10 @@ N_FREQUENT, TRACKED = 4096, 65_536
 FREQUENT = 1 << 62
 #: Sharers of a frequent token are dealt to so many tasks.
 SALTS = 256
+#: Up to so many sharers of a token are compared where they meet.
+FEW = 16
+#: Copies of at most so many lines are left out before lines are compared.
+MAX_COMMON = 200_000
 
 
 def lines_of(docs: DataFrame, row: str) -> DataFrame:
@@ -80,39 +86,69 @@ def with_tokens(lines: DataFrame, frequent: list[int]) -> DataFrame:
     return lines.withColumn("tokens", F.sort_array(tokens))
 
 
-def shared_tokens(tokenized: DataFrame) -> DataFrame:
-    """Prefix tokens that different lines share: ``token``, ``line``, its size ``n`` and the token's ``place`` in it."""
+def without_common_copies(lines: DataFrame, firsts: DataFrame, n_lines: int) -> DataFrame:
+    """The lines, with only the first copy of each very common one; the copies of other lines stay."""
+    # So many lines at the most can have more than their share of copies, however long the corpus is.
+    common = firsts.where(F.col("copies") > F.greatest(F.lit(n_lines / MAX_COMMON), F.lit(1.0))).select("line", "first")
+    lines = lines.join(F.broadcast(common), "line", "left")
+    return lines.where(F.col("first").isNull() | (F.col("first") == F.struct("id", "line_no"))).drop("first")
+
+
+def close_sharers(tokenized: DataFrame) -> DataFrame:
+    """Prefix tokens of the lines (``at``: id and line number) that may have a similar line before them.
+
+    ``before`` lists all earlier lines that share the token and may be similar, if few share it. Of a token that
+    many lines share, every sharer is returned, with ``before`` NULL. A ``token`` comes with the line's size ``n``, the
+    token's ``place`` in it, and the mark ``half_0``, ``half_1``.
+    """
     n = F.size("tokens")
     prefix = F.slice("tokens", F.lit(1), n - F.ceil(n * PERCENT / 100).cast("int") + 1)
     salt = F.pmod(F.xxhash64("id", "line_no"), F.lit(SALTS)).cast("int")
-    posts = tokenized.select("line", n.alias("n"), salt.alias("salt"), F.posexplode_outer(prefix).alias("place", "token"))
+    # Marks are made before the tokens become rows, once for each line.
+    marked = tokenized.select("id", "line_no", n.alias("n"), *_bits(2), prefix.alias("prefix"))
+    posts = marked.select("id", "line_no", "n", "half_0", "half_1", F.posexplode_outer("prefix").alias("place", "token"))
     often = F.col("token") >= FREQUENT
-    posts = posts.withColumn("salt", F.when(often, F.col("salt")))
-    same = Window.partitionBy("token", "salt")
-    ends = posts.select("*", F.min("line").over(same).alias("low"), F.max("line").over(same).alias("high"))
-    return ends.where(often | (F.col("low") != F.col("high"))).groupBy("token", "line").agg(F.min("n").alias("n"), F.min("place").alias("place"))
+    posts = posts.withColumn("salt", F.when(often, salt))
+    ordered = Window.partitionBy("token", "salt").orderBy("id", "line_no")
+    sharers = F.count("*").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    posts = posts.withColumn("sharers", sharers).withColumn("many", often | (F.col("sharers") > FEW)).where("many OR sharers > 1")
+    mine = F.struct(F.struct("id", "line_no").alias("at"), "n", "place", "half_0", "half_1")
+    posts = posts.withColumn("others", F.collect_list(mine).over(ordered.rowsBetween(1 - FEW, -1)))
+    close = F.transform(F.filter("others", lambda other: _may_match(F.col, other.getField)), lambda other: other["at"])
+    posts = posts.select("token", F.col("many"), mine.alias("own"), F.when(~F.col("many"), close).alias("before"))
+    return posts.where(F.col("many") | (F.size("before") > 0)).select("token", "own.*", "before")
+
+
+def _differing(pairs: list[tuple[Column, Column]]) -> Column:
+    """In how many bits two marks differ, their numbers given as pairs of columns."""
+    return sum(F.bit_count(x.bitwiseXOR(y)) for x, y in pairs)
 
 
-def _differing(pairs: list[tuple[str, str]]) -> Column:
-    """In how many bits two marks differ, their numbers given as pairs of columns."""
-    return sum(F.bit_count(F.col(x).bitwiseXOR(F.col(y))) for x, y in pairs)
+def _may_match(mine: Callable[[str], Column], other: Callable[[str], Column]) -> Column:
+    """True when two lines share a token early enough, with marks close enough, for the similarity to be possible."""
+    total = mine("n") + other("n")
+    need = F.ceil(PERCENT * total / (100 + PERCENT))
+    early = F.least(mine("n") - mine("place"), other("n") - other("place")) >= need
+    return early & (_differing([(mine(c), other(c)) for c in ("half_0", "half_1")]) <= total - 2 * need)
 
 
 def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Distinct pairs (``a`` after ``b``) that share a token early enough, with marks close enough, for the similarity to be possible."""
-    names = {"line": "b", "n": "m", "place": "q", "at": "before", "half_0": "other_0", "half_1": "other_1"}
-    other = earlier.select("token", *(F.col(c).alias(name) for c, name in names.items()))
-    total = F.col("n") + F.col("m")
-    need = F.ceil(PERCENT * total / (100 + PERCENT))
-    possible = F.least(F.col("n") - F.col("place"), F.col("m") - F.col("q")) >= need
-    possible &= _differing([("half_0", "other_0"), ("half_1", "other_1")]) <= total - 2 * need
-    return later.join(other, "token").where((F.col("before") < F.col("at")) & possible).select(F.col("line").alias("a"), "b").distinct()
+    """Distinct pairs (``a`` after ``b``) of lines that share a token and may be similar."""
+    other = earlier.select("token", *(F.col(c).alias(f"other_{c}") for c in ("at", "n", "place", "half_0", "half_1")))
+    possible = _may_match(F.col, lambda c: F.col(f"other_{c}"))
+    return later.join(other, "token").where((F.col("other_at") < F.col("at")) & possible).select(F.col("at").alias("a"), F.col("other_at").alias("b")).distinct()
+
+
+def _bits(n: int) -> list[Column]:
+    """``n`` 64-bit numbers, a power of two, for column ``tokens``: each token flips one of their bits."""
+    own = f"filter(tokens, t -> (shiftright(t, 6) & {n - 1}) = {{}})"
+    name = {2: "half_", 4: "m"}[n]
+    return [F.expr(f"aggregate({own.format(i)}, 0L, (s, t) -> s ^ shiftleft(1L, cast(t & 63 as int)))").alias(f"{name}{i}") for i in range(n)]
 
 
 def _marks() -> Column:
-    """Four 64-bit numbers for column ``tokens``: each token flips one of the 256 bits."""
-    own = "filter(tokens, t -> (shiftright(t, 6) & 3) = {})"
-    return F.struct(*(F.expr(f"aggregate({own.format(i)}, 0L, (s, t) -> s ^ shiftleft(1L, cast(t & 63 as int)))").alias(f"m{i}") for i in range(4)))
+    """A mark of 256 bits for column ``tokens``."""
+    return F.struct(*_bits(4))
 
 
 def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -121,36 +157,38 @@ def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     A token that only one set has flips one bit, so this loses no similar pair, and few others need their sets compared.
     """
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("line").alias(side), F.size("tokens").alias(f"n_{side}"), F.col("marks").alias(f"marks_{side}")), side)
-    bits = _differing([(f"marks_a.m{i}", f"marks_b.m{i}") for i in range(4)])
+        pairs = pairs.join(sets.select(F.col("at").alias(side), F.size("tokens").alias(f"n_{side}"), F.col("marks").alias(f"marks_{side}")), side)
+    bits = _differing([(F.col(f"marks_a.m{i}"), F.col(f"marks_b.m{i}")) for i in range(4)])
     total = F.col("n_a") + F.col("n_b")
     return pairs.where(bits <= total - 2 * F.ceil(PERCENT * total / (100 + PERCENT))).select("a", "b")
 
 
 def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``line`` of every first member of a pair whose token sets are similar enough."""
-    both = _possible(pairs, sets).join(sets.select(F.col("line").alias("a"), F.col("tokens").alias("x")), "a")
-    both = both.join(sets.select(F.col("line").alias("b"), F.col("tokens").alias("y")), "b")
+    """``at`` of every first member of a pair whose token sets are similar enough."""
+    both = _possible(pairs, sets).join(sets.select(F.col("at").alias("a"), F.col("tokens").alias("x")), "a")
+    both = both.join(sets.select(F.col("at").alias("b"), F.col("tokens").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select(F.col("a").alias("line")).distinct()
-
-
-def near_repeats(lines: DataFrame, firsts: DataFrame, folder: str) -> DataFrame:
-    """``line`` of every line to which a different, earlier line is similar; ``firsts`` tells where each ``line`` first occurs."""
-    at = firsts.select("line", F.struct("first.id", "first.line_no", "line").alias("at"))
-    tokens = stored(shared_tokens(with_tokens(lines, frequent_tokens(lines))).join(at, "line"), f"{folder}/tokens")
-    wanted = broadcast_bounded(stored(tokens.select("at.*").distinct(), f"{folder}/wanted"))
-    sets = with_tokens(lines.join(wanted, ["id", "line_no", "line"], "left_semi"), [])
-    sets = stored(sets.select("line", "tokens", _marks().alias("marks")), f"{folder}/sets")
-    # Folding a mark in two gives the mark of half as many bits.
-    halves = [F.col(f"marks.m{i}").bitwiseXOR(F.col(f"marks.m{i + 2}")).alias(f"half_{i}") for i in range(2)]
-    tokens = stored(tokens.join(sets.select("line", *halves), "line"), f"{folder}/marked")
-    first = tokens.groupBy("token").agg(F.min("at").alias("at"))
-    pairs = stored(_candidates(tokens, tokens.join(first, ["token", "at"], "left_semi")), f"{folder}/pairs")
-    found = stored(_matching(pairs, sets), f"{folder}/found")
-    rest = tokens.join(found, "line", "left_anti")
-    more = stored(_candidates(rest, tokens).join(pairs, ["a", "b"], "left_anti"), f"{folder}/more")
-    return found.union(_matching(more, sets)).distinct()
+    return both.where(100 * shared >= PERCENT * (F.size("x") + F.size("y") - shared)).select(F.col("a").alias("at")).distinct()
+
+
+def _sets_of(pairs: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """``at``, ``tokens`` and ``marks`` of every line in ``pairs``, stored."""
+    wanted = stored(pairs.select("a.*").union(pairs.select("b.*")).distinct(), f"{folder}_wanted")
+    sets = with_tokens(lines.join(broadcast_bounded(wanted), ["id", "line_no"], "left_semi"), [])
+    return stored(sets.select(F.struct("id", "line_no").alias("at"), "tokens", _marks().alias("marks")), folder)
+
+
+def near_repeats(lines: DataFrame, folder: str) -> DataFrame:
+    """``at`` (id and line number) of every line to which an earlier one is similar."""
+    tokens = stored(close_sharers(with_tokens(lines, frequent_tokens(lines))), f"{folder}/tokens")
+    many = tokens.where("before IS NULL")
+    first = many.groupBy("token").agg(F.min("at").alias("at"))
+    pairs = tokens.select(F.col("at").alias("a"), F.explode("before").alias("b"))
+    pairs = stored(pairs.union(_candidates(many, many.join(first, ["token", "at"], "left_semi"))).distinct(), f"{folder}/pairs")
+    found = stored(_matching(pairs, _sets_of(pairs, lines, f"{folder}/sets")), f"{folder}/found")
+    rest = many.join(found, "at", "left_anti")
+    more = stored(_candidates(rest, many).join(pairs, ["a", "b"], "left_anti"), f"{folder}/more")
+    return found.union(_matching(more, _sets_of(more, lines, f"{folder}/more_sets"))).distinct()
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -161,13 +199,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = lines_of(rows, row)
     with releasing_shuffles(spark):
         places = stored(lines.drop("content"), f"{folder}/places")
-        firsts = stored(places.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("first")), f"{folder}/firsts")
-        near = near_repeats(lines, firsts, folder).select("line", F.lit(True).alias("near"))
-        known = firsts.join(near, "line", "left").select("line", F.col("first.id").alias("first_id"), F.col("first.line_no").alias("first_no"), "near")
-        known = stored(known, f"{folder}/known")  # a stored side lets Spark split a very common line's rows among tasks
-        again = (F.col("id") > F.col("first_id")) | (F.col("line_no") > F.col("first_no"))
-        dropped = places.join(known, "line").where(F.col("near").isNotNull() | again).groupBy("id").agg(F.collect_set("line_no").alias("dropped"))
-        dropped = stored(dropped, f"{folder}/dropped")
+        firsts = places.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("copies"))
+        firsts = stored(firsts.where("copies > 1"), f"{folder}/firsts")  # a stored side lets Spark split a very common line's rows among tasks
+        near = near_repeats(without_common_copies(lines, firsts, places.count()), folder).select("at.*")
+        again = places.join(firsts, "line").where(F.struct("id", "line_no") > F.col("first")).select("id", "line_no")
+        dropped = stored(again.union(near).groupBy("id").agg(F.collect_set("line_no").alias("dropped")), f"{folder}/dropped")
     whole = rows.select(F.col(row).alias("id"), F.struct("*").alias("row")).join(dropped, "id", "left")
     kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("dropped", i))
     text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
