@@ -2,12 +2,15 @@
 
 Two sets with similarity ``t`` must share a token among the first ``n - ceil(t * n) + 1`` of each,
 in whatever global order the tokens are put. The first order puts frequent tokens last, and a join
-on its prefixes gives candidates. These must also agree under two more, independent orders, whose
-prefixes bound the overlap from above. Only pairs that pass all orders have their sets compared.
+on its prefixes gives candidates. Their marks, 512 bits for each set, must be close, and they must
+agree under two more, independent orders, whose prefixes bound the overlap from above. Only pairs
+that pass all this have their sets compared.
 
-Equal sets count as one. Within the sharers of a token, all are first compared with one of them;
-what that links needs no further pairs, so groups of copies never expand into all their pairs.
-Afterwards only pairs between different groups remain, and each of them is examined.
+Equal sets count as one. Within the sharers of a token, all are first compared with one of them,
+which differs from token to token; what that links needs no further pairs, so groups of copies never
+expand into all their pairs. Afterwards only pairs between different groups remain. Each of them is
+examined, and marks are compared where they meet, so that texts with only a common passage never
+become a pair.
 
 * A NULL or empty text has no tokens, similarity to nothing, and a group of its own.
 * A text shorter than ``n`` words has one token, its whole word sequence.
@@ -36,6 +39,8 @@ MAX_FREQUENT = 262_144
 #: A task reports a token as frequent when it sees it so often among so many.
 MIN_SEEN, GATHER = 3, 4_000_000
 FREQUENT = 1 << 62
+#: A mark has so many 64-bit numbers.
+MARK = 8
 
 _U = np.uint64
 
@@ -76,6 +81,13 @@ def _set_keys(tokens: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> np.nd
     return mix(sums[ends] - sums[ends - sizes]).view(np.int64)
 
 
+def _marks(tokens: np.ndarray, owner: np.ndarray, n_texts: int) -> pa.ListArray:
+    """The mark of each text's set: every token flips one bit, so marks differ in no more bits than sets in tokens."""
+    marks = np.zeros(n_texts * MARK, np.uint64)
+    np.bitwise_xor.at(marks, owner * MARK + (tokens >> _U(6)).astype(np.int64) % MARK, _U(1) << (tokens & _U(63)))
+    return pa.ListArray.from_arrays(np.arange(n_texts + 1, dtype=np.int32) * MARK, marks.view(np.int64))
+
+
 def frequent_tokens(texts: DataFrame, n_words: int = N_WORDS) -> np.ndarray:
     """The most frequent tokens of the corpus, sorted."""
 
@@ -102,7 +114,7 @@ def frequent_tokens(texts: DataFrame, n_words: int = N_WORDS) -> np.ndarray:
 
 
 def token_sets(docs: DataFrame, frequent: np.ndarray, percent: int = PERCENT, n_words: int = N_WORDS) -> DataFrame:
-    """``doc_id``, ``key`` of the token set (NULL if empty), its size ``n`` and its ``prefix`` in the first order."""
+    """``doc_id``, ``key`` of the token set (NULL if empty), its size ``n``, its ``prefix`` in the first order and its ``mark``."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +138,11 @@ def token_sets(docs: DataFrame, frequent: np.ndarray, percent: int = PERCENT, n_
                     pa.array(_set_keys(tokens, owner, sizes), mask=sizes == 0),
                     pa.array(sizes),
                     pa.ListArray.from_arrays(bounds, prefix.view(np.int64)),
+                    _marks(tokens, owner, len(sizes)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n", "prefix"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n", "prefix", "mark"])
 
-    schema = "doc_id long, key long, n long, prefix array<long>"
+    schema = "doc_id long, key long, n long, prefix array<long>, mark array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
@@ -138,16 +151,26 @@ def _least_overlap(percent: int) -> Column:
     return F.ceil(percent * (F.col("n") + F.col("other_n")) / (100 + percent))
 
 
+def _turned(key: str) -> Column:
+    """``key`` with its top bits flipped by the token: eight orders of the keys, and from the result the key again."""
+    return F.col(key).bitwiseXOR(F.shiftleft("token", 61))
+
+
 def shared_tokens(sets: DataFrame) -> DataFrame:
-    """Prefix tokens that different sets share: ``token``, ``key``, ``n``, ``place``, and ``first``, those three of the token's least key."""
-    posts = sets.select("key", "n", F.posexplode("prefix").alias("place", "token")).select("token", F.struct("key", "n", "place").alias("post"))
+    """Prefix tokens that different sets share: ``token``, ``key``, ``n``, ``place``, and ``first``, those three of one of the sharers.
+
+    The first sharer has the least key in one of eight orders, so that large groups are compared with several of their members.
+    """
+    posts = sets.select("key", "n", F.posexplode("prefix").alias("place", "token"))
+    posts = posts.select("token", F.struct(_turned("key").alias("key"), "n", "place").alias("post"))
     mine = Window.partitionBy("token")
     first, last = F.min("post"), F.max("post")
     few = posts.where(F.col("token") < FREQUENT).select("*", first.over(mine).alias("first"), last.over(mine).alias("last"))
     many = posts.where(F.col("token") >= FREQUENT).groupBy("token", F.col("post.key")).agg(first.alias("post")).drop("key")
     ends = many.groupBy("token").agg(first.alias("first"), last.alias("last"))
-    both = few.union(many.join(ends, "token").select(few.columns))
-    return both.where(F.col("first.key") != F.col("last.key")).select("token", "post.*", "first")
+    both = few.union(many.join(ends, "token").select(few.columns)).where(F.col("first.key") != F.col("last.key"))
+    own, other = ((_turned(f"{c}.key").alias("key"), f"{c}.n", f"{c}.place") for c in ("post", "first"))
+    return both.select("token", *own, F.struct(*other).alias("first"))
 
 
 def _possible(percent: int) -> Column:
@@ -155,17 +178,31 @@ def _possible(percent: int) -> Column:
     return F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place")) >= _least_overlap(percent)
 
 
+def _close(percent: int) -> Column:
+    """True when the marks differ in no more bits than similar sets can differ in tokens."""
+    bits = sum(F.bit_count(F.col("mark")[i].bitwiseXOR(F.col("other_mark")[i])) for i in range(MARK))
+    return bits <= F.col("n") + F.col("other_n") - 2 * _least_overlap(percent)
+
+
+def _close_pairs(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose marks are close enough for the similarity to be possible."""
+    left = marks.select(F.col("key").alias("a"), "n", "mark")
+    right = marks.select(F.col("key").alias("b"), F.col("n").alias("other_n"), F.col("mark").alias("other_mark"))
+    return pairs.join(left, "a").join(right, "b").where(_close(percent)).select("a", "b")
+
+
 def _pairs_with_first(tokens: DataFrame, percent: int) -> DataFrame:
     """Distinct candidates (``a`` < ``b``) of every set with the first sharer of each of its tokens; needs no join."""
     both = tokens.select("key", "n", "place", *(F.col(f"first.{c}").alias(f"other_{c}") for c in ("key", "n", "place")))
-    return both.where((F.col("key") != F.col("other_key")) & _possible(percent)).select(F.col("other_key").alias("a"), F.col("key").alias("b")).distinct()
+    both = both.where((F.col("key") != F.col("other_key")) & _possible(percent))
+    return both.select(F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b")).distinct()
 
 
 def _pairs_between_groups(tokens: DataFrame, percent: int) -> DataFrame:
-    """Distinct candidates (``a`` < ``b``) of sets that share a token and differ in ``root``."""
+    """Distinct candidates (``a`` < ``b``) of sets that share a token, have close marks and differ in ``root``."""
     other = tokens.select("token", *(F.col(c).alias(f"other_{c}") for c in tokens.columns if c != "token"))
     apart = (F.col("root") != F.col("other_root")) & (F.col("key") < F.col("other_key"))
-    return tokens.join(other, "token").where(apart & _possible(percent)).select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct()
+    return tokens.join(other, "token").where(apart & _possible(percent) & _close(percent)).select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct()
 
 
 def _members(pairs: DataFrame) -> DataFrame:
@@ -269,17 +306,21 @@ def _similar_groups(docs: DataFrame, folder: str, percent: int, n_words: int) ->
     sets = stored(token_sets(docs, frequent_tokens(docs, n_words), percent, n_words), f"{folder}/sets")
     unique_ids = has_unique_ids(sets)
     tokens = stored(shared_tokens(sets), f"{folder}/tokens")
-    pairs = stored(_pairs_with_first(tokens, percent), f"{folder}/pairs")
+    marks = stored(sets.where(F.col("key").isNotNull()).select("key", "n", "mark").dropDuplicates(["key"]), f"{folder}/marks")
+    pairs = stored(_close_pairs(_pairs_with_first(tokens, percent), marks, percent), f"{folder}/pairs")
     full = stored(_sets_in_full(docs, sets, _members(pairs), percent, n_words, unique_ids), f"{folder}/full")
     links = stored(_verified(pairs, full, percent, f"{folder}/possible"), f"{folder}/links")
 
     roots = components(links)
-    grouped = tokens.join(broadcast_bounded(roots), F.col("key") == F.col("node"), "left").select(
+    # Every sharer of a token has met the first one; what is left are the others among themselves.
+    others = tokens.where(F.col("key") != F.col("first.key")).drop("first")
+    grouped = others.join(broadcast_bounded(roots), F.col("key") == F.col("node"), "left").select(
         "token", "key", "n", "place", F.coalesce("root", "key").alias("root")
     )
     mixed = grouped.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     mixed = broadcast_bounded(stored(mixed.select("token"), f"{folder}/mixed"))
-    open_tokens = stored(grouped.join(mixed, "token", "left_semi"), f"{folder}/open")
+    open_tokens = grouped.join(mixed, "token", "left_semi").join(marks.select("key", "mark"), "key")
+    open_tokens = stored(open_tokens, f"{folder}/open")
     between = _pairs_between_groups(open_tokens, percent)
     more = stored(between.join(pairs, ["a", "b"], "left_anti"), f"{folder}/more")
     wanted = stored(_members(more), f"{folder}/wanted")

@@ -107,6 +107,39 @@ def test_links_lead_through_texts_without_an_id(spark):
     assert left == Counter([chain[0], (7, BASE[0]), (None, BASE[1])])
 
 
+def test_texts_with_only_a_common_passage_are_no_pair(spark):
+    # Made-up texts: all share one passage, and one repeats another but for its last word.
+    passage = " ".join(f"common{k}" for k in range(20))
+    texts = [passage + " " + " ".join(f"w{i}x{k}" for k in range(30)) for i in range(40)]
+    texts.append(texts[7] + "new")
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = ngram_join.token_sets(frame, ngram_join.frequent_tokens(frame.limit(0)))
+    posts = sets.select("key", "n", "mark", F.col("key").alias("root"), F.posexplode("prefix").alias("place", "token"))
+    assert ngram_join._pairs_between_groups(posts, 75).count() == 1
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_groups(frame).collect()}
+    assert got == {i: i for i in range(40)} | {40: 7}
+
+
+def test_groups_of_many_variants_equal_all_pairs(spark):
+    # Made-up texts: variants of three texts, about as far from each other as linked texts can be.
+    texts = []
+    for i in range(90):
+        words = BASE[i % 3].split(" ")
+        for at in rng.sample(range(60), rng.randrange(4)):
+            words[at] = f"edit{i}"
+        texts.append(" ".join(words))
+    sets = [shingles(t) for t in texts]
+    name = list(range(90))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            if name[i] != name[j] and alike(x, sets[j]):
+                low, high = sorted((name[i], name[j]))
+                name = [low if n == high else n for n in name]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_groups(frame).collect()}
+    assert got == dict(enumerate(name)) and 3 < len(set(name)) < 90
+
+
 def test_repeated_lines_go(docs, nothing):
     rows = sorted(docs.collect(), key=lambda r: (r.doc_id is None, r.doc_id))
     seen, want = [], Counter()
