songplays_wide: number only the needed columns, compute each dimension once

Symptom: songplays_wide shuffled 238 MB for 0.05 GB of input, and its shuffles grow with the number of plays.
Evidence: 153 MB was the sort that numbers the plays; it carried the place and user agent, which the result leaves out, and times and sessions twice. Most of the rest was songs, artists and users computed again for each count and join.
Fix: songplays_keyed takes the columns that the caller needs and derives time and session after numbering. Songs, artists, users and match candidates are computed once and kept for the run. User and artist names join after song titles, so they don't travel when titles are too many to broadcast. Broadcast limits are unchanged.
Effect: at 1 GB of input CPU 912 -> 662 s, shuffle 5.39 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.68 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 245 -> 265 MB; at 6 GB of input CPU 3488 -> 2364 s, shuffle 32.85 -> 18.06 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 4.05 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 404 -> 491 MB; with hot keys, at 1 GB of input CPU 839 -> 599 s, shuffle 5.24 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.67 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 245 -> 264 MB.

@@ -16,6 +16,8 @@ three are kept:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,7 @@ from starforge.functions.cleaning import (
 from starforge.functions.keys import dense_key, hash_key, sequence_key
 from starforge.operators.dedupe import first_last_by_key, first_per_key
 from starforge.operators.joins import broadcast_bounded
+from starforge.session import computed
 
 PLAY_PAGE = "NextSong"
 # Song-side rows up to which a match join broadcasts the songs instead of
@@ -177,6 +180,11 @@ def match_keyed(play_rows: DataFrame, catalog: DataFrame | None = None, candidat
     return play_rows.join(cand, cond, "left").drop("__m_title", "__m_artist", "__m_duration")
 
 
+def _from_order() -> dict[str, Column]:
+    """Columns of a play that follow from those of ``PLAY_ORDER``."""
+    return {"start_time": from_epoch_millis(F.col("ts")), "session_id": to_int_checked(F.col("sessionId"))}
+
+
 def songplay_rows(
     log: DataFrame, songs: DataFrame | None = None, artists: DataFrame | None = None, candidates: DataFrame | None = None
 ) -> DataFrame:
@@ -187,26 +195,24 @@ def songplay_rows(
     ``file_path`` for ordering.
     """
     if candidates is None:
-        candidates = match_candidates(song_catalog(songs, artists))
+        # They are counted before they are joined.
+        candidates = computed(match_candidates(song_catalog(songs, artists)))
     matched = match_keyed(plays(log), candidates=candidates)
-    return matched.select(
-        *PLAY_ORDER,
-        from_epoch_millis(F.col("ts")).alias("start_time"),
-        user_id().alias("user_id"),
-        "level",
-        "song_id",
-        "artist_id",
-        to_int_checked(F.col("sessionId")).alias("session_id"),
-        "location",
-        F.col("userAgent").alias("user_agent"),
-    )
+    rows = matched.withColumns(_from_order() | {"user_id": user_id(), "user_agent": F.col("userAgent")})
+    return rows.select(*PLAY_ORDER, *SONGPLAY_COLUMNS)
 
 
-def songplays_keyed(log: DataFrame, songs: DataFrame, artists: DataFrame, first_id: int = 1) -> DataFrame:
-    """One row per play, numbered ``first_id..`` in (ts, sessionId, itemInSession, file_path) order."""
-    rows = songplay_rows(log, songs, artists)
+def songplays_keyed(
+    log: DataFrame, songs: DataFrame, artists: DataFrame, first_id: int = 1, columns: Sequence[str] = SONGPLAY_COLUMNS
+) -> DataFrame:
+    """One row per play, numbered ``first_id..`` in (ts, sessionId, itemInSession, file_path) order.
+
+    Numbering moves and stores every play, so a caller that needs fewer ``columns`` should name them.
+    """
+    later = _from_order()
+    rows = songplay_rows(log, songs, artists).select(*PLAY_ORDER, *(c for c in columns if c not in later))
     numbered = sequence_key(rows, PLAY_ORDER, "songplay_id", start=first_id)
-    return numbered.select("songplay_id", *SONGPLAY_COLUMNS)
+    return numbered.withColumns(later).select("songplay_id", *columns)
 
 
 # --------------------------------------------------------------------------- staged

@@ -12,7 +12,7 @@ from starforge.operators.joins import broadcast_bounded, left_join_sparse
 from starforge.operators.ordered import with_previous
 from starforge.operators.quality import foreign_key_orphans, key_checks, quality_gate, union_all
 from starforge.operators.tables import REJECTS, load_staging, read_table, replace_table
-from starforge.session import run_dir
+from starforge.session import computed, run_dir
 from starforge.sources.files import file_record_counts, first_record_per_file, rows_for_prefix, run_prefix
 from starforge.sources.tables import read_raw
 from starforge.specs import STAGING_EVENTS, STAGING_SONGS
@@ -340,17 +340,20 @@ def songplays_wide(spark: SparkSession, root: str) -> DataFrame:
     """
     s = _songs(spark, root)
     log = _log(spark, root)
-    songs, artists = M.songs_keyed(s), M.artists_keyed(s)
-    fact = M.songplays_keyed(log, songs, artists)
-    users = M.users_keyed(log).select("user_id", "first_name", "last_name")
+    # Each is counted and joined, the first two also to match the plays.
+    songs, artists = computed(M.songs_keyed(s)), computed(M.artists_keyed(s))
+    users = computed(M.users_keyed(log).select("user_id", "first_name", "last_name"))
+    columns = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id"]
+    fact = M.songplays_keyed(log, songs, artists, columns=columns)
     # Dimensions with at most a million rows are broadcast so the fact is not shuffled.
     bound = M.MATCH_BROADCAST_ROWS
     titles = broadcast_bounded(songs.select("song_id", "title"), bound)
     names = broadcast_bounded(artists.select("artist_id", F.col("name").alias("artist_name")), bound)
-    out = fact.join(broadcast_bounded(users, bound), "user_id", "left")
+    # Songs are the first to outgrow the bound, so names join after them and don't travel to their titles.
     # Plays without a matching song have neither id.
-    out = left_join_sparse(out, titles, "song_id", "songplay_id")
+    out = left_join_sparse(fact, titles, "song_id", "songplay_id")
     out = left_join_sparse(out, names, "artist_id", "songplay_id")
+    out = out.join(broadcast_bounded(users, bound), "user_id", "left")
     return out.select(
         "songplay_id", "start_time", "user_id", "level", "first_name", "last_name", "song_id", "title",
         "artist_id", "artist_name", "session_id",

@@ -77,6 +77,12 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_CONF, old)
 
 
+def computed(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the shared folder, for a table that several jobs of one run read."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to the new folder ``path`` and read it from there, which cuts its lineage."""
     df.write.parquet(path)

@@ -115,3 +115,25 @@ def test_plays_without_a_song_are_spread_among_tasks(spark, monkeypatch):
         for name, value in old.items():
             spark.conf.set(name, value)
     assert len(unmatched) > 1
+
+
+def test_songplays_wide_numbers_only_the_columns_it_returns(spark):
+    wide = PM.songplays_wide(spark, os.path.join(data_dir(), "sf0.001"))
+    assert "user_agent" not in wide._jdf.queryExecution().analyzed().toString()
+
+
+def test_songplays_wide_of_odd_rows(spark, tmp_dir):
+    # Made-up plays: one twice, then without a user, a song's name and a time; made-up songs: one id twice, one without.
+    played = dict(zip(LOG_EVENTS.names, ev("7", "log_data/a.json")))
+    events = [played, played, played | {"userId": " "}, played | {"song": None}, played | {"userId": "8", "firstName": None, "ts": None}]
+    songs = [("A1", "S1", "T"), ("A1", "S1", "Later"), (None, "S0", "T"), ("A1", None, "T")]
+    records = [(1, artist, None, None, "", "Art", song, title, 200.0, 2000, "song_data/a.json", n) for n, (artist, song, title) in enumerate(songs)]
+    spark.createDataFrame(records, SONG_DATA).write.parquet(f"{tmp_dir}/song_data.parquet")
+    spark.createDataFrame([tuple(e.values()) for e in events], LOG_EVENTS).write.parquet(f"{tmp_dir}/log_events.parquet")
+    wide = PM.songplays_wide(spark, tmp_dir).orderBy("songplay_id").collect()
+    assert [r["songplay_id"] for r in wide] == [1, 2, 3, 4, 5]
+    assert (wide[0]["user_id"], wide[0]["start_time"], wide[0]["hour"], wide[0]["session_id"]) == (8, None, None, 1)
+    rest = [(r["user_id"], r["first_name"], r["song_id"], r["title"], r["artist_name"]) for r in wide[1:]]
+    assert sorted(rest, key=str) == [
+        (7, "A", "S1", "T", "Art"), (7, "A", "S1", "T", "Art"), (7, "A", None, None, None), (None, None, "S1", "T", "Art"),
+    ]
