@@ -331,8 +331,11 @@ def _similar_groups(docs: DataFrame, folder: str, percent: int, n_words: int) ->
     roots = components(links.union(found))
 
     owned = sets.select("doc_id", "n", "key").join(roots, F.col("key") == F.col("node"), "left")
-    owned = owned.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "key").alias("root"))
-    names = owned.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("doc_id").alias("name"))
+    owned = stored(owned.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "key").alias("root")), f"{folder}/owned")
+    # A text alone in its group names itself. The others' names are stored, since Spark can't split the
+    # texts of a large group among tasks when it joins them to what it sums up in the same step.
+    names = owned.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("doc_id").alias("name"), F.count("*").alias("texts"))
+    names = stored(names.where("texts > 1").drop("texts"), f"{folder}/names")
     return owned.join(names, "root", "left").select("doc_id", "n_shingles", F.coalesce("name", "doc_id").alias("component_id"))
 
 

@@ -140,6 +140,21 @@ def test_groups_of_many_variants_equal_all_pairs(spark):
     assert got == dict(enumerate(name)) and 3 < len(set(name)) < 90
 
 
+def test_texts_of_a_large_group_can_be_split_among_tasks(docs):
+    # Spark splits a large group in a join, but not when one side of the join is summed up in the same step.
+    plan = ngram_join.similar_groups(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Aggregate" not in plan
+
+
+def test_group_names_of_odd_rows(spark):
+    # Made-up rows: repeated ids, rows without an id and rows without a text.
+    alone, twice, unnamed = prose(60), prose(60), prose(60)
+    rows = [(1, alone), (2, twice), (2, twice), (None, twice), (None, unnamed), (None, unnamed), (3, None), (3, ""), (None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.component_id) for r in ngram_join.similar_groups(frame).collect())
+    assert got == Counter([(1, 1), (2, 2), (2, 2), (None, 2), (None, None), (None, None), (3, 3), (3, 3), (None, None)])
+
+
 def test_repeated_lines_go(docs, nothing):
     rows = sorted(docs.collect(), key=lambda r: (r.doc_id is None, r.doc_id))
     seen, want = [], Counter()
