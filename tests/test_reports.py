@@ -137,3 +137,10 @@ def test_songplays_wide_of_odd_rows(spark, tmp_dir):
     assert sorted(rest, key=str) == [
         (7, "A", "S1", "T", "Art"), (7, "A", "S1", "T", "Art"), (7, "A", None, None, None), (None, None, "S1", "T", "Art"),
     ]
+
+
+def test_numbering_plays_stores_no_time_or_session_twice(spark):
+    fact = PM.songplays_keyed(spark, os.path.join(data_dir(), "sf0.001"))
+    stored = [line for line in fact._jdf.queryExecution().analyzed().toString().splitlines() if "LogicalRDD" in line]
+    assert any("sessionId" in line for line in stored)
+    assert not any("session_id" in line or "start_time" in line for line in stored)
